@@ -38,6 +38,13 @@ def clean(df: DataFrame, distinct: bool = True) -> DataFrame:
     return df.distinct() if distinct else df
 
 
-def load(spark: SparkSession, root: str, table: str, distinct: bool = True) -> DataFrame:
+# Tables whose rows are unique by construction (a unique first column, or no row twice),
+# so removing repeats would only cost a shuffle.
+UNIQUE_ROWS = {"products", "facilities", "respiration", "weather_payloads", "elevation_cache", "ledger_state"}
+
+
+def load(spark: SparkSession, root: str, table: str, distinct: bool | None = None) -> DataFrame:
     """A raw table with NaN as NULL and exact repeats removed."""
+    if distinct is None:
+        distinct = table not in UNIQUE_ROWS
     return clean(raw_scan(spark, root, table), distinct)
