@@ -9,3 +9,11 @@ folder of raw Parquet tables.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so the few
+# pandas steps run on executors that do not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

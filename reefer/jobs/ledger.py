@@ -98,3 +98,19 @@ def stock_on_hand_hourly(spark: SparkSession, root: str) -> DataFrame:
     from reefer.operators.stock import hourly_stock
     state_keys, state_lots = ledger.parse_state(raw_scan(spark, root, "ledger_state"))
     return hourly_stock(load(spark, root, "lot_events"), state_keys, state_lots, *LOG_HOURS)
+
+
+def energy_per_tonne_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily compressor energy per tonne held, for days with both telemetry and hourly stock."""
+    from reefer.operators import energy
+    from reefer.operators.stock import hourly_stock
+    daily = energy.energy_daily(energy.telemetry_hourly(staging.stage_telemetry(raw_scan(spark, root, "telemetry"))))
+    state_keys, state_lots = ledger.parse_state(raw_scan(spark, root, "ledger_state"))
+    stock = hourly_stock(load(spark, root, "lot_events"), state_keys, state_lots, *LOG_HOURS)
+    per_day = stock.groupBy("plant_id", "fruit_type", F.to_date("hour_start").alias("date")).agg(
+        F.avg("stock_kg").alias("avg_stock_kg"))
+    j = daily.join(per_day, ["plant_id", "fruit_type", "date"])
+    per_t = F.try_divide(F.col("daily_compressor_energy_kwh"),
+                         F.when(F.col("avg_stock_kg") != 0, F.col("avg_stock_kg") / 1000.0))
+    return j.select("plant_id", "fruit_type", "date", "daily_compressor_energy_kwh", "avg_stock_kg",
+                    per_t.alias("kwh_per_tonne"))
