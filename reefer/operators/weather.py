@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reefer.functions.columns import hash_normal, micros
+from reefer.functions.columns import hash_normal
 from reefer.functions.sitekey import encode_site
 from reefer.sources.schemas import WEATHER_MEASURES
 
@@ -144,15 +144,17 @@ def fill_soil_temperature(weather: DataFrame, fills: dict[int, float] | None = N
     )
 
 
-def minute_grid(weather: DataFrame, measures: list[str] | None = None, step: str = "1 minute") -> DataFrame:
+def minute_grid(weather: DataFrame, measures: list[str] | None = None, step_s: int = 60) -> DataFrame:
     """Resample hourly rows to a regular grid per plant, linear in time per measure.
 
-    Each hourly row expands into the minutes up to the next row of its
+    Each hourly row expands into the grid steps up to the next row of its
     plant, so the grid is built segment by segment instead of with a
     window over minutes.  Per measure, the previous non-NULL observation at
     or before the row and the next one after it come from windows over the
-    hourly rows; minutes between two observations interpolate, minutes after
-    the last hold it, minutes before the first stay NULL.
+    hourly rows; steps between two observations interpolate, steps after
+    the last hold it, steps before the first stay NULL.  The interpolation
+    terms are computed once per segment, so each output row costs one
+    multiply-add per measure.
     """
     measures = measures or WEATHER_MEASURES
     by_plant = Window.partitionBy("plant_id").orderBy("datetime")
@@ -161,21 +163,32 @@ def minute_grid(weather: DataFrame, measures: list[str] | None = None, step: str
     anchors = {}
     for m in measures:
         obs = F.when(F.col(m).isNotNull(), F.struct(F.col("datetime").alias("t"), F.col(m).alias("v")))
-        anchors[f"{m}__prev"] = F.last(obs, ignorenulls=True).over(upto)
-        anchors[f"{m}__next"] = F.last(obs, ignorenulls=True).over(after)
+        anchors[f"{m}__p"] = F.last(obs, ignorenulls=True).over(upto)
+        anchors[f"{m}__n"] = F.last(obs, ignorenulls=True).over(after)
     seg = weather.select("plant_id", "datetime", *measures).withColumns(anchors).withColumn(
         "next_dt", F.lead("datetime").over(by_plant))
-    stop = F.coalesce(F.col("next_dt") - F.expr(f"INTERVAL {step}"), F.col("datetime"))
-    grid = seg.withColumn("minute", F.explode(F.sequence(F.col("datetime"), stop, F.expr(f"INTERVAL {step}"))))
-    t = micros("minute")
+    terms = {}
+    for m in measures:
+        p, n = F.col(f"{m}__p"), F.col(f"{m}__n")
+        terms[f"{m}__pv"] = p["v"]
+        terms[f"{m}__dv"] = F.when(p.isNotNull(), n["v"] - p["v"])
+        terms[f"{m}__b"] = F.timestamp_diff("SECOND", p["t"], F.col("datetime")).cast("double")
+        terms[f"{m}__s"] = F.timestamp_diff("SECOND", p["t"], n["t"]).cast("double")
+    steps = F.coalesce(F.timestamp_diff("SECOND", F.col("datetime"), F.col("next_dt")) / step_s, F.lit(1)).cast("int")
+    seg = seg.select("plant_id", "datetime", steps.alias("steps"), *[e.alias(k) for k, e in terms.items()])
+    # Each hourly segment expands many-fold; spread the segments over the shuffle partitions first
+    # (adaptive execution would otherwise size the expansion by its small input).
+    n_parts = int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seg = seg.repartition(n_parts, "plant_id", "datetime")
+    grid = seg.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.col("steps") - 1, F.lit(0)))).alias("k"))
+    elapsed = F.col("k").cast("double") * float(step_s)
     out = []
     for m in measures:
-        p, n = F.col(f"{m}__prev"), F.col(f"{m}__next")
-        frac = (t - micros(p["t"])).cast("double") / (micros(n["t"]) - micros(p["t"])).cast("double")
-        val = F.when(p.isNull(), F.lit(None).cast("double")).when(n.isNull(), p["v"]).otherwise(
-            p["v"] + (n["v"] - p["v"]) * frac)
+        pv, dv = F.col(f"{m}__pv"), F.col(f"{m}__dv")
+        val = F.when(dv.isNull(), pv).otherwise(pv + dv * (F.col(f"{m}__b") + elapsed) / F.col(f"{m}__s"))
         out.append(val.alias(m))
-    return grid.select("plant_id", F.col("minute").alias("datetime"), *out)
+    minute = F.timestamp_add("SECOND", F.col("k") * step_s, F.col("datetime"))
+    return grid.select("plant_id", minute.alias("datetime"), *out)
 
 
 def expand_ticks(grid: DataFrame, step_s: int = 10, span_s: int = 60, measures: list[str] | None = None) -> DataFrame:
