@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reefer.operators import curves
 from reefer.sources.raw import load
+from reefer.operators.dims import fruit_dim
 
 
 def respiration_long(spark: SparkSession, root: str, fruit: str | None = None) -> DataFrame:
@@ -27,6 +28,6 @@ def respiration_at_pulp(spark: SparkSession, root: str) -> DataFrame:
     """Respiration rate at each distinct reading's pulp temperature."""
     readings = load(spark, root, "telemetry").select("plant_id", "room_id", "datetime", "fruit_type", "T_pulp")
     cv = curves.curves(curves.respiration_long(load(spark, root, "respiration")))
-    joined = readings.join(F.broadcast(cv.withColumnRenamed("fruit", "fruit_type")), "fruit_type", "left")
+    joined = readings.join(fruit_dim(cv.withColumnRenamed("fruit", "fruit_type")), "fruit_type", "left")
     return joined.select("plant_id", "room_id", "datetime", "fruit_type", F.col("T_pulp").alias("t_pulp"),
                          curves.rate_at(F.col("T_pulp")).alias("respiration_mg_kg_h"))

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefer.functions import physics
-from reefer.functions.columns import hour_start
 from reefer.operators import curves, energy, lookups, staging
 from reefer.operators.series import asof_join
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
+from reefer.operators.dims import plant_dim
 
 PENDING_RANGE = ("2024-10-01", "2025-03-31")
 WEATHER_COLS = [("temp_2m", "T2M"), ("rh_2m", "RH2M"), ("wind_speed_10m", "WS10M"),
@@ -85,7 +85,7 @@ def compressor_expected_efficiency(spark: SparkSession, root: str) -> DataFrame:
         "plant_id", "fruit_type", "hour_start", "avg_t_room", "one_hour_duty_cycle_cooling", "avg_w_compressor_kw")
     h = hourly_weather(spark, root, hourly)
     fac = load(spark, root, "facilities").select("plant_id", "rated_cooling_w")
-    h = h.join(F.broadcast(fac), "plant_id", "left")
+    h = h.join(plant_dim(fac), "plant_id", "left")
     amb = F.col("w.T2M")
     rated = F.coalesce("rated_cooling_w", F.lit(lookups.DEFAULT_RATED_COOLING_W))
     cop = physics.expected_cop("avg_t_room", amb)
@@ -107,5 +107,3 @@ def energy_temperature_slope(spark: SparkSession, root: str) -> DataFrame:
     return fit.where(F.col("n") > 0).select("plant_id", "fruit_type", F.col("n").alias("n_days"),
                                             F.col("slope").alias("slope_kwh_per_c"), F.col("intercept").alias("intercept_kwh"))
 
-
-__all__ = ["hour_start"]

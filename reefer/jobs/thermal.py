@@ -11,6 +11,7 @@ from reefer.operators import curves, energy, ledger, lookups, signals, staging,
 from reefer.operators.series import asof_join
 from reefer.operators.stock import hourly_stock
 from reefer.sources.raw import load, raw_scan
+from reefer.operators.dims import fruit_dim, plant_dim
 
 KEY = ["plant_id", "fruit_type"]
 STOCK_HOURS = ("2025-01-01 00:00:00", "2025-02-28 23:00:00")
@@ -41,7 +42,7 @@ def daily_water_loss(spark: SparkSession, root: str) -> DataFrame:
     hourly = readings.groupBy(*KEY, hour_start("datetime").alias("hour_start")).agg(
         F.avg("T_pulp").alias("t_pulp"), F.avg("T_room").alias("t_room"), F.avg("RH_room").alias("rh_room"))
     prod = load(spark, root, "products").select("fruit_type", "k_p")
-    j = hourly.join(_stock(spark, root), [*KEY, "hour_start"]).join(F.broadcast(prod), "fruit_type", "left")
+    j = hourly.join(_stock(spark, root), [*KEY, "hour_start"]).join(fruit_dim(prod), "fruit_type", "left")
     rate = F.greatest(F.col("k_p") * F.col("stock_kg") * (physics.p_sat("t_pulp") - F.col("rh_room") * physics.p_sat("t_room")),
                       F.lit(0.0))
     j = j.withColumn("transpiration_kg_h", rate * 3600.0).withColumn("date", F.to_date("hour_start"))
@@ -72,7 +73,7 @@ def coil_load_split_hourly(spark: SparkSession, root: str) -> DataFrame:
     readings = _weather_at(spark, root, load(spark, root, "telemetry"), "datetime")
     prod = load(spark, root, "products").select("fruit_type", "t_coil_ref_c")
     fac = load(spark, root, "facilities").select("plant_id", "rated_cooling_w")
-    r = readings.join(F.broadcast(prod), "fruit_type", "left").join(F.broadcast(fac), "plant_id", "left")
+    r = readings.join(fruit_dim(prod), "fruit_type", "left").join(plant_dim(fac), "plant_id", "left")
     cap = physics.derated_capacity(F.coalesce("rated_cooling_w", F.lit(lookups.DEFAULT_RATED_COOLING_W)), F.col("t_amb"))
     r = thermal.coil_split(r, cap)
     return r.groupBy(*KEY, hour_start("datetime").alias("hour_start")).agg(
@@ -90,8 +91,8 @@ def produce_heat_load(spark: SparkSession, root: str) -> DataFrame:
     fac = load(spark, root, "facilities").select(
         "plant_id", (F.col("room_length_m") * F.col("room_width_m") * F.col("room_height_m")).alias("room_volume_m3"))
     r = (readings.join(_stock(spark, root), [*KEY, "hour_start"])
-         .join(F.broadcast(cv), "fruit_type", "left").join(F.broadcast(prod), "fruit_type", "left")
-         .join(F.broadcast(fac), "plant_id", "left"))
+         .join(fruit_dim(cv), "fruit_type", "left").join(fruit_dim(prod), "fruit_type", "left")
+         .join(plant_dim(fac), "plant_id", "left"))
     r = r.withColumn("r_mg_kg_h", curves.rate_at(F.col("T_pulp")))
     out = thermal.produce_load(r)
     return out.select("plant_id", "room_id", "datetime", "fruit_type", "stock_kg", "r_mg_kg_h", "respiration_heat_w",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reefer.functions.columns import hash_uniform
 from reefer.sources.schemas import LOT_EVENTS, STATE_JSON
+from reefer.operators.dims import fruit_dim, plant_dim
 
 KEY = ["plant_id", "fruit_type"]
 KD = [*KEY, "day"]
@@ -397,7 +398,7 @@ def stock_balance(movements: DataFrame, facilities: DataFrame, default_capacity:
     """
     mv = movement_log(movements)
     lim = facilities.select("plant_id", "capacity_kg", "min_shipment_kg").distinct()
-    mv = mv.join(F.broadcast(lim), "plant_id", "left").withColumns({
+    mv = mv.join(plant_dim(lim), "plant_id", "left").withColumns({
         "cap": F.coalesce("capacity_kg", F.lit(default_capacity)),
         "mins": F.coalesce("min_shipment_kg", F.lit(default_min_shipment)),
     })
@@ -422,7 +423,7 @@ def intake_temperature_blend(movements: DataFrame, products: DataFrame) -> DataF
     """Mass and mass-weighted temperature of the stock after each movement; each day starts empty."""
     mv = movement_log(movements)
     prod = products.select("fruit_type", F.col("tunnel_exit_temp_c").alias("_default_t"))
-    mv = mv.join(F.broadcast(prod), "fruit_type", "left").withColumn(
+    mv = mv.join(fruit_dim(prod), "fruit_type", "left").withColumn(
         "t_in", F.coalesce("tunnel_exit_temp_c", "_default_t"))
 
     def step(s, x):

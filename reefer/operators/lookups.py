@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reefer.functions.columns import safe_div
 from reefer.functions.sitekey import decode_site, encode_site
+from reefer.operators.dims import fruit_dim, plant_dim
 
 KEY = ["plant_id", "fruit_type"]
 
@@ -21,11 +21,6 @@ DEFAULT_CAPACITY_KG = 100000.0
 DEFAULT_MIN_SHIPMENT_KG = 5000.0
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def code_labels(df: DataFrame, code_col: str, mapping: dict[str, str], out_col: str) -> DataFrame:
     """Add ``out_col``: the label of ``code_col`` under ``mapping``, NULL for other codes and NULL."""
     pairs = []
@@ -42,7 +37,7 @@ def attach_params(keys: DataFrame, facilities: DataFrame, products: DataFrame) -
         "rated_cooling_w", "capacity_kg")
     prod = products.select("fruit_type", "setpoint_c", "target_rh", "cp_fruit_j_kg_k", "k_p", "t_coil_ref_c",
                            "tunnel_exit_temp_c")
-    return keys.join(F.broadcast(fac), "plant_id", "left").join(F.broadcast(prod), "fruit_type", "left").select(
+    return keys.join(plant_dim(fac), "plant_id", "left").join(fruit_dim(prod), "fruit_type", "left").select(
         *KEY, "room_volume_m3", "rated_cooling_w", "capacity_kg", "setpoint_c", "target_rh", "cp_fruit_j_kg_k",
         "k_p", "t_coil_ref_c", "tunnel_exit_temp_c")
 
@@ -87,7 +82,7 @@ def seasonal_expectation(movements: DataFrame, products: DataFrame) -> DataFrame
     weight = F.try_element_at(F.col("monthly_weight"), F.month("date")) * yw
     return (
         grid.join(obs, [*KEY, "date", "hour"], "left")
-        .join(F.broadcast(p), "fruit_type", "left")
+        .join(fruit_dim(p), "fruit_type", "left")
         .select(
             *KEY, "date", "hour",
             F.coalesce("observed_arrivals", F.lit(0)).alias("observed_arrivals"),
@@ -110,5 +105,3 @@ def decode_keys(keys: DataFrame) -> DataFrame:
     lat, lon = decode_site(F.col("plant_id"))
     return k.select("plant_id", lat.alias("latitude"), lon.alias("longitude"))
 
-
-__all__ = ["safe_div"]

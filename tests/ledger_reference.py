@@ -1,6 +1,7 @@
 """Brute-force queue versions of the ledger, the plain loop the Spark jobs must equal."""
-import pandas as pd, numpy as np
-from collections import defaultdict
+import json
+
+import pandas as pd
 
 def mv_log(root):
     m = pd.read_parquet(f"{root}/movements.parquet").drop_duplicates()
@@ -32,7 +33,7 @@ def fifo(root):
     return (pd.DataFrame(disp, columns=["plant_id","fruit_type","shipment_id","lot_id","ts","mass_kg"]),
             pd.DataFrame(clear, columns=["plant_id","fruit_type","lot_id","ts","mass_kg"]))
 
-import json
+
 def month_close(root, month_start="2025-03-01", month_end="2025-03-31"):
     st = pd.read_parquet(f"{root}/ledger_state.parquet").drop_duplicates()
     ev = pd.read_parquet(f"{root}/lot_events.parquet").drop_duplicates()
