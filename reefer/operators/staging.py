@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reefer.sources.raw import clean
+from reefer.sources.raw import REPEAT_KEYS, clean
 from reefer.sources.schemas import LOT_EVENTS
 
 TELEMETRY_STAGED = [
@@ -39,12 +39,12 @@ def stage_telemetry(raw: DataFrame) -> DataFrame:
     Glitch values such as the -127 probe failure stay: staging types, it
     does not judge.
     """
-    return telemetry_columns(clean(raw))
+    return telemetry_columns(clean(raw, key=REPEAT_KEYS["telemetry"]))
 
 
 def stage_batches(raw: DataFrame) -> DataFrame:
     """Distinct closed-lot rows with typed columns; open rows stay."""
-    return clean(raw).select(
+    return clean(raw, key=REPEAT_KEYS["batches"]).select(
         "plant_id", "batch_id", "fruit_type", "quality_grade", "arrival_ts", "first_dispatch_ts",
         "final_dispatch_ts", "mass_kg_initial", "mass_kg_remaining", "tunnel_exit_temp_c",
     )
@@ -52,12 +52,12 @@ def stage_batches(raw: DataFrame) -> DataFrame:
 
 def stage_events(raw: DataFrame) -> DataFrame:
     """Distinct lot events, columns kept, plus the event day."""
-    return clean(raw).select(*LOT_EVENTS.fieldNames(), F.to_date("timestamp").alias("event_date"))
+    return clean(raw, key=REPEAT_KEYS["lot_events"]).select(*LOT_EVENTS.fieldNames(), F.to_date("timestamp").alias("event_date"))
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:
     """Distinct hourly weather rows with the staged names."""
-    return clean(raw).select("plant_id", "datetime", *[F.col(a).alias(b) for a, b in WEATHER_STAGED])
+    return clean(raw, key=REPEAT_KEYS["satellite"]).select("plant_id", "datetime", *[F.col(a).alias(b) for a, b in WEATHER_STAGED])
 
 
 def conform_schema(df: DataFrame, schema) -> DataFrame:

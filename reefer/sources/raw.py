@@ -32,10 +32,31 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast(T.DoubleType())) for c in cols})
 
 
-def clean(df: DataFrame, distinct: bool = True) -> DataFrame:
+# Columns whose equality marks landed copies of one row, per table.  Removing repeats
+# hash-partitions on them and then keeps distinct whole rows: exact copies always meet in
+# one task, the shuffle spreads evenly (the time column is part of every key), and no
+# map-side aggregate is spent on rows that are almost all unique.
+REPEAT_KEYS = {
+    "telemetry": ["plant_id", "room_id", "datetime"],
+    "satellite": ["plant_id", "datetime"],
+    "movements": ["movement_id"],
+    "batches": ["plant_id", "fruit_type", "batch_id"],
+    "lot_events": ["plant_id", "fruit_type", "batch_id", "timestamp"],
+    "door_openings": ["plant_id", "room_id", "door", "ts"],
+}
+
+
+def drop_repeats(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """One row per distinct row; ``key`` (a subset of the columns) only decides where rows meet."""
+    if key and all(k in df.columns for k in key):
+        return df.repartition(*key).distinct()
+    return df.distinct()
+
+
+def clean(df: DataFrame, distinct: bool = True, key: list[str] | None = None) -> DataFrame:
     """NaN as NULL, then one row per distinct row when ``distinct``."""
     df = nan_to_null(df)
-    return df.distinct() if distinct else df
+    return drop_repeats(df, key) if distinct else df
 
 
 # Tables whose rows are unique by construction (a unique first column, or no row twice),
@@ -47,4 +68,4 @@ def load(spark: SparkSession, root: str, table: str, distinct: bool | None = Non
     """A raw table with NaN as NULL and exact repeats removed."""
     if distinct is None:
         distinct = table not in UNIQUE_ROWS
-    return clean(raw_scan(spark, root, table), distinct)
+    return clean(raw_scan(spark, root, table), distinct, REPEAT_KEYS.get(table))
