@@ -9,13 +9,14 @@ the next month.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefer.operators import ledger
-from reefer.session import shared_dir
+from reefer.session import run_dir
 from reefer.sources.sinks import replace_slices, write_table
 
 
@@ -35,23 +36,40 @@ def carried_state(ledger_state: DataFrame, lot_events: DataFrame, as_of: str) ->
     return ledger.state_snapshot(ids, ledger.open_lots(book), as_of)
 
 
+def stage_tables(spark: SparkSession, root: str):
+    """A materializer that lands each DataFrame as a table below ``root`` and reads it back.
+
+    Landing once and reading back cuts lineage at the cost of one
+    computation; an eager reliable checkpoint would compute its input twice.
+    """
+    counter = itertools.count()
+
+    def land(df: DataFrame) -> DataFrame:
+        path = f"{root}/_stage-{next(counter):02d}"
+        df.write.mode("error").parquet(path)
+        return spark.read.parquet(path)
+
+    return land
+
+
 def month_ledger(ledger_state: DataFrame, lot_events: DataFrame, movements: DataFrame,
-                 month_start: str, month_end: str, next_start: str) -> MonthLedger:
+                 month_start: str, month_end: str, next_start: str, scratch: str | None = None) -> MonthLedger:
     """Run the month from ``month_start`` to ``month_end`` (dates) after the logged events.
 
-    The carried state and the allocation are checkpointed to the session's
-    shared checkpoint folder: the events, closed lots and state all read
+    The carried state, the numbered intakes and the allocation are landed
+    once below ``scratch`` (default: a fresh folder under the session's
+    shared checkpoint folder): the events, closed lots and state all read
     them, and the cut keeps a lost executor from replaying the whole chain.
     """
-    shared_dir(ledger_state.sparkSession)
-    snap = carried_state(ledger_state, lot_events, month_start).checkpoint()
+    spark = ledger_state.sparkSession
+    land = stage_tables(spark, scratch or run_dir(spark, "ledger-stages"))
+    snap = land(carried_state(ledger_state, lot_events, month_start))
     carried = snap.select(*ledger.KEY, F.explode("active_batches").alias("b")).select(*ledger.KEY, "b.*")
     first_ids = snap.select(*ledger.KEY, "next_batch_id")
     lo = F.to_timestamp_ntz(F.lit(month_start).cast("date"))
     hi = F.to_timestamp_ntz(F.date_add(F.lit(month_end).cast("date"), 1))
     mv = ledger.movement_log(movements).where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    events, closing, nxt = ledger.run_ledger(mv, first_ids, carried, month_start, month_end,
-                                             materialize=lambda df: df.checkpoint())
+    events, closing, nxt = ledger.run_ledger(mv, first_ids, carried, month_start, month_end, materialize=land)
     state_lots = carried.select(*ledger.KEY, "batch_id", "arrival_ts", "mass_kg_initial", "mass_kg_remaining",
                                 "quality_grade", "tunnel_exit_temp_c", "first_dispatch_ts")
     book = ledger.lot_book(events, state_lots)
