@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from reefer.jobs import ledger as jobs
 from reefer.operators import ledger, lots
 from reefer.sources.schemas import MOVEMENTS
-from tests import ledger_reference as ref
+from tests import ledger_queue as queue
 from tests.helpers import assert_frames_equal
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_fifo_and_clearance_equal_a_queue(spark, data_root, folder):
     root = f"{data_root}/{folder}"
-    disp, clear = ref.fifo(root)
+    disp, clear = queue.fifo(root)
     assert_frames_equal(jobs.fifo_dispatch(spark, root).toPandas(), disp, key=["shipment_id", "lot_id"])
     assert_frames_equal(jobs.end_of_day_clear(spark, root).toPandas(), clear, key=["lot_id"])
 
@@ -24,7 +24,7 @@ def test_fifo_and_clearance_equal_a_queue(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_month_close_equals_a_queue(spark, data_root, folder):
     root = f"{data_root}/{folder}"
-    expect = ref.month_close(root)
+    expect = queue.month_close(root)
     got = jobs.ledger_month_close(spark, root).toPandas()
     assert_frames_equal(got, expect, key=["plant_id", "fruit_type", "batch_id", "event_type", "timestamp", "mass_kg"])
 
