@@ -2,7 +2,7 @@
 
 import pytest
 
-from reefer.jobs import energy, energy_sql, lots, lots_sql, weather, weather_sql
+from reefer.jobs import curves, energy, energy_sql, enrich, enrich_sql, ledger, lots, lots_sql, signals, weather, weather_sql
 from tests.helpers import assert_frames_equal, duck
 
 CASES = [
@@ -23,6 +23,16 @@ CASES = [
     (lots.lot_event_staging, lots_sql.LOT_EVENT_STAGING_SQL),
     (weather.weather_staging, weather_sql.WEATHER_STAGING_SQL),
     (weather.weather_calendar_features, weather_sql.WEATHER_CALENDAR_SQL),
+    (enrich.pending_month_slices, enrich_sql.PENDING_MONTH_SLICES_SQL),
+    (enrich.product_parameter_attach, enrich_sql.PRODUCT_PARAMETER_ATTACH_SQL),
+    (ledger.event_type_labels, enrich_sql.EVENT_TYPE_LABELS_SQL),
+    (curves.respiration_long, enrich_sql.RESPIRATION_LONG_SQL),
+    (signals.telemetry_gap_audit, enrich_sql.TELEMETRY_GAP_AUDIT_SQL),
+    (signals.telemetry_decimate, enrich_sql.TELEMETRY_DECIMATE_SQL),
+    (enrich.telemetry_weather_asof, enrich_sql.TELEMETRY_WEATHER_ASOF_SQL),
+    (enrich.elevation_cache_lookup, enrich_sql.ELEVATION_CACHE_LOOKUP_SQL),
+    (enrich.energy_temperature_slope, enrich_sql.ENERGY_TEMPERATURE_SLOPE_SQL),
+    (enrich.seasonal_traffic_check, enrich_sql.SEASONAL_TRAFFIC_CHECK_SQL),
 ]
 
 
