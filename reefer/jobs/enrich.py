@@ -52,7 +52,9 @@ def readings_with_weather(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings with the plant's latest weather row at or before each reading."""
     readings = load(spark, root, "telemetry")
     sat = load(spark, root, "satellite")
-    return asof_join(readings, sat, ["plant_id"], "datetime", "datetime", [c for _, c in WEATHER_COLS], "w")
+    times = raw_scan(spark, root, "telemetry").select("plant_id", "datetime")
+    return asof_join(readings, sat, ["plant_id"], "datetime", "datetime", [c for _, c in WEATHER_COLS], "w",
+                     buckets_from=times)
 
 
 def telemetry_weather_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +78,9 @@ def psychrometric_enrich(spark: SparkSession, root: str) -> DataFrame:
 def hourly_weather(spark: SparkSession, root: str, hourly: DataFrame) -> DataFrame:
     """Hourly model rows with the plant's latest weather at or before the hour start."""
     sat = load(spark, root, "satellite")
-    return asof_join(hourly, sat, ["plant_id"], "hour_start", "datetime", [c for _, c in WEATHER_COLS], "w")
+    times = raw_scan(spark, root, "telemetry").select("plant_id", F.col("datetime").alias("hour_start"))
+    return asof_join(hourly, sat, ["plant_id"], "hour_start", "datetime", [c for _, c in WEATHER_COLS], "w",
+                     buckets_from=times)
 
 
 def compressor_expected_efficiency(spark: SparkSession, root: str) -> DataFrame:

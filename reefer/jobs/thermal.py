@@ -18,8 +18,11 @@ STOCK_HOURS = ("2025-01-01 00:00:00", "2025-02-28 23:00:00")
 
 
 def _weather_at(spark, root, df, ts):
+    """``df`` (rows keyed by plant at time ``ts``, taken from telemetry) with the plant's latest weather."""
     sat = load(spark, root, "satellite")
-    j = asof_join(df, sat, ["plant_id"], ts, "datetime", ["T2M", "RH2M", "WS10M", "ALLSKY_SFC_SW_DWN", "PS", "TSOIL_54CM"], "w")
+    times = raw_scan(spark, root, "telemetry").select("plant_id", F.col("datetime").alias(ts))
+    j = asof_join(df, sat, ["plant_id"], ts, "datetime", ["T2M", "RH2M", "WS10M", "ALLSKY_SFC_SW_DWN", "PS", "TSOIL_54CM"],
+                  "w", buckets_from=times)
     return j.withColumns({
         "t_amb": F.col("w.T2M"), "rh_amb": F.col("w.RH2M") / 100.0, "wind": F.col("w.WS10M"),
         "ghi": F.col("w.ALLSKY_SFC_SW_DWN"), "pressure_pa": F.col("w.PS") * 1000.0, "t_soil": F.col("w.TSOIL_54CM"),
