@@ -130,7 +130,7 @@ def test_hourly_stock(spark, data_root, folder):
     assert_frames_equal(ledger.stock_on_hand_hourly(spark, root).toPandas(), exp, key=["plant_id", "fruit_type", "hour_start"])
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", [*FOLDERS, "sf0.1"])
 def test_door_spans_and_minutes(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     o = pd.read_parquet(f"{root}/door_openings.parquet").drop_duplicates()
