@@ -67,3 +67,8 @@ def daily_energy_chart(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_cop_chart(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.daily_cop(energy_mart(spark, root))
+
+
+def room_hourly_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly climate, energy and duty cycles per room (rooms not pooled)."""
+    return energy.room_hourly(staged_readings(spark, root))

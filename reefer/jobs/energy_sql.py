@@ -73,3 +73,9 @@ SELECT plant_id, fruit_type, hour_start,
        WHEN cop > 2.5 THEN 'cop_above_limit' ELSE 'cop_null' END AS reason,
   q_sensible_kw, w_compressor_kw, cop
 FROM evap WHERE NOT (w_compressor_kw > 0.01 AND cop <= 2.5) OR cop IS NULL OR w_compressor_kw IS NULL"""
+ROOM_HOURLY_CLIMATE_SQL = f"""WITH {READINGS}
+SELECT plant_id, room_id, date_trunc('hour', datetime) AS hour_start, min(fruit_type) AS fruit_type,
+  count(*) AS n_readings, avg(t_room) AS avg_t_room, avg(t_pulp) AS avg_t_pulp, avg(rh_room) AS avg_rh_room,
+  sum(w_compressor_kw / 360.0) AS compressor_energy_kwh, avg(cooling_call) AS one_hour_duty_cycle_cooling,
+  avg(humidifier_call) AS one_hour_duty_cycle_humidifier
+FROM readings GROUP BY 1, 2, 3"""

@@ -45,6 +45,28 @@ def telemetry_hourly(staged: DataFrame, cadence_s: int = 10) -> DataFrame:
     )
 
 
+def room_hourly(staged: DataFrame, cadence_s: int = 10) -> DataFrame:
+    """Per plant, room and clock hour: readings, mean climate, energy and duty cycles.
+
+    The same measures as ``telemetry_hourly`` without pooling the rooms of a
+    plant and fruit, so one room that runs warm or never stops cooling shows.
+    """
+    per_hour = 3600.0 / cadence_s
+    return (
+        staged.groupBy("plant_id", "room_id", hour_start("datetime").alias("hour_start"))
+        .agg(
+            F.min("fruit_type").alias("fruit_type"),
+            F.count(F.lit(1)).alias("n_readings"),
+            F.avg("t_room").alias("avg_t_room"),
+            F.avg("t_pulp").alias("avg_t_pulp"),
+            F.avg("rh_room").alias("avg_rh_room"),
+            F.sum(F.col("w_compressor_kw") / per_hour).alias("compressor_energy_kwh"),
+            F.avg("cooling_call").alias("one_hour_duty_cycle_cooling"),
+            F.avg("humidifier_call").alias("one_hour_duty_cycle_humidifier"),
+        )
+    )
+
+
 def evaporator_hourly(staged: DataFrame) -> DataFrame:
     """Per plant, fruit and hour with cooling: mean sensible load, mean power and their ratio."""
     return (

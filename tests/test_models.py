@@ -15,6 +15,7 @@ CASES = [
     (energy.daily_energy_chart, energy_sql.DAILY_ENERGY_CHART_SQL),
     (energy.daily_cop_chart, energy_sql.DAILY_COP_CHART_SQL),
     (energy.energy_mart_excluded_hours, energy_sql.EXCLUDED_HOURS_SQL),
+    (energy.room_hourly_climate, energy_sql.ROOM_HOURLY_CLIMATE_SQL),
     (lots.staged_batches, lots_sql.STAGED_BATCHES_SQL),
     (lots.batch_summary, lots_sql.BATCH_SUMMARY_SQL),
     (lots.batch_quality_build, lots_sql.BATCH_QUALITY_SQL),
