@@ -55,12 +55,22 @@ def daily_water_loss(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("water_loss_kg") / F.greatest(F.col("stock_kg"), F.lit(1e-6)) * 100.0).alias("water_loss_pct"))
 
 
-def door_infiltration_daily(spark: SparkSession, root: str) -> DataFrame:
+def _door_infiltration(spark: SparkSession, root: str, per: str) -> DataFrame:
     spans = signals.door_spans(load(spark, root, "door_openings"))
     room_hours = load(spark, root, "telemetry").groupBy("plant_id", "room_id", hour_start("datetime").alias("hour_start")).agg(
         F.avg("T_room").alias("avg_t_room"), F.avg("RH_room").alias("avg_rh_room"))
     room_hours = _weather_at(spark, root, room_hours, "hour_start")
-    return thermal.door_infiltration(spans, room_hours, load(spark, root, "facilities"))
+    return thermal.door_infiltration(spans, room_hours, load(spark, root, "facilities"), per)
+
+
+def door_infiltration_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Air, heat and moisture let in through door spans per plant, room, door and day."""
+    return _door_infiltration(spark, root, "day")
+
+
+def door_infiltration_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The same per clock hour, to set beside the hourly envelope and coil loads."""
+    return _door_infiltration(spark, root, "hour")
 
 
 def heat_load_breakdown_hourly(spark: SparkSession, root: str) -> DataFrame:

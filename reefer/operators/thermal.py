@@ -54,8 +54,8 @@ def door_flow(area, height, rho_warm, rho_cold, wind, outer: Column) -> Column:
     return F.sqrt(buoyant * buoyant + windf * windf)
 
 
-def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Air, heat and moisture let in through door spans per plant, room, door and day.
+def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataFrame, per: str = "day") -> DataFrame:
+    """Air, heat and moisture let in through door spans per plant, room, door and day (or hour).
 
     Spans are cut into the clock hours they cover; each piece joins the
     room's hourly climate and the plant's weather on (plant, room, hour).
@@ -89,7 +89,8 @@ def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataF
         "heat_kj": m_dot * F.lit(physics.CP_AIR) * (t_src - t_room) * F.col("open_s") / 1000.0,
         "moisture_kg": m_dot * (w_src - w_room) * F.col("open_s"),
     })
-    return j.groupBy("plant_id", "room_id", "door", F.to_date("hour_start").alias("date")).agg(
+    when = F.to_date("hour_start").alias("date") if per == "day" else F.col("hour_start")
+    return j.groupBy("plant_id", "room_id", "door", when).agg(
         (F.sum("open_s") / 60.0).alias("open_minutes"), F.sum("air_kg").alias("air_kg"),
         F.sum("heat_kj").alias("heat_kj"), F.sum("moisture_kg").alias("moisture_kg"))
 
