@@ -24,24 +24,11 @@ def minute_start(ts) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
 
 
-def day_start(d) -> Column:
-    """Midnight of date ``d`` as ``timestamp_ntz``."""
-    return F.to_timestamp_ntz(col(d))
-
-
 def month_start(d) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(col(d)), "month")
 
 
-def plus_seconds(ts, seconds) -> Column:
-    return F.timestamp_add("SECOND", col(seconds) if not isinstance(seconds, (int, float)) else F.lit(seconds), col(ts))
-
-
-def plus_minutes(ts, minutes) -> Column:
-    return F.timestamp_add("MINUTE", col(minutes) if not isinstance(minutes, (int, float)) else F.lit(minutes), col(ts))
-
-
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return F.timestamp_diff("SECOND", col(start), col(end))

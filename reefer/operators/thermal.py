@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefer.functions import physics
-from reefer.functions.columns import col, hash_normal, hour_start, safe_div
+from reefer.functions.columns import clip, col, hash_normal, hour_start, safe_div
 from reefer.operators.dims import plant_dim
 
 # Door airflow: discharge coefficient of the buoyant flow, wind coefficient (outer door only),
@@ -189,10 +189,6 @@ def perturb(readings: DataFrame, seed: int = 11) -> DataFrame:
     out = {}
     for name, sigma, lo, hi in _noise_specs():
         v = F.col(name) + sigma * hash_normal(f"{seed}:{name}", "plant_id", "room_id", "datetime")
-        if lo is not None:
-            v = F.when(v < lo, F.lit(lo)).otherwise(v)
-        if hi is not None:
-            v = F.when(v > hi, F.lit(hi)).otherwise(v)
-        out[name] = v
+        out[name] = clip(v, lo, hi)
     return readings.withColumns(out)
 

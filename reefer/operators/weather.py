@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reefer.functions.columns import hash_normal
+from reefer.functions.columns import clip, hash_normal
 from reefer.functions.sitekey import encode_site
 from reefer.sources.schemas import WEATHER_MEASURES
 
@@ -135,7 +135,7 @@ def fill_soil_temperature(weather: DataFrame, fills: dict[int, float] | None = N
     for y, v in sorted(fills.items(), reverse=True):
         const = F.when(year == y, F.lit(v)).otherwise(const)
     z = hash_normal(seed, "plant_id", "datetime")
-    z = F.when(z > 5.0, 5.0).when(z < -5.0, -5.0).otherwise(z)
+    z = clip(z, -5.0, 5.0)
     missing = F.col("TSOIL_54CM").isNull()
     return weather.select(
         "plant_id", "datetime",
