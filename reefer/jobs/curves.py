@@ -15,7 +15,7 @@ def respiration_long(spark: SparkSession, root: str, fruit: str | None = None) -
     wide = load(spark, root, "respiration")
     if fruit is not None:
         wide = wide.where(F.col("fruit") == fruit)
-        if wide.limit(1).count() == 0:
+        if wide.isEmpty():
             raise ValueError(f"unknown fruit {fruit!r}")
     return curves.respiration_long(wide)
 

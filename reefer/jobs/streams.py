@@ -28,14 +28,13 @@ def telemetry_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_slice_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land every fruit-month slice, rerun the earliest slice of the first fruit, read the folder back."""
+    """Land every fruit-month slice, land the first fruit-month slice again, read the folder back."""
     out = f"{run_dir(spark, 'raw_slices')}/raw_telemetry"
     raw = raw_scan(spark, root, "telemetry")
     land_raw_slices(raw, out)
-    first = raw.groupBy("fruit_type").agg(F.min("datetime").alias("t")).orderBy("fruit_type").limit(1)
     month = F.date_format("datetime", "yyyy-MM")
-    again = raw.join(first.select("fruit_type", F.date_format("t", "yyyy-MM").alias("m")), "fruit_type").where(
-        month == F.col("m")).drop("m")
+    first = raw.agg(F.min(F.struct("fruit_type", month.alias("m"))).alias("s")).select("s.fruit_type", "s.m")
+    again = raw.join(first, "fruit_type").where(month == F.col("m")).drop("m")
     land_raw_slices(again, out)
     return spark.read.parquet(out).select(*TELEMETRY.fieldNames(), "month")
 
