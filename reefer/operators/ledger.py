@@ -42,13 +42,14 @@ def movement_log(movements: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- FIFO allocation
 
-def fifo_allocate(flows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fifo_allocate(flows: DataFrame, materialize=lambda df: df) -> tuple[DataFrame, DataFrame]:
     """Allocate shipments to lots first-in first-out within each key and day.
 
     ``flows`` rows: key, ``day``, ordering ``grp``, ``seq_ts``, ``seq_id``,
     ``kind`` ('lot' or 'ship'), ``id`` and a positive ``amount`` (decimal).
     Returns (allocations: key, day, lot_id, ship_id, mass_kg;
     remainders: key, day, lot_id, remaining_kg after the day's last movement).
+    ``materialize`` is applied to the windowed flows both results read.
     """
     order = ["grp", "seq_ts", "seq_id", "kind"]
     w = Window.partitionBy(*KD).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,7 +61,7 @@ def fifo_allocate(flows: DataFrame) -> tuple[DataFrame, DataFrame]:
     f = f.withColumn("U", F.greatest(F.lit(0).cast(DEC), F.max(F.col("D") - F.col("S")).over(w)))
     f = f.withColumn("E", F.col("D") - F.col("U"))
     prev_e = F.coalesce(F.lag("E").over(Window.partitionBy(*KD).orderBy(*order)), F.lit(0).cast(DEC))
-    f = f.withColumn("served", F.col("E") - prev_e)
+    f = materialize(f.withColumn("served", F.col("E") - prev_e))
     ends = f.select(
         *KD,
         F.when(is_lot, F.col("S")).otherwise(F.col("E")).alias("pos"),
@@ -330,8 +331,7 @@ def run_ledger(mv: DataFrame, first_ids: DataFrame, carried: DataFrame, month_st
     ship_flows = mv.where(F.col("delta_kg") <= 0).select(
         *KD, F.lit(1).alias("grp"), F.col("ts").alias("seq_ts"), F.col("movement_id").alias("seq_id"),
         F.lit("ship").alias("kind"), F.col("movement_id").alias("id"), (-F.col("delta_kg")).cast(DEC).alias("amount"))
-    alloc, rem = fifo_allocate(carried_flows.unionByName(intake_flows).unionByName(ship_flows))
-    alloc, rem = materialize(alloc), materialize(rem)
+    alloc, rem = fifo_allocate(carried_flows.unionByName(intake_flows).unionByName(ship_flows), materialize)
     facts = carried.select(*KEY, "batch_id", "arrival_ts", "mass_kg_initial", "quality_grade", "tunnel_exit_temp_c",
                            "first_dispatch_ts").unionByName(numbered.select(
         *KEY, "batch_id", F.col("ts").alias("arrival_ts"), F.col("delta_kg").alias("mass_kg_initial"),
