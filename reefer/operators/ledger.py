@@ -135,7 +135,8 @@ def end_of_day_clear(movements: DataFrame) -> DataFrame:
 
 def _ntz(text: Column) -> Column:
     """ISO text to timestamp_ntz; 'NaT', empty or malformed text gives NULL."""
-    return F.try_to_timestamp(F.when(text != "NaT", text), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz")
+    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
+    return F.when(iso, F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
 
 
 def parse_state(ledger_state: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -39,3 +39,22 @@ def test_pushdown_and_pruning(spark, small):
     from reefer.sources.raw import raw_scan
     month = raw_scan(spark, small, "telemetry").where(F.col("datetime") >= F.lit("2025-03-01").cast("timestamp_ntz"))
     assert "PushedFilters: [IsNotNull(datetime), GreaterThanOrEqual(datetime," in plan(month)
+
+
+@pytest.mark.parametrize("job", [energy.telemetry_hourly, ledger.open_lot_snapshot, enrich.telemetry_weather_asof,
+                                 ledger.stock_on_hand_hourly], ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_the_session_time_zone(spark, small, job):
+    from tests.helpers import assert_frames_equal
+
+    def run():
+        df = job(spark, small)
+        return df.drop(*[c for c, t in df.dtypes if t.startswith("array")]).toPandas()
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "America/New_York")
+        other = run()
+    finally:
+        spark.conf.set(key, before)
+    assert_frames_equal(run(), other)
