@@ -64,11 +64,16 @@ def pending_months(landed: DataFrame, products: DataFrame, start: str, end: str)
         "fruit_type", "month_start", F.last_day("month_start").alias("month_end"))
 
 
-def seasonal_expectation(movements: DataFrame, products: DataFrame) -> DataFrame:
+# Linear year trend offered instead of the year weights: 1 + 8 % a year from 2023, at least 0.1.
+TREND_BASE_YEAR, TREND_PER_YEAR, TREND_FLOOR = 2023, 0.08, 0.1
+
+
+def seasonal_expectation(movements: DataFrame, products: DataFrame, trend: bool = False) -> DataFrame:
     """Observed hourly intakes and shipment requests beside the seasonal expectation.
 
     Expectation = hour-of-day rate x month weight x year weight; a year
     missing from the weights takes the weight of the latest year listed.
+    With ``trend`` the year weight is the linear trend instead.
     """
     mv = movements.distinct().withColumns({"date": F.to_date("ts"), "hour": F.hour("ts")})
     obs = mv.groupBy(*KEY, "date", "hour").agg(
@@ -79,6 +84,8 @@ def seasonal_expectation(movements: DataFrame, products: DataFrame) -> DataFrame
     year = F.year("date")
     yw = F.coalesce(F.try_element_at(F.col("yearly_weight"), year),
                     F.try_element_at(F.col("yearly_weight"), F.array_max(F.map_keys("yearly_weight"))))
+    if trend:
+        yw = F.greatest(F.lit(1.0) + F.lit(TREND_PER_YEAR) * (year - TREND_BASE_YEAR), F.lit(TREND_FLOOR))
     weight = F.try_element_at(F.col("monthly_weight"), F.month("date")) * yw
     return (
         grid.join(obs, [*KEY, "date", "hour"], "left")

@@ -81,3 +81,18 @@ def test_respiration_long_rejects_unknown_fruit(spark, small):
     import pytest
     with pytest.raises(ValueError):
         cjobs.respiration_long(spark, small, "no such fruit")
+
+
+def test_seasonal_trend_option(spark, small):
+    from reefer.operators import lookups
+    from reefer.sources.raw import load
+    mv, prod = load(spark, small, "movements"), load(spark, small, "products")
+    a = lookups.seasonal_expectation(mv, prod).toPandas()
+    b = lookups.seasonal_expectation(mv, prod, trend=True).toPandas()
+    p = prod.toPandas().set_index("fruit_type")
+    row = b.dropna(subset=["expected_arrivals"]).iloc[0]
+    rate = p.loc[row.fruit_type, "arrival_rate_by_hour"][row.hour]
+    month_w = p.loc[row.fruit_type, "monthly_weight"][row.date.month - 1]
+    expect = rate * month_w * max(1 + 0.08 * (row.date.year - 2023), 0.1)
+    assert abs(row.expected_arrivals - expect) < 1e-9
+    assert len(a) == len(b)
