@@ -49,6 +49,16 @@ def test_first_order_lag_hand_case(spark):
     assert np.allclose(out["y"].tolist(), [0.0, 0.5, 0.75, 0.875])
 
 
+def test_first_order_lag_from_a_given_start(spark):
+    # The blueprint's case: start 0, dt/tau = 0.5, inputs 1, 1, 1.
+    rows = [("P", "R", T0 + dt.timedelta(seconds=45 * i), 1.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "plant_id string, room_id string, datetime timestamp_ntz, x double")
+    out = signals.first_order_lag(df, "x", 90.0, "y", start=0.0, start_dt_s=45.0).orderBy("datetime").toPandas()
+    assert np.allclose(out["y"].tolist(), [0.5, 0.75, 0.875])
+    clipped = signals.first_order_lag(df, "x", 90.0, "y", start=3.0, start_dt_s=45.0, clip01=True).toPandas()
+    assert clipped["y"].max() <= 1.0
+
+
 def _readings(root):
     t = pd.read_parquet(f"{root}/telemetry.parquet").drop_duplicates(["plant_id", "room_id", "datetime"])
     return t.sort_values(["plant_id", "room_id", "datetime"])
