@@ -79,7 +79,7 @@ def heat_load_breakdown_hourly(spark: SparkSession, root: str) -> DataFrame:
     h = thermal.envelope_loads(_weather_at(spark, root, hourly, "hour_start"), load(spark, root, "facilities"),
                                lookups.DEFAULT_RATED_COOLING_W)
     return h.select(*KEY, "hour_start", "avg_t_room", F.col("t_amb").alias("ambient_c"), "wall_w", "inner_wall_w",
-                    "roof_w", "floor_w", "fan_w", "total_w")
+                    "roof_w", "floor_w", "leakage_w", "fan_w", "total_w")
 
 
 def coil_load_split_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,11 @@ BUOYANT_COEF, WIND_COEF, GRAVITY = 0.221, 0.15, 9.81
 DOOR_EFFECTIVENESS = {"ext": 0.3, "int": 0.2}
 PLANT_AIR_BASE_C, PLANT_AIR_AMBIENT_SHARE, PLANT_AIR_RH = 10.0, 0.2, 0.65
 
+# Both doors of a room open at once raise the door air exchange by 15 % (not heat or moisture).
+BOTH_DOORS_FACTOR = 0.15
+# Leakage through the envelope: two air changes a day.
+LEAKAGE_AIR_CHANGES_PER_DAY = 2.0
+
 # Envelope: insulation conductance (W/m2K), inside film coefficients for walls and roof,
 # outside film 5.7 + 3.8 x wind, solar absorption 0.6, floor factor (W/m2K), fans 2 % of capacity.
 PANEL_CONDUCTANCE, H_IN_WALL, H_IN_ROOF = 0.225, 8.0, 6.0
@@ -59,13 +64,28 @@ def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataF
 
     Spans are cut into the clock hours they cover; each piece joins the
     room's hourly climate and the plant's weather on (plant, room, hour).
+    Seconds in which the room's other door is also open add 15 % to the
+    air exchanged (pieces of the two doors meet per room and hour, a few
+    rows each).
     """
     last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("span_end"))
     pieces = spans.select("*", F.explode(F.sequence(hour_start("span_start"), hour_start(last),
                                                     F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     lo = F.greatest("span_start", "hour_start")
     hi = F.least("span_end", F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")))
-    pieces = pieces.withColumn("open_s", F.timestamp_diff("SECOND", lo, hi).cast("double"))
+    pieces = pieces.withColumns({"lo": lo, "hi": hi}).withColumn(
+        "open_s", F.timestamp_diff("SECOND", F.col("lo"), F.col("hi")).cast("double"))
+    a, b = pieces.alias("a"), pieces.alias("b")
+    both = (
+        a.join(b, (F.col("a.plant_id") == F.col("b.plant_id")) & (F.col("a.room_id") == F.col("b.room_id"))
+               & (F.col("a.hour_start") == F.col("b.hour_start")) & (F.col("a.door") != F.col("b.door"))
+               & (F.col("a.lo") < F.col("b.hi")) & (F.col("b.lo") < F.col("a.hi")))
+        .groupBy("a.plant_id", "a.room_id", "a.door", "a.span_start", "a.hour_start")
+        .agg(F.sum(F.timestamp_diff("SECOND", F.greatest("a.lo", "b.lo"), F.least("a.hi", "b.hi"))).cast("double")
+             .alias("both_s"))
+    )
+    pieces = pieces.join(both, ["plant_id", "room_id", "door", "span_start", "hour_start"], "left").withColumn(
+        "both_s", F.coalesce("both_s", F.lit(0.0)))
     fac = facilities.select("plant_id", "outer_door_w_m", "outer_door_h_m", "inner_door_w_m", "inner_door_h_m")
     j = pieces.join(room_hours, ["plant_id", "room_id", "hour_start"], "inner").join(plant_dim(fac), "plant_id", "left")
     outer = F.col("door") == "ext"
@@ -85,7 +105,7 @@ def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataF
     w_src = physics.humidity_ratio(rh_src * physics.p_sat(t_src), p)
     w_room = physics.humidity_ratio(F.col("avg_rh_room") * physics.p_sat(t_room), p)
     j = j.withColumns({
-        "air_kg": m_dot * F.col("open_s"),
+        "air_kg": m_dot * (F.col("open_s") + F.lit(BOTH_DOORS_FACTOR) * F.col("both_s")),
         "heat_kj": m_dot * F.lit(physics.CP_AIR) * (t_src - t_room) * F.col("open_s") / 1000.0,
         "moisture_kg": m_dot * (w_src - w_room) * F.col("open_s"),
     })
@@ -96,9 +116,11 @@ def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataF
 
 
 def envelope_loads(hours: DataFrame, facilities: DataFrame, rated_default: float) -> DataFrame:
-    """Per hourly row: wall, inner wall, roof, floor and fan loads (W, heat into one room).
+    """Per hourly row: wall, inner wall, roof, floor, leakage and fan loads (W, heat into one room).
 
-    ``hours`` carries ``avg_t_room`` and the hour's weather (t_amb, ghi, wind, t_soil).
+    ``hours`` carries ``avg_t_room`` and the hour's weather (t_amb, ghi,
+    wind, t_soil, pressure_pa).  Leakage brings two room volumes of outside
+    air a day.
     """
     fac = facilities.select("plant_id", F.col("room_length_m").alias("L"), F.col("room_width_m").alias("W"),
                             F.col("room_height_m").alias("H"), "rated_cooling_w")
@@ -114,8 +136,11 @@ def envelope_loads(hours: DataFrame, facilities: DataFrame, rated_default: float
         "inner_wall_w": u(F.lit(H_IN_WALL), F.lit(H_IN_WALL)) * W * H * (t_plant - t),
         "roof_w": u(F.lit(H_IN_ROOF), h_o) * L * W * (t_sol - t),
         "floor_w": F.lit(FLOOR_FACTOR) * L * W * (F.col("t_soil") - t),
+        "leakage_w": F.lit(LEAKAGE_AIR_CHANGES_PER_DAY / 86400.0) * L * W * H * dry_density(F.col("t_amb"), F.col("pressure_pa"))
+        * F.lit(physics.CP_AIR) * (F.col("t_amb") - t),
         "fan_w": F.lit(FAN_SHARE) * F.coalesce("rated_cooling_w", F.lit(rated_default)),
-    }).withColumn("total_w", F.col("wall_w") + F.col("inner_wall_w") + F.col("roof_w") + F.col("floor_w") + F.col("fan_w"))
+    }).withColumn("total_w", F.col("wall_w") + F.col("inner_wall_w") + F.col("roof_w") + F.col("floor_w")
+                  + F.coalesce("leakage_w", F.lit(0.0)) + F.col("fan_w"))
 
 
 def coil_split(readings: DataFrame, capacity_w: Column) -> DataFrame:

@@ -26,7 +26,7 @@ def test_door_flow(spark):
 
 
 def test_envelope_loads(spark):
-    hours = _one(spark, plant_id="P", avg_t_room=2.0, t_amb=25.0, ghi=400.0, wind=2.0, t_soil=20.0)
+    hours = _one(spark, plant_id="P", avg_t_room=2.0, t_amb=25.0, ghi=400.0, wind=2.0, t_soil=20.0, pressure_pa=100000.0)
     fac = _one(spark, plant_id="P", room_length_m=20.0, room_width_m=15.0, room_height_m=6.0, rated_cooling_w=22000.0)
     r = thermal.envelope_loads(hours, fac, 22000.0).first()
     h_o = 5.7 + 3.8 * 2
@@ -36,7 +36,9 @@ def test_envelope_loads(spark):
     assert abs(r.roof_w - u(6, h_o) * 20 * 15 * (25 + 0.6 * 400 / h_o - 2)) < 1e-6
     assert abs(r.floor_w - 0.75 * 20 * 15 * 18) < 1e-6
     assert abs(r.fan_w - 440.0) < 1e-9
-    assert abs(r.total_w - (r.wall_w + r.inner_wall_w + r.roof_w + r.floor_w + r.fan_w)) < 1e-6
+    rho = 100000.0 / ((8.314 / 0.02897) * 298.15)
+    assert abs(r.leakage_w - 2 / 86400 * 1800 * rho * 1006 * 23) < 1e-6
+    assert abs(r.total_w - (r.wall_w + r.inner_wall_w + r.roof_w + r.floor_w + r.leakage_w + r.fan_w)) < 1e-6
 
 
 def test_coil_split_condensing(spark):
@@ -92,3 +94,20 @@ def test_water_loss_resets_daily(spark, data_root):
 def test_saturation_matches_formula(spark):
     r = spark.range(1).select(physics.p_sat(F.lit(10.0)).alias("p")).first().p
     assert abs(r - 610.78 * math.exp(17.27 * 10 / 247.3)) < 1e-9
+
+
+def test_both_doors_open_raise_air_only(spark):
+    # Made-up room: outer door open 10:00-10:10, inner door 10:05-10:15, one hour of climate and weather.
+    import datetime as dt
+    t = dt.datetime(2025, 1, 1, 10, 0)
+    spans = spark.createDataFrame([("P", "R", "ext", t, t + dt.timedelta(minutes=10), 1),
+                                   ("P", "R", "int", t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=15), 1)],
+                                  "plant_id string, room_id string, door string, span_start timestamp_ntz, span_end timestamp_ntz, openings long")
+    hours = spark.createDataFrame([("P", "R", t, 2.0, 0.9, 25.0, 0.6, 3.0, 100000.0)],
+                                  "plant_id string, room_id string, hour_start timestamp_ntz, avg_t_room double, avg_rh_room double, t_amb double, rh_amb double, wind double, pressure_pa double")
+    fac = spark.createDataFrame([("P", 3.5, 4.0, 3.0, 3.5)],
+                                "plant_id string, outer_door_w_m double, outer_door_h_m double, inner_door_w_m double, inner_door_h_m double")
+    out = thermal.door_infiltration(spans, hours, fac).toPandas().set_index("door")
+    alone = thermal.door_infiltration(spans.where("door = 'ext'"), hours, fac).toPandas().set_index("door")
+    assert abs(out.loc["ext", "air_kg"] / alone.loc["ext", "air_kg"] - (600 + 0.15 * 300) / 600) < 1e-9
+    assert abs(out.loc["ext", "heat_kj"] - alone.loc["ext", "heat_kj"]) < 1e-9
