@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reefer.jobs import ledger, weather
+from reefer.jobs import energy, ledger, weather
 from tests.helpers import assert_frames_equal
 
 FOLDERS = ["sf0.001", "odd"]
@@ -145,3 +145,15 @@ def test_payload_ingest_and_upsert(spark, data_root, folder):
     exp = pd.concat([keep, new[keep.columns]], ignore_index=True)
     got = weather.weather_revision_upsert(spark, root).toPandas()
     assert_frames_equal(got, exp, key=["plant_id", "datetime"])
+
+
+def test_energy_per_tonne(spark, small):
+    from pyspark.sql import functions as F
+    daily = energy.energy_daily(spark, small)
+    stock = ledger.stock_on_hand_hourly(spark, small)
+    per_day = stock.groupBy("plant_id", "fruit_type", F.to_date("hour_start").alias("date")).agg(
+        F.avg("stock_kg").alias("avg_stock_kg")).toPandas()
+    d = daily.toPandas().merge(per_day, on=["plant_id", "fruit_type", "date"])
+    d["kwh_per_tonne"] = np.where(d["avg_stock_kg"] == 0, np.nan, d["daily_compressor_energy_kwh"] / (d["avg_stock_kg"] / 1000))
+    exp = d[["plant_id", "fruit_type", "date", "daily_compressor_energy_kwh", "avg_stock_kg", "kwh_per_tonne"]]
+    assert_frames_equal(ledger.energy_per_tonne_daily(spark, small).toPandas(), exp)
