@@ -114,3 +114,37 @@ def produce_heat_load(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_noise_perturb(spark: SparkSession, root: str) -> DataFrame:
     return thermal.perturb(load(spark, root, "telemetry"))
+
+
+def heat_balance_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per plant, fruit and hour, per logging room: the modelled heat loads beside the heat removed.
+
+    Loads: the envelope breakdown (walls, roof, floor, leakage, fans), door
+    infiltration of the key's rooms and the stock's respiration heat (while
+    the stock is known), each per room.  Removed heat = measured compressor
+    power x expected COP, in hours when the compressor runs above the energy
+    mart's power floor.  ``explained_share`` = loads / removed heat shows
+    how much of the cooling the models account for.
+    """
+    from reefer.jobs.enrich import compressor_expected_efficiency
+
+    readings = load(spark, root, "telemetry")
+    hour = hour_start("datetime").alias("hour_start")
+    rooms = readings.groupBy(*KEY, hour).agg(F.countDistinct("room_id").alias("n_rooms"))
+    env = heat_load_breakdown_hourly(spark, root).select(*KEY, "hour_start", F.col("total_w").alias("envelope_w"))
+    room_fruit = readings.select("plant_id", "room_id", "fruit_type").distinct()
+    doors = (door_infiltration_hourly(spark, root).join(room_fruit, ["plant_id", "room_id"])
+             .groupBy(*KEY, "hour_start").agg((F.sum("heat_kj") * 1000.0 / 3600.0).alias("door_total_w")))
+    produce = (produce_heat_load(spark, root).withColumn("hour_start", hour_start("datetime"))
+               .groupBy(*KEY, "hour_start").agg(F.avg("respiration_heat_w").alias("respiration_total_w")))
+    running = F.col("measured_kw") > energy.MIN_POWER_KW
+    comp = compressor_expected_efficiency(spark, root).select(
+        *KEY, "hour_start", F.when(running, F.col("measured_kw") * 1000.0 * F.col("expected_cop")).alias("removed_w"))
+    j = (rooms.join(env, [*KEY, "hour_start"], "left").join(doors, [*KEY, "hour_start"], "left")
+         .join(produce, [*KEY, "hour_start"], "left").join(comp, [*KEY, "hour_start"], "left"))
+    door_w = F.coalesce(F.col("door_total_w"), F.lit(0.0)) / F.col("n_rooms")
+    resp_w = F.col("respiration_total_w") / F.col("n_rooms")
+    load_w = F.col("envelope_w") + door_w + F.coalesce(resp_w, F.lit(0.0))
+    return j.select(*KEY, "hour_start", "n_rooms", "envelope_w", door_w.alias("door_w"), resp_w.alias("respiration_w"),
+                    load_w.alias("load_w"), "removed_w",
+                    F.try_divide(load_w, F.when(F.col("removed_w") != 0, F.col("removed_w"))).alias("explained_share"))

@@ -111,3 +111,12 @@ def test_both_doors_open_raise_air_only(spark):
     alone = thermal.door_infiltration(spans.where("door = 'ext'"), hours, fac).toPandas().set_index("door")
     assert abs(out.loc["ext", "air_kg"] / alone.loc["ext", "air_kg"] - (600 + 0.15 * 300) / 600) < 1e-9
     assert abs(out.loc["ext", "heat_kj"] - alone.loc["ext", "heat_kj"]) < 1e-9
+
+
+def test_heat_balance_adds_up(spark, small):
+    p = jobs.heat_balance_hourly(spark, small).toPandas()
+    assert p.groupby(["plant_id", "fruit_type", "hour_start"]).size().max() == 1
+    total = p["envelope_w"] + p["door_w"] + p["respiration_w"].fillna(0.0)
+    assert np.allclose(p["load_w"], total, equal_nan=True)
+    ok = p.dropna(subset=["removed_w", "load_w"])
+    assert np.allclose(ok["explained_share"], ok["load_w"] / ok["removed_w"])
