@@ -99,3 +99,11 @@ def test_slice_rerun_replaces_only_its_slice(spark, small):
     exp = raw.toPandas()
     got = got[exp.columns]
     assert_frames_equal(got, exp)
+
+
+def test_backfill_reports_every_pending_slice(spark, small):
+    from reefer.jobs import enrich, streams
+    got = streams.monthly_backfill_run(spark, small).toPandas()
+    pending = enrich.pending_month_slices(spark, small).toPandas()
+    assert_frames_equal(got[["fruit_type", "month_start", "month_end"]], pending)
+    assert (got["weather_grid_rows"] >= 0).all() and (got["ledger_events"] >= 0).all()
