@@ -44,3 +44,21 @@ rows AS (
 
 WEATHER_PAYLOAD_INGEST_SQL = f"""WITH {WEATHER_PAYLOAD_ROWS}
 SELECT request_id, fetched_at, latitude, longitude, datetime, T2M, RH2M, WS10M, ALLSKY_SFC_SW_DWN, T2MDEW, PS, TSOIL_54CM FROM rows"""
+
+# Plant keys come from facilities by exact coordinates, as requested sites are facility sites.
+WEATHER_REVISION_UPSERT_SQL = f"""WITH {SAT}, {WEATHER_PAYLOAD_ROWS},
+keyed AS (
+  SELECT f.plant_id, r.datetime, r.fetched_at, r.request_id, r.T2M, r.RH2M, r.WS10M, r.ALLSKY_SFC_SW_DWN, r.T2MDEW,
+    r.PS, r.TSOIL_54CM
+  FROM rows r JOIN facilities f ON f.latitude = r.latitude AND f.longitude = r.longitude
+  WHERE r.datetime IS NOT NULL
+),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY plant_id, datetime ORDER BY fetched_at DESC, request_id DESC) AS rn
+    FROM keyed) WHERE rn = 1
+)
+SELECT plant_id, datetime, T2M, RH2M, WS10M, ALLSKY_SFC_SW_DWN, T2MDEW, PS, TSOIL_54CM, 'payload' AS source FROM latest
+UNION ALL
+SELECT s.plant_id, s.datetime, s.T2M, s.RH2M, s.WS10M, s.ALLSKY_SFC_SW_DWN, s.T2MDEW, s.PS, s.TSOIL_54CM, 'satellite'
+FROM sat s ANTI JOIN latest l ON s.plant_id = l.plant_id AND s.datetime = l.datetime"""

@@ -24,6 +24,7 @@ CASES = [
     (lots.lot_event_staging, lots_sql.LOT_EVENT_STAGING_SQL),
     (weather.weather_staging, weather_sql.WEATHER_STAGING_SQL),
     (weather.weather_calendar_features, weather_sql.WEATHER_CALENDAR_SQL),
+    (weather.weather_revision_upsert, weather_sql.WEATHER_REVISION_UPSERT_SQL),
     (enrich.pending_month_slices, enrich_sql.PENDING_MONTH_SLICES_SQL),
     (enrich.product_parameter_attach, enrich_sql.PRODUCT_PARAMETER_ATTACH_SQL),
     (ledger.event_type_labels, enrich_sql.EVENT_TYPE_LABELS_SQL),
