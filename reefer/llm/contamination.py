@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reefer.llm.membership import KeyFilter
 from reefer.llm.tables import batch, land
 from reefer.llm.text import STEP, WordHasher, mix, text_blocks
 
@@ -22,7 +23,6 @@ from reefer.llm.text import STEP, WordHasher, mix, text_blocks
 MASKS = ("1110111", "1111011", "11011011", "1100110011")
 LEAST_WORDS = 13
 LEAST_SHARE = 0.8
-FILTER_WORDS = 1 << 20  # of 64 bits each: 8 MB, whatever the benchmark's size
 
 
 def masked(hashes: np.ndarray, mask: int) -> np.ndarray:
@@ -77,7 +77,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     held by nothing; without documents or items the result is empty.
     Further columns are ignored.
     """
-    spark = docs.sparkSession
     items = land(item_words(benchmark), "items")
     longest = items.agg(F.max("n_words")).first()[0] or 0
 
@@ -91,26 +90,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                 found.view(np.int64), [item_id] * len(found), np.arange(len(found)))
 
     seeds = land(items.select("item_id", "words").mapInArrow(windows, "window long, item_id long, item_at long"), "seeds")
-    # Two bits for each benchmark window; the join decides about what passes by chance.
-    places = F.explode(F.array(*(F.struct(F.expr(f"shiftrightunsigned(window, {a}) & {FILTER_WORDS - 1}").alias("word"),
-                                          F.expr(f"shiftleft(1L, cast(shiftrightunsigned(window, {b}) & 63 as int))").alias("bit")) for a, b in ((44, 38), (0, 20)))))
-    bits = seeds.select(places.alias("p")).groupBy("p.word").agg(F.bit_or("p.bit").alias("bits")).toPandas()
-    seen = np.zeros(FILTER_WORDS, np.int64)
-    seen[bits["word"]] = bits["bits"]
-    known = spark.sparkContext.broadcast(seen.view(np.uint64))
+    known = KeyFilter(seeds.select("window"))
     regions = pa.schema([("doc_id", pa.int64()), ("base", pa.int64()), ("windows", pa.list_(pa.int64())), ("places", pa.list_(pa.int64())), ("words", pa.binary())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, bits = WordHasher(), known.value
-        one, last = np.uint64(1), np.uint64(63)
+        hasher = WordHasher()
         for rows in batches:
             for low, _, data, offsets in text_blocks(rows.column(1)):
                 words = hasher.words(data, offsets)
                 hits, keys = [], []
                 for m in range(len(MASKS)):
                     h = masked(words.hashes, m)
-                    i = np.flatnonzero(bits[h >> np.uint64(44)] >> (h >> np.uint64(38) & last) & one)
-                    i = i[(bits[h[i] & np.uint64(FILTER_WORDS - 1)] >> (h[i] >> np.uint64(20) & last) & one).astype(bool)]
+                    i = known.passing(h)
                     doc = np.searchsorted(words.bounds, i, "right") - 1
                     i = i[i + len(MASKS[m]) <= words.bounds[doc + 1]]
                     hits.append(i)

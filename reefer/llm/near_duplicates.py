@@ -8,9 +8,9 @@ each document's nearest rows as candidates.  How deep a common prefix has
 to be adapts to the region: among few similar documents rows three values
 deep come into the window, among many only those that agree further.
 
-Work happens in two passes, so that a large group of near copies costs
-little: the first links direct neighbours in a few orders; the second looks
-at all orders, but only at pairs which the first has not connected yet.
+Work happens in passes, so that a large group of near copies costs little:
+the first links direct neighbours in a few orders; the next ones look at all
+orders and wider, but only at pairs that are not connected yet.
 Candidates are always confirmed on full shingle sets, so a link is never
 wrong; a link at the threshold is missed with a probability of about one in
 a hundred thousand where few texts share a prefix, more in dense regions.
@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefer.llm.graph import components
+from reefer.llm.membership import KeyFilter
 from reefer.llm.tables import batch, land
 from reefer.llm.text import WordHasher, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TREES, DEPTH, LEAST_DEPTH = 24, 8, 3
-WINDOW = 16
-FIRST_TREES = 4
+# Orders, and following rows in each, that the passes look at.
+PASSES = ((4, 1), (TREES, 1), (TREES, 8))
 
 SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_1", pa.int64()), ("set_2", pa.int64()),
                         ("trees", pa.binary())])
@@ -115,6 +116,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for rows in batches:
+            # Texts do not travel: those without a candidate partner end here.
+            rows = rows.take(pa.array(wanted.passing(rows.column(2).to_numpy().view(np.uint64))))
             for low, high, data, offsets in text_blocks(rows.column(1)):
                 found = shingle_sets(hasher.words(data, offsets), SHINGLE_WORDS)
                 yield batch(pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())]), rows.column(0)[low:high], [s.tobytes() for s in found])
@@ -130,8 +133,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = land(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = land(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    wanted = KeyFilter(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key")))
+    found = land(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
     return (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(compare, "a long, b long"))
 
@@ -153,13 +156,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one = signed.where("n_shingles > 0").join(classes, same).where("doc_id = first_id").select("doc_id", "n_shingles", "trees")
     one = land(one, "classes")
 
-    near = land(confirmed(neighbours(one.withColumn("component", F.col("doc_id")), FIRST_TREES, 1), docs), "near")
-    joined = components(near).toDF("doc_id", "found")
-    rows = one.join(joined, "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id"))
-    more = confirmed(neighbours(rows, TREES, WINDOW), docs)
-    final = components(near.unionByName(more)).toDF("first_id", "found")
+    near, joined = None, one.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("found")).limit(0)
+    for trees, window in PASSES:
+        rows = one.join(joined.toDF("doc_id", "found"), "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id"))
+        more = land(confirmed(neighbours(rows, trees, window), docs), "near")
+        near = more if near is None else near.unionByName(more)
+        joined = components(near)
 
-    groups = classes.join(final, "first_id", "left").select(*same, F.coalesce("found", "first_id").alias("group"))
+    groups = classes.join(joined.toDF("first_id", "found"), "first_id", "left").select(*same, F.coalesce("found", "first_id").alias("group"))
     return signed.join(groups, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"),
         (F.coalesce("group", "doc_id") == F.col("doc_id")).alias("kept"))
