@@ -38,10 +38,13 @@ def masked(hashes: np.ndarray, mask: int) -> np.ndarray:
 def overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
     """Words that agree when the item starts at ``shift``, and where in ``words`` they begin.
 
-    Of all stretches the best counts, where a different word costs two equal ones.
+    All of them count if they are most of the item; else those of the best
+    stretch, in which a different word costs two equal ones.
     """
     low, high = max(0, shift), min(len(words), shift + len(item))
     same = words[low:high] == item[low - shift:high - shift]
+    if same.sum() >= LEAST_SHARE * len(item):
+        return int(same.sum()), low + int(np.argmax(same))
     score = np.r_[0, np.cumsum(np.where(same, 1, -2))]
     lowest = np.minimum.accumulate(score)
     end = int(np.argmax(score - lowest))

@@ -133,7 +133,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = land(pairs, "pairs")
-    wanted = KeyFilter(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key")))
+    wanted = KeyFilter(pairs.select("a").union(pairs.select("b")).distinct().select(F.xxhash64("a").alias("key")))
     found = land(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
     return (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(compare, "a long, b long"))

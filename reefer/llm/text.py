@@ -84,11 +84,16 @@ class WordHasher:
         if len(inside):
             edges = np.sort(np.r_[edges, inside, inside])
         starts, ends = edges[::2], edges[1::2]
-        sums = np.zeros(n + 1, np.uint64)
+        sums = self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.codes[data] * self.up[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
         return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
+    def beginnings(self, words: Words, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of the words found last."""
+        ends = np.minimum(words.starts + size, words.ends)
+        return mix((self.sums[ends] - self.sums[words.starts]) * self.down[words.starts] + np.uint64(size << 40))
+
 
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` words in a row."""

@@ -1,7 +1,7 @@
 """Toxicity by a classifier chain over several categories.
 
-One linear model for each category reads which of the most telling words a
-document has, and the probabilities of all categories before it.  While
+One linear model for each category reads which of the most telling words and
+beginnings of words a document has, and the probabilities of all categories before it.  While
 training, those probabilities are out-of-fold predictions, so that later
 models learn how far to trust earlier ones.
 """
@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefer.llm.tables import land
-from reefer.llm.text import WordHasher, text_blocks
+from reefer.llm.text import WordHasher, runs, text_blocks
 
-WORDS = 256  # that the models read
-LABELLED_ROWS = 20_000  # at most so many labelled documents are learned from
+WORDS = 256  # that the models read at most
+TELLING = 4.0  # standard deviations that such a word's marked documents are from what chance gives
+BEGINNINGS = (5, 7)  # bytes of a word that count besides the whole word
+LABELLED_ROWS = 10_000  # at most so many labelled documents are learned from
 FOLDS = 4
 
 # Words that mark a labelled document as insulting a person, or as belittling somebody or something.
@@ -45,7 +47,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.05) -> np.ndarray:
+def linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.2) -> np.ndarray:
     """Ridge logistic regression by Newton steps; the last column is the constant."""
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
@@ -71,14 +73,20 @@ def train_chain(present: np.ndarray, labels: np.ndarray, categories: tuple[str,
     return Chain(categories, words, weights)
 
 
+def clues(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word and of its beginnings, side by side, and where each text's words begin."""
+    found = hasher.words(data, offsets)
+    return np.stack([found.hashes, *(hasher.beginnings(found, k) for k in BEGINNINGS)], axis=1), found.bounds
+
+
 def word_flags(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher, words: np.ndarray) -> np.ndarray:
     """Which of the sorted ``words`` each text has."""
-    found = hasher.words(data, offsets)
+    hashes, bounds = clues(data, offsets, hasher)
     out = np.zeros((len(offsets) - 1, len(words)))
     if len(words):
-        place = np.minimum(np.searchsorted(words, found.hashes), len(words) - 1)
-        hit = np.flatnonzero(words[place] == found.hashes)
-        out[np.searchsorted(found.bounds, hit, "right") - 1, place[hit]] = 1
+        place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+        hit, which = np.nonzero(words[place] == hashes)
+        out[np.searchsorted(bounds, hit, "right") - 1, place[hit, which]] = 1
     return out
 
 
@@ -100,22 +108,27 @@ def train_toxicity(labelled: DataFrame, rows: int = LABELLED_ROWS) -> Chain:
     sample = land(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "labelled")
     fields = ", ".join(f"{c} int" for c in categories)
 
-    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(bare=True)
         for part in batches:
             for low, high, data, offsets in text_blocks(part.column(0)):
-                found = hasher.words(data, offsets)
-                sets = [np.unique(found.hashes[a:b]).view(np.int64) for a, b in zip(found.bounds[:-1], found.bounds[1:])]
-                ends = np.cumsum([0] + [len(s) for s in sets])
-                words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))
-                yield pa.RecordBatch.from_arrays([*(part.column(k).slice(low, high - low) for k in range(1, part.num_columns)), words], [*categories, "words"])
+                hashes, bounds = clues(data, offsets, hasher)
+                pairs = np.r_[runs(hashes[:, 0], 2), np.zeros(1, np.uint64)][:len(hashes)]
+                ends = pa.array(bounds * hashes.shape[1], pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x.reshape(-1).view(np.int64))) for x in (hashes, np.repeat(pairs, hashes.shape[1]))]
+                yield pa.RecordBatch.from_arrays([*(part.column(k).slice(low, high - low) for k in range(1, part.num_columns)), *lists], [*categories, "words", "pairs"])
 
     # The words whose share among marked documents differs most from that among the others, over all categories.
-    sums = sample.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
-    counts = (sample.select("text", *categories).mapInArrow(different, f"{fields}, words array<long>")
-              .select(F.explode("words").alias("word"), *categories).groupBy("word").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)))
-    telling = F.greatest(F.lit(0.0), *(F.abs(F.col(c) - F.col("n") * (sums[c] or 0) / max(1, sums["n"])) / F.sqrt(F.col("n") + 5.0) for c in categories))
-    words = np.sort(np.array([r[0] for r in counts.where("n > 2").orderBy(telling.desc(), "word").limit(WORDS).select("word").collect()], np.int64).view(np.uint64))
+    # A word counts once for every word that follows it, so that copies of one document are no evidence.
+    seen = (sample.select("text", *categories).mapInArrow(in_context, f"{fields}, words array<long>, pairs array<long>")
+            .select(F.explode(F.arrays_zip("words", "pairs")).alias("w"), *categories)
+            .groupBy(F.col("w.words").alias("word"), "w.pairs").agg(*(F.max(c).alias(c) for c in categories)))
+    counts = seen.groupBy("word").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories))
+    counts = land(counts.where("n > 2"), "word_counts")
+    sums = counts.agg(F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
+    share = {c: min(max((sums[c] or 0) / max(1, sums["n"] or 0), 1e-3), 1 - 1e-3) for c in categories}
+    telling = F.greatest(F.lit(0.0), *(F.abs(F.col(c) - F.col("n") * share[c]) / F.sqrt((F.col("n") + 5.0) * share[c] * (1 - share[c])) for c in categories))
+    words = np.sort(np.array([r[0] for r in counts.where(telling > TELLING).orderBy(telling.desc(), "word").limit(WORDS).select("word").collect()], np.int64).view(np.uint64))
 
     def flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(bare=True)
