@@ -6,15 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reefer.functions import physics
-from reefer.functions.columns import hour_start
-from reefer.operators import curves, energy, ledger, lookups, signals, staging, thermal
+from reefer.functions.columns import clip, hour_start
+from reefer.operators import audits, curves, energy, ledger, lookups, signals, staging, thermal
 from reefer.operators.dims import fruit_dim, plant_dim
 from reefer.operators.series import asof_join
 from reefer.operators.stock import hourly_stock
 from reefer.sources.raw import load, raw_scan
 
 KEY = ["plant_id", "fruit_type"]
-STOCK_HOURS = ("2025-01-01 00:00:00", "2025-02-28 23:00:00")
+TEMPERATURES = ("T_room", "T_pulp", "T_evap_in_air", "T_evap_out_air")
+
+
+def _readings(spark, root):
+    """Telemetry without failed probes: temperatures outside the physical limits are NULL."""
+    ok = lambda c: F.when(F.col(c).between(audits.TEMP_MIN_C, audits.TEMP_MAX_C), F.col(c))
+    return load(spark, root, "telemetry").withColumns({c: ok(c) for c in TEMPERATURES})
+
+
+def _room_stock(spark, root):
+    """The stock of every hour, in equal parts over the rooms that hold the fruit."""
+    rooms = raw_scan(spark, root, "telemetry").groupBy(*KEY).agg(F.countDistinct("room_id").alias("n_rooms"))
+    return _stock(spark, root).join(rooms, KEY).withColumn("stock_kg", F.col("stock_kg") / F.col("n_rooms")).drop("n_rooms")
 
 
 def _weather_at(spark, root, df, ts):
@@ -30,8 +42,9 @@ def _weather_at(spark, root, df, ts):
 
 
 def _stock(spark, root):
+    """Stock per hour over the whole event log."""
     state_keys, state_lots = ledger.parse_state(raw_scan(spark, root, "ledger_state"))
-    return hourly_stock(load(spark, root, "lot_events"), state_keys, state_lots, *STOCK_HOURS)
+    return hourly_stock(load(spark, root, "lot_events"), state_keys, state_lots)
 
 
 def daily_water_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -41,13 +54,12 @@ def daily_water_loss(spark: SparkSession, root: str) -> DataFrame:
     air), never negative, from the hour's mean readings; the running sum
     is also given as a share of the hour's stock (divisor at least 1e-6 kg).
     """
-    readings = load(spark, root, "telemetry")
+    readings = _readings(spark, root)
     hourly = readings.groupBy(*KEY, hour_start("datetime").alias("hour_start")).agg(
         F.avg("T_pulp").alias("t_pulp"), F.avg("T_room").alias("t_room"), F.avg("RH_room").alias("rh_room"))
     prod = load(spark, root, "products").select("fruit_type", "k_p")
     j = hourly.join(_stock(spark, root), [*KEY, "hour_start"]).join(fruit_dim(prod), "fruit_type", "left")
-    rate = F.greatest(F.col("k_p") * F.col("stock_kg") * (physics.p_sat("t_pulp") - F.col("rh_room") * physics.p_sat("t_room")),
-                      F.lit(0.0))
+    rate = clip(F.col("k_p") * F.col("stock_kg") * (physics.p_sat("t_pulp") - F.col("rh_room") * physics.p_sat("t_room")), lo=0.0)
     j = j.withColumn("transpiration_kg_h", rate * 3600.0).withColumn("date", F.to_date("hour_start"))
     w = Window.partitionBy(*KEY, "date").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     j = j.withColumn("water_loss_kg", F.sum("transpiration_kg_h").over(w))
@@ -57,7 +69,7 @@ def daily_water_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def _door_infiltration(spark: SparkSession, root: str, per: str) -> DataFrame:
     spans = signals.door_spans(load(spark, root, "door_openings"))
-    room_hours = load(spark, root, "telemetry").groupBy("plant_id", "room_id", hour_start("datetime").alias("hour_start")).agg(
+    room_hours = _readings(spark, root).groupBy("plant_id", "room_id", hour_start("datetime").alias("hour_start")).agg(
         F.avg("T_room").alias("avg_t_room"), F.avg("RH_room").alias("avg_rh_room"))
     room_hours = _weather_at(spark, root, room_hours, "hour_start")
     return thermal.door_infiltration(spans, room_hours, load(spark, root, "facilities"), per)
@@ -74,7 +86,8 @@ def door_infiltration_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heat_load_breakdown_hourly(spark: SparkSession, root: str) -> DataFrame:
-    staged = staging.stage_telemetry(raw_scan(spark, root, "telemetry"))
+    """Loads of one room at the hour's mean temperature; all rooms of a plant are built alike."""
+    staged = staging.telemetry_columns(_readings(spark, root))
     hourly = energy.telemetry_hourly(staged).select(*KEY, "hour_start", "avg_t_room")
     h = thermal.envelope_loads(_weather_at(spark, root, hourly, "hour_start"), load(spark, root, "facilities"),
                                lookups.DEFAULT_RATED_COOLING_W)
@@ -83,7 +96,7 @@ def heat_load_breakdown_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coil_load_split_hourly(spark: SparkSession, root: str) -> DataFrame:
-    readings = _weather_at(spark, root, load(spark, root, "telemetry"), "datetime")
+    readings = _weather_at(spark, root, _readings(spark, root), "datetime")
     prod = load(spark, root, "products").select("fruit_type", "t_coil_ref_c")
     fac = load(spark, root, "facilities").select("plant_id", "rated_cooling_w")
     r = readings.join(fruit_dim(prod), "fruit_type", "left").join(plant_dim(fac), "plant_id", "left")
@@ -97,13 +110,14 @@ def coil_load_split_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def produce_heat_load(spark: SparkSession, root: str) -> DataFrame:
-    readings = _weather_at(spark, root, load(spark, root, "telemetry"), "datetime").withColumn(
+    """Heat and gas exchange of each room's share of the stock, per reading."""
+    readings = _weather_at(spark, root, _readings(spark, root), "datetime").withColumn(
         "hour_start", hour_start("datetime"))
     cv = curves.curves(curves.respiration_long(load(spark, root, "respiration"))).withColumnRenamed("fruit", "fruit_type")
     prod = load(spark, root, "products").select("fruit_type", "cp_fruit_j_kg_k", "k_p")
     fac = load(spark, root, "facilities").select(
         "plant_id", (F.col("room_length_m") * F.col("room_width_m") * F.col("room_height_m")).alias("room_volume_m3"))
-    r = (readings.join(_stock(spark, root), [*KEY, "hour_start"])
+    r = (readings.join(_room_stock(spark, root), [*KEY, "hour_start"])
          .join(fruit_dim(cv), "fruit_type", "left").join(fruit_dim(prod), "fruit_type", "left")
          .join(plant_dim(fac), "plant_id", "left"))
     r = r.withColumn("r_mg_kg_h", curves.rate_at(F.col("T_pulp")))
@@ -128,7 +142,7 @@ def heat_balance_hourly(spark: SparkSession, root: str) -> DataFrame:
     """
     from reefer.jobs.enrich import compressor_expected_efficiency
 
-    readings = load(spark, root, "telemetry")
+    readings = _readings(spark, root)
     hour = hour_start("datetime").alias("hour_start")
     rooms = readings.groupBy(*KEY, hour).agg(F.countDistinct("room_id").alias("n_rooms"))
     env = heat_load_breakdown_hourly(spark, root).select(*KEY, "hour_start", F.col("total_w").alias("envelope_w"))
@@ -136,14 +150,14 @@ def heat_balance_hourly(spark: SparkSession, root: str) -> DataFrame:
     doors = (door_infiltration_hourly(spark, root).join(room_fruit, ["plant_id", "room_id"])
              .groupBy(*KEY, "hour_start").agg((F.sum("heat_kj") * 1000.0 / 3600.0).alias("door_total_w")))
     produce = (produce_heat_load(spark, root).withColumn("hour_start", hour_start("datetime"))
-               .groupBy(*KEY, "hour_start").agg(F.avg("respiration_heat_w").alias("respiration_total_w")))
+               .groupBy(*KEY, "hour_start").agg(F.avg("respiration_heat_w").alias("respiration_room_w")))
     running = F.col("measured_kw") > energy.MIN_POWER_KW
     comp = compressor_expected_efficiency(spark, root).select(
         *KEY, "hour_start", F.when(running, F.col("measured_kw") * 1000.0 * F.col("expected_cop")).alias("removed_w"))
     j = (rooms.join(env, [*KEY, "hour_start"], "left").join(doors, [*KEY, "hour_start"], "left")
          .join(produce, [*KEY, "hour_start"], "left").join(comp, [*KEY, "hour_start"], "left"))
     door_w = F.coalesce(F.col("door_total_w"), F.lit(0.0)) / F.col("n_rooms")
-    resp_w = F.col("respiration_total_w") / F.col("n_rooms")
+    resp_w = F.col("respiration_room_w")
     load_w = F.col("envelope_w") + door_w + F.coalesce(resp_w, F.lit(0.0))
     return j.select(*KEY, "hour_start", "n_rooms", "envelope_w", door_w.alias("door_w"), resp_w.alias("respiration_w"),
                     load_w.alias("load_w"), "removed_w",

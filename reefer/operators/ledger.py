@@ -10,7 +10,8 @@ received, so a lot owns the interval (S - mass, S] and a shipment owns
 come from sorting both sets of interval ends together and filling each
 elementary segment with the next lot end and next shipment end at or after
 it (two running windows), so the work is linear in a key-day's movements.
-Amounts run in decimal(28,9) so float residue cannot create dispatches.
+Amounts run in decimal(28,9) so float residue cannot create dispatches;
+every sum and difference is cast back, because Spark gives it fewer decimals.
 """
 
 from __future__ import annotations
@@ -55,13 +56,13 @@ def fifo_allocate(flows: DataFrame, materialize=lambda df: df) -> tuple[DataFram
     w = Window.partitionBy(*KD).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_lot = F.col("kind") == "lot"
     f = flows.where(F.col("amount") > 0).withColumns({
-        "S": F.sum(F.when(is_lot, F.col("amount")).otherwise(F.lit(0).cast(DEC))).over(w),
-        "D": F.sum(F.when(~is_lot, F.col("amount")).otherwise(F.lit(0).cast(DEC))).over(w),
+        "S": F.sum(F.when(is_lot, F.col("amount")).otherwise(F.lit(0).cast(DEC))).over(w).cast(DEC),
+        "D": F.sum(F.when(~is_lot, F.col("amount")).otherwise(F.lit(0).cast(DEC))).over(w).cast(DEC),
     })
-    f = f.withColumn("U", F.greatest(F.lit(0).cast(DEC), F.max(F.col("D") - F.col("S")).over(w)))
-    f = f.withColumn("E", F.col("D") - F.col("U"))
+    f = f.withColumn("U", F.greatest(F.lit(0).cast(DEC), F.max((F.col("D") - F.col("S")).cast(DEC)).over(w)))
+    f = f.withColumn("E", (F.col("D") - F.col("U")).cast(DEC))
     prev_e = F.coalesce(F.lag("E").over(Window.partitionBy(*KD).orderBy(*order)), F.lit(0).cast(DEC))
-    f = materialize(f.withColumn("served", F.col("E") - prev_e))
+    f = materialize(f.withColumn("served", (F.col("E") - prev_e).cast(DEC)))
     ends = f.select(
         *KD,
         F.when(is_lot, F.col("S")).otherwise(F.col("E")).alias("pos"),
@@ -75,7 +76,7 @@ def fifo_allocate(flows: DataFrame, materialize=lambda df: df) -> tuple[DataFram
         *KD,
         F.last("lot_end", ignorenulls=True).over(down).alias("lot_id"),
         F.last("ship_end", ignorenulls=True).over(down).alias("ship_id"),
-        (F.col("pos") - F.coalesce(F.lag("pos").over(up), F.lit(0).cast(DEC))).alias("len"),
+        (F.col("pos") - F.coalesce(F.lag("pos").over(up), F.lit(0).cast(DEC))).cast(DEC).alias("len"),
     )
     alloc = (
         seg.where(F.col("ship_id").isNotNull() & F.col("lot_id").isNotNull())
@@ -88,7 +89,7 @@ def fifo_allocate(flows: DataFrame, materialize=lambda df: df) -> tuple[DataFram
     rem = (
         lots.join(served_total, KD)
         .select(*KD, "lot_id",
-                (F.col("S") - F.greatest(F.col("S") - F.col("amount"), F.col("E_total"))).alias("rem"))
+                (F.col("S") - F.greatest((F.col("S") - F.col("amount")).cast(DEC), F.col("E_total"))).cast(DEC).alias("rem"))
         .where(F.col("rem") > F.lit(TOL))
         .select(*KD, "lot_id", F.col("rem").cast("double").alias("remaining_kg"))
     )
@@ -160,6 +161,11 @@ def parse_state(ledger_state: DataFrame) -> tuple[DataFrame, DataFrame]:
 LOT = [*KEY, "batch_id"]
 
 
+def drained(mass: Column) -> Column:
+    """Whether a lot's remainder counts as nothing, at the ledger's nine decimals."""
+    return F.round(mass, 9) <= TOL
+
+
 def lot_book(events: DataFrame, state_lots: DataFrame) -> DataFrame:
     """Per lot in the event log or the carried state: facts, movements and whether it is closed.
 
@@ -206,11 +212,11 @@ def lot_book(events: DataFrame, state_lots: DataFrame) -> DataFrame:
     emptied = (
         disp.join(book.select(*LOT, "start_kg"), LOT)
         .withColumn("cum", F.sum("m").over(wl))
-        .where(F.col("start_kg") - F.col("cum") <= TOL)
+        .where(drained(F.col("start_kg") - F.col("cum")))
         .groupBy(*LOT).agg(F.min("timestamp").alias("emptied_ts"))
     )
     book = book.join(emptied, LOT, "left")
-    closed = F.col("eod_ts").isNotNull() | ((F.col("n_dispatch") > 0) & (F.col("remaining_kg") <= TOL))
+    closed = F.col("eod_ts").isNotNull() | ((F.col("n_dispatch") > 0) & drained(F.col("remaining_kg")))
     return book.withColumn("closed", F.coalesce(closed, F.lit(False)))
 
 

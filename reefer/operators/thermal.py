@@ -156,11 +156,11 @@ def coil_split(readings: DataFrame, capacity_w: Column) -> DataFrame:
     w_sat = physics.humidity_ratio(physics.p_sat(t_coil), p)
     q = capacity_w * F.col("cooling_call").cast("double")
     condensing = (F.col("cooling_call") == 1) & (w > w_sat)
-    latent = F.when(condensing, F.lit(LATENT_SHARE) * q).otherwise(F.lit(0.0))
-    h_fg = physics.latent_heat(t_coil)
+    latent = F.when(condensing, F.lit(LATENT_SHARE) * q).otherwise(q * 0.0)
+    h_fg = physics.latent_heat(t)
     w_out = F.when(F.col("cooling_call") == 1, (F.lit(1 - OUTLET_SATURATION)) * w + F.lit(OUTLET_SATURATION) * w_sat).otherwise(w)
     return readings.withColumns({
-        "q_w": q, "latent_w": latent, "sensible_w": F.greatest(q - latent, F.lit(0.0)),
+        "q_w": q, "latent_w": latent, "sensible_w": clip(q - latent, lo=0.0),
         "condensate_kg_s": latent / h_fg, "condensing": condensing.cast("int"),
         "outlet_rh": physics.rh_from_ratio(w_out, p, F.col("T_evap_out_air")),
         "humidifier_w": F.lit(HUMIDIFIER_EFFICIENCY * HUMIDIFIER_KG_S) * physics.latent_heat(t)
@@ -183,7 +183,7 @@ def produce_load(readings: DataFrame) -> DataFrame:
         "respiration_heat_w": r * m * F.lit(RESPIRATION_J_PER_MG) / 3600.0,
         "fruit_to_air_w": F.greatest(m * F.col("cp_fruit_j_kg_k"), F.lit(MIN_HEAT_CAPACITY))
         * F.lit(EXCHANGE_RATE_PER_S) * (tp - tr),
-        "transpiration_kg_s": F.greatest(F.col("k_p") * m * (physics.p_sat(tp) - p_w), F.lit(0.0)),
+        "transpiration_kg_s": clip(F.col("k_p") * m * (physics.p_sat(tp) - p_w), lo=0.0),
         "co2_ml_kg_h": co2_ml,
         "co2_ppm_per_h": ppm_h,
         "o2_pct_per_h": ppm_h / 1e4,

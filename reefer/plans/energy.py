@@ -10,12 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefer.operators import energy, staging
 from reefer.sources.sinks import replace_slices, write_partitioned
 
+MART_SCHEMA = ("plant_id string, fruit_type string, date date, daily_compressor_energy_kwh double, "
+               "daily_one_hour_duty_cycle_cooling double, daily_avg_sensible_cop double, daily_avg_q_sensible_kw double")
 STAGED_CLUSTER = ["plant_id", "fruit_type", "room_id", "datetime"]
 
 
@@ -44,57 +46,41 @@ class EnergyTables:
         return f"{self.root}/mart_energy_overview"
 
 
-def land_staged_telemetry(raw: DataFrame, path: str, replace_only: bool = False) -> None:
-    """Stage raw telemetry into a table partitioned by day, clustered by plant and fruit."""
+def land_staged_telemetry(raw: DataFrame, path: str, within: Column | None = None) -> DataFrame:
+    """Stage raw telemetry into a table partitioned by day, clustered by plant and fruit.
+
+    With ``within``, a condition on ``day``, only the days it covers are replaced.
+    """
     staged = staging.stage_telemetry(raw).withColumn("day", F.to_date("datetime"))
-    if replace_only:
-        replace_slices(staged, path, ["day"], STAGED_CLUSTER)
-    else:
-        write_partitioned(staged, path, ["day"], STAGED_CLUSTER)
+    if within is None:
+        return write_partitioned(staged, path, ["day"], STAGED_CLUSTER)
+    return replace_slices(staged, path, ["day"], STAGED_CLUSTER, within)
+
+
+def _mart_from_staged(staged: DataFrame, tables: EnergyTables, month: str | None = None) -> None:
+    """Land the models that follow from ``staged``; with ``month`` only that month's slice of each."""
+    whole = F.lit(True) if month is None else F.col("month") == F.lit(month).cast("date")
 
+    def land(df: DataFrame, day: str, path: str, cluster_by: list[str] | None = None) -> DataFrame:
+        df = df.withColumn("month", F.trunc(F.to_date(day), "month"))
+        table = write_partitioned(df, path, ["month"], cluster_by) if month is None else replace_slices(
+            df, path, ["month"], cluster_by, whole)
+        return table.where(whole).drop("month")
 
-def _mart_from_staged(spark: SparkSession, staged: DataFrame, tables: EnergyTables, mode: str) -> None:
     combined = energy.hourly_with_evaporator(staged).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         hourly, evap = energy.split_hourly(combined)
-        hourly = hourly.withColumn("month", F.trunc(F.to_date("hour_start"), "month"))
-        evap = evap.withColumn("month", F.trunc(F.to_date("hour_start"), "month"))
-        if mode == "replace":
-            replace_slices(hourly, tables.hourly, ["month"])
-            replace_slices(evap, tables.evaporator, ["month"])
-        else:
-            write_partitioned(hourly, tables.hourly, ["month"])
-            write_partitioned(evap, tables.evaporator, ["month"])
+        hourly, evap = land(hourly, "hour_start", tables.hourly), land(evap, "hour_start", tables.evaporator)
     finally:
         combined.unpersist()
-    hourly_t = spark.read.parquet(tables.hourly)
-    evap_t = spark.read.parquet(tables.evaporator)
-    months = staged.select(F.trunc(F.to_date("datetime"), "month").alias("month")).distinct()
-    if mode == "replace":
-        hourly_t = hourly_t.join(months, "month", "left_semi")
-        evap_t = evap_t.join(months, "month", "left_semi")
-    daily = energy.energy_daily(hourly_t).withColumn("month", F.trunc("date", "month"))
-    if mode == "replace":
-        replace_slices(daily, tables.daily, ["month"])
-    else:
-        write_partitioned(daily, tables.daily, ["month"])
-    daily_t = spark.read.parquet(tables.daily)
-    if mode == "replace":
-        daily_t = daily_t.join(months, "month", "left_semi")
-    mart = energy.energy_overview(daily_t.drop("month"), evap_t.drop("month")).withColumn(
-        "month", F.trunc("date", "month"))
-    if mode == "replace":
-        replace_slices(mart, tables.mart, ["month"], ["plant_id", "fruit_type", "date"])
-    else:
-        write_partitioned(mart, tables.mart, ["month"], ["plant_id", "fruit_type", "date"])
+    daily = land(energy.energy_daily(hourly), "date", tables.daily)
+    land(energy.energy_overview(daily, evap), "date", tables.mart, ["plant_id", "fruit_type", "date"])
 
 
 def build_energy_overview(spark: SparkSession, raw_telemetry: DataFrame, root: str) -> EnergyTables:
     """Full rebuild of every energy model below ``root``; returns the table locations."""
     tables = EnergyTables(root)
-    land_staged_telemetry(raw_telemetry, tables.staged)
-    staged = spark.read.parquet(tables.staged).drop("day")
-    _mart_from_staged(spark, staged, tables, mode="overwrite")
+    _mart_from_staged(land_staged_telemetry(raw_telemetry, tables.staged).drop("day"), tables)
     return tables
 
 
@@ -103,21 +89,19 @@ def refresh_month(spark: SparkSession, raw_telemetry: DataFrame, root: str, mont
 
     ``month`` is the first day of the month (``YYYY-MM-DD``).  Readings are
     taken from raw telemetry with a datetime inside the month, so the
-    month's hours, days and mart rows depend on nothing outside it.
+    month's hours, days and mart rows depend on nothing outside it.  Days
+    and months that no longer have readings become empty.
     """
     tables = EnergyTables(root)
     start = F.lit(month).cast("date")
     in_month = (F.col("datetime") >= F.to_timestamp_ntz(start)) & (
         F.col("datetime") < F.to_timestamp_ntz(F.add_months(start, 1)))
-    land_staged_telemetry(raw_telemetry.where(in_month), tables.staged, replace_only=True)
-    staged = spark.read.parquet(tables.staged).where(
-        (F.col("day") >= start) & (F.col("day") < F.add_months(start, 1))).drop("day")
-    _mart_from_staged(spark, staged, tables, mode="replace")
+    days = (F.col("day") >= start) & (F.col("day") < F.add_months(start, 1))
+    staged = land_staged_telemetry(raw_telemetry.where(in_month), tables.staged, days)
+    _mart_from_staged(staged.where(days).drop("day"), tables, month)
     return tables
 
 
 def read_mart(spark: SparkSession, tables: EnergyTables) -> DataFrame:
-    return spark.read.parquet(tables.mart).select(
-        "plant_id", "fruit_type", "date", "daily_compressor_energy_kwh", "daily_one_hour_duty_cycle_cooling",
-        "daily_avg_sensible_cop", "daily_avg_q_sensible_kw")
+    return spark.read.schema(MART_SCHEMA).parquet(tables.mart).drop("month")
 

@@ -16,10 +16,9 @@ def build_batch_quality(spark: SparkSession, raw_batches: DataFrame, root: str)
     """Land staged lots, lot summaries and the quality mart below ``root``; returns the mart path."""
     staged_path, summary_path, mart_path = f"{root}/stg_batches", f"{root}/int_batch_summary", f"{root}/mart_batch_quality"
     staged = staging.stage_batches(raw_batches).withColumn("arrival_day", F.to_date("arrival_ts"))
-    write_partitioned(staged, staged_path, ["arrival_day"], ["fruit_type", "quality_grade"])
-    summary = lots.batch_summary(spark.read.parquet(staged_path).drop("arrival_day"))
-    write_table(summary, summary_path)
-    write_table(lots.batch_quality(spark.read.parquet(summary_path)), mart_path)
+    staged = write_partitioned(staged, staged_path, ["arrival_day"], ["fruit_type", "quality_grade"])
+    summary = write_table(lots.batch_summary(staged.drop("arrival_day")), summary_path)
+    write_table(lots.batch_quality(summary), mart_path)
     return mart_path
 
 

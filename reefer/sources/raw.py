@@ -33,23 +33,25 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 # Columns whose equality marks landed copies of one row, per table.  Removing repeats
-# hash-partitions on them and then keeps distinct whole rows: exact copies always meet in
-# one task, the shuffle spreads evenly (the time column is part of every key), and no
-# map-side aggregate is spent on rows that are almost all unique.
+# keeps one row for each of their values, so a job reads and shuffles these columns and
+# those it uses, and the shuffle spreads evenly (the time column is part of every key).
 REPEAT_KEYS = {
     "telemetry": ["plant_id", "room_id", "datetime"],
     "satellite": ["plant_id", "datetime"],
     "movements": ["movement_id"],
     "batches": ["plant_id", "fruit_type", "batch_id"],
-    "lot_events": ["plant_id", "fruit_type", "batch_id", "timestamp"],
-    "door_openings": ["plant_id", "room_id", "door", "ts"],
 }
 
 
 def drop_repeats(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per distinct row; ``key`` (a subset of the columns) only decides where rows meet."""
+    """One row per distinct row; rows that are equal in ``key`` are copies of each other.
+
+    Text columns join the key: copies agree in them too, and only values of
+    fixed size can be aggregated by hash.
+    """
     if key and all(k in df.columns for k in key):
-        return df.repartition(*key).distinct()
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in key]
+        return df.repartition(*key).dropDuplicates([*key, *text])
     return df.distinct()
 
 

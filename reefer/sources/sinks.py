@@ -4,36 +4,52 @@ Writes use the REBALANCE hint so adaptive execution sizes the output tasks
 (splitting a hot plant-day, merging small ones) instead of one task per
 partition value, then sort within each task so every file holds few
 partition values and is clustered for data skipping.
+
+Every sink returns the landed table read under its declared schema, so a
+table without rows reads as an empty table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+
+def landed(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``df``."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None, replace: str) -> DataFrame:
+    out = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *(cluster_by or []))
+    out.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy(*partition_by).parquet(path)
+    return landed(df, path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None,
-                      mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``partition_by`` and sorted by ``cluster_by`` within each file."""
-    cluster_by = cluster_by or []
-    out = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
-    out.write.mode(mode).partitionBy(*partition_by).parquet(path)
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Replace the whole table by ``df``, partitioned by ``partition_by`` and sorted by ``cluster_by`` within each file."""
+    return _write(df, path, partition_by, cluster_by, "static")
 
 
-def replace_slices(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> None:
-    """Overwrite only the partitions present in ``df``; every other slice stays as it is.
+def replace_slices(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None,
+                   within: Column | None = None) -> DataFrame:
+    """Overwrite the partitions present in ``df``; every other slice stays as it is.
 
-    Rerunning a slice with the same rows leaves the table unchanged.
+    With ``within``, a condition on the partition columns, ``df`` stands for
+    everything it covers: slices of the table that fit it but have no rows in
+    ``df`` become empty.  Rerunning a slice with the same rows leaves the
+    table unchanged.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        write_partitioned(df, path, partition_by, cluster_by, mode="overwrite")
-    finally:
-        spark.conf.set(key, before)
+    table = _write(df, path, partition_by, cluster_by, "dynamic")
+    if within is not None:
+        gone = table.where(within).select(*partition_by).distinct().exceptAll(df.select(*partition_by).distinct())
+        for row in gone.collect():
+            slice_path = "/".join([path, *(f"{c}={row[c]}" for c in partition_by)])
+            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(slice_path)
+        table = landed(df, path)
+    return table
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a small model table (one rebuild replaces the previous one)."""
     df.write.mode(mode).parquet(path)
+    return landed(df, path)

@@ -31,7 +31,7 @@ def wall_clock(ts) -> F.Column:
 
 def hourly_aggregate(readings: DataFrame, lateness: str = "72 hours", cadence_s: int = 10) -> DataFrame:
     r = nan_to_null(readings).withColumn("event_ts", event_time("datetime"))
-    r = r.withWatermark("event_ts", lateness).dropDuplicates()
+    r = r.withWatermark("event_ts", lateness).dropDuplicates(["plant_id", "room_id", "event_ts"])
     per_hour = 3600.0 / cadence_s
     agg = r.groupBy(F.window("event_ts", "1 hour").alias("w"), "plant_id", "fruit_type").agg(
         F.avg("T_room").alias("avg_t_room"), F.avg("T_pulp").alias("avg_t_pulp"), F.avg("RH_room").alias("avg_rh_room"),
@@ -46,8 +46,8 @@ def hourly_aggregate(readings: DataFrame, lateness: str = "72 hours", cadence_s:
 
 
 def run_hourly_stream(spark: SparkSession, folder: str, table: str, checkpoint: str, lateness: str = "72 hours",
-                      glob: str | None = None, max_files: int | None = 1) -> None:
-    """Process every landed file (one per micro-batch by default) and stop; rerun to resume."""
+                      glob: str | None = None, max_files: int | None = None) -> None:
+    """Process every landed file, at most ``max_files`` per micro-batch, and stop; rerun to resume."""
     out = hourly_aggregate(telemetry_files(spark, folder, glob, max_files), lateness)
     q = (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(table))

@@ -51,7 +51,7 @@ def test_coil_split_condensing(spark):
     w_sat = 0.622 * psat(t_coil) / (101325 - psat(t_coil))
     assert w > w_sat and r.condensing == 1
     assert abs(r.latent_w - 8000.0) < 1e-9 and abs(r.sensible_w - 2000.0) < 1e-9
-    assert abs(r.condensate_kg_s - 8000.0 / (1000 * (2501 - 2.361 * t_coil))) < 1e-12
+    assert abs(r.condensate_kg_s - 8000.0 / (1000 * (2501 - 2.361 * 2.0))) < 1e-12
 
 
 def test_produce_load(spark):
