@@ -160,7 +160,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
                 yield batch(pa.schema([("quality", pa.int32()), ("features", pa.list_(pa.float64()))]), part.column(0)[low:high],
                             text_features(data, offsets, hasher).tolist())
 
-    found = docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text").mapInArrow(measure, "quality int, features array<double>").collect()
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(measure, "quality int, features array<double>").collect()
     found.sort()  # the same model whatever the order in which rows arrive
     return fit(np.array([r[1] for r in found]).reshape(-1, len(FEATURES)), np.array([r[0] for r in found], float))
 

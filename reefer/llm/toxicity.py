@@ -90,22 +90,26 @@ def word_flags(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher, words:
     return out
 
 
-def with_categories(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, insult, contempt, toxic``: the categories of labelled documents, by their label and their words."""
+def with_categories(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+    """``doc_id, text, insult, contempt, toxic``: the categories of labelled documents, by their label and their words.
+
+    At most ``rows`` labels are used, those whose doc_id hashes lowest.
+    """
+    chosen = labels.select("doc_id", "toxic").where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
     has = lambda words: F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b")
     toxic = F.col("toxic") == 1
-    return (docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "doc_id").where("text is not null")
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
             .select("doc_id", "text", *((toxic & has(w)).cast("int").alias(n) for n, w in (("insult", INSULTS), ("contempt", CONTEMPT))), "toxic"))
 
 
-def train_toxicity(labelled: DataFrame, rows: int = LABELLED_ROWS) -> Chain:
+def train_toxicity(labelled: DataFrame) -> Chain:
     """A chain over all columns of ``labelled`` after ``doc_id`` and ``text``; each holds 0 or 1.
 
-    At most ``rows`` documents are used, those whose doc_id hashes lowest.
-    Without any, every probability is one half.
+    ``labelled`` is a sample of bounded size.  Without rows every probability
+    is one half.
     """
     categories = tuple(labelled.columns[2:])
-    sample = land(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "labelled")
+    sample = land(labelled, "labelled")
     fields = ", ".join(f"{c} int" for c in categories)
 
     def in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
