@@ -101,6 +101,11 @@ def compressor_expected_efficiency(spark: SparkSession, root: str) -> DataFrame:
                     F.col("avg_w_compressor_kw").alias("measured_kw"))
 
 
+def compressor_drift_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly compressor energy against what weather and duty explain, its change and the plants' ranks."""
+    return energy.monthly_drift(compressor_expected_efficiency(spark, root))
+
+
 def energy_temperature_slope(spark: SparkSession, root: str) -> DataFrame:
     daily = energy.energy_daily(energy.telemetry_hourly(staging.stage_telemetry(raw_scan(spark, root, "telemetry"))))
     temp = load(spark, root, "satellite").groupBy("plant_id", F.to_date("datetime").alias("date")).agg(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefer.operators import ledger, lots, staging
-from reefer.plans.ledger import carried_state, land_month, month_ledger
+from reefer.plans.ledger import carried_state, land_month, month_ledger, run_months
+from reefer.plans.quality import fill_closed_lots
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
 from reefer.sources.schemas import LOT_EVENTS
@@ -15,6 +16,7 @@ from reefer.sources.schemas import LOT_EVENTS
 # movements are March 2025's.
 LOG_END = "2025-03-01"
 MONTH_START, MONTH_END, NEXT_START = "2025-03-01", "2025-03-31", "2025-04-01"
+SEASON = ["2025-01-01", "2025-02-01", "2025-03-01"]
 LOG_HOURS = ("2025-01-01 00:00:00", "2025-02-28 23:00:00")
 
 
@@ -90,8 +92,35 @@ def ledger_month_close(spark: SparkSession, root: str) -> DataFrame:
     """Run March's ledger, land events, closed lots and state; return the month's events."""
     result = month_ledger(raw_scan(spark, root, "ledger_state"), load(spark, root, "lot_events"),
                           load(spark, root, "movements"), MONTH_START, MONTH_END, NEXT_START)
-    paths = land_month(spark, result, run_dir(spark, "ledger_month_close"), MONTH_START)
-    return spark.read.parquet(paths["events"]).where(F.col("month") == MONTH_START[:7]).select(*LOT_EVENTS.fieldNames())
+    log = land_month(result, run_dir(spark, "ledger_month_close"), MONTH_START).events
+    return log.where(F.col("month") == MONTH_START[:7]).select(*LOT_EVENTS.fieldNames())
+
+
+def season_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Movements of the whole season: rebuilt from the event log as far as it runs, then as recorded."""
+    logged = ledger.movements_from_events(load(spark, root, "lot_events")).where(F.col("ts") < LOG_END)
+    return logged.unionByName(load(spark, root, "movements").where(F.col("ts") >= LOG_END))
+
+
+def season_ledger_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Run January to March, each month from the state its predecessor saved; return the one event log."""
+    tables = run_months(raw_scan(spark, root, "ledger_state"), season_movements(spark, root),
+                        run_dir(spark, "season_ledger"), SEASON)
+    return tables.events.select(*LOT_EVENTS.fieldNames())
+
+
+def closed_lot_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Close March, fill the closed-lot table from the whole event log, rebuild the quality mart; return the lots."""
+    log = load(spark, root, "lot_events").unionByName(ledger_month_close(spark, root))
+    _, state_lots = ledger.parse_state(raw_scan(spark, root, "ledger_state"))
+    filled = ledger.lot_lifecycle(ledger.lot_book(log, state_lots))
+    return fill_closed_lots(load(spark, root, "batches"), filled, run_dir(spark, "closed_lots"))
+
+
+def lot_cold_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Pulp temperatures logged while each closed lot was in store."""
+    closed = closed_lot_backfill(spark, root).where(F.col("final_dispatch_ts").isNotNull())
+    return lots.cold_exposure(closed, load(spark, root, "telemetry"), load(spark, root, "products"))
 
 
 def stock_on_hand_hourly(spark: SparkSession, root: str) -> DataFrame:

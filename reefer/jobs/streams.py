@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reefer.jobs.ledger import season_movements
 from reefer.operators.staging import TELEMETRY_STAGED
 from reefer.plans.backfill import land_raw_slices, run_backfill
+from reefer.plans.monthly import load_month
 from reefer.plans.weather import create_weather_table, read_weather_table
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
@@ -16,7 +18,7 @@ from reefer.streaming.weather import run_weather_stream
 
 STAGED_COLUMNS = [b for _, b in TELEMETRY_STAGED] + ["cooling_call", "humidifier_call", "fruit_type"]
 BACKFILL_RANGE = ("2024-10-01", "2025-03-31")
-LEDGER_MONTH = ("2025-03-01", "2025-03-31", "2025-04-01")
+LOAD_MONTH = "2025-03-01"
 
 
 def telemetry_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +52,14 @@ def weather_payload_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_backfill_run(spark: SparkSession, root: str) -> DataFrame:
-    tables = {t: (raw_scan(spark, root, t) if t in ("ledger_state", "weather_payloads") else load(spark, root, t))
-              for t in ["telemetry", "satellite", "weather_payloads", "movements", "lot_events", "ledger_state", "products"]}
-    tables["telemetry"] = raw_scan(spark, root, "telemetry")
-    return run_backfill(spark, tables, run_dir(spark, "monthly_backfill"), *BACKFILL_RANGE, LEDGER_MONTH)
+    """Backfill the season: weather grid, missing telemetry slices and every month's ledger; list the pending slices."""
+    tables = {t: raw_scan(spark, root, t) for t in ("telemetry", "weather_payloads", "ledger_state")}
+    tables |= {t: load(spark, root, t) for t in ("satellite", "products")} | {"movements": season_movements(spark, root)}
+    return run_backfill(tables, run_dir(spark, "monthly_backfill"), *BACKFILL_RANGE)
+
+
+def monthly_load_run(spark: SparkSession, root: str, month: str = LOAD_MONTH) -> DataFrame:
+    """Load one month of every table, refresh both marts and report what each plant loaded."""
+    tables = {t: raw_scan(spark, root, t) for t in ("telemetry", "weather_payloads", "ledger_state")}
+    tables |= {t: load(spark, root, t) for t in ("satellite", "movements", "lot_events", "batches")}
+    return load_month(tables, run_dir(spark, "monthly_load"), month)

@@ -12,6 +12,8 @@ from reefer.sources.schemas import WEATHER_MEASURES
 
 STAGED_COLUMNS = ["plant_id", "datetime", *[b for _, b in staging.WEATHER_STAGED]]
 
+TODAY = "2025-04-01"
+
 
 def weather_staging(spark: SparkSession, root: str) -> DataFrame:
     """Land staged weather by day; return it read back."""
@@ -34,6 +36,13 @@ def weather_revision_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_weather_table(spark, table).select("plant_id", "datetime", *WEATHER_MEASURES, "source")
 
 
+def weather_fetch_plan(spark: SparkSession, root: str, today: str = TODAY) -> DataFrame:
+    """Days with telemetry whose weather is incomplete, as one request per run of days."""
+    hours = raw_scan(spark, root, "satellite").select("plant_id", "datetime").unionByName(
+        weather.payload_rows(raw_scan(spark, root, "weather_payloads")).select("plant_id", "datetime"))
+    return weather.fetch_plan(raw_scan(spark, root, "telemetry"), hours.where("datetime is not null"), today)
+
+
 def weather_calendar_features(spark: SparkSession, root: str) -> DataFrame:
     return weather.calendar_features(load(spark, root, "satellite"))
 

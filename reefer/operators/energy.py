@@ -7,10 +7,10 @@ only one row per group and task crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reefer.functions.columns import hour_start, safe_div
+from reefer.functions.columns import hour_start, month_start, safe_div
 
 KEY = ["plant_id", "fruit_type"]
 
@@ -170,3 +170,22 @@ def energy_overview(daily: DataFrame, evap: DataFrame) -> DataFrame:
             "daily_avg_q_sensible_kw",
         )
     )
+
+
+def monthly_drift(hours: DataFrame) -> DataFrame:
+    """Measured against expected compressor energy per plant, fruit and month, its change, and the plant's rank.
+
+    ``hours`` has ``measured_kw`` and ``expected_kw`` per ``hour_start``;
+    hours that lack one of them are left out.  The change is against the
+    latest earlier month that has a ratio; rank 1 is the thriftiest plant of
+    its fruit and month.
+    """
+    monthly = hours.where("measured_kw is not null and expected_kw is not null").groupBy(
+        "plant_id", "fruit_type", month_start("hour_start").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.sum("measured_kw").alias("measured_kwh"), F.sum("expected_kw").alias("expected_kwh"))
+    rated = monthly.withColumn("power_ratio", safe_div("measured_kwh", "expected_kwh"))
+    earlier = Window.partitionBy("plant_id", "fruit_type").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    peers = Window.partitionBy("fruit_type", "month").orderBy(F.col("power_ratio").asc_nulls_last())
+    return rated.select(
+        "*", (F.col("power_ratio") - F.last("power_ratio", ignorenulls=True).over(earlier)).alias("ratio_change"),
+        F.when(F.col("power_ratio").isNotNull(), F.rank().over(peers)).cast("long").alias("rank_in_fruit"))

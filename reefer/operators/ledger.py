@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reefer.functions.columns import hash_uniform
+from reefer.functions.columns import hash_uniform, micros
 from reefer.operators.dims import fruit_dim, plant_dim
 from reefer.sources.schemas import LOT_EVENTS, STATE_JSON
 
@@ -41,6 +41,28 @@ def movement_log(movements: DataFrame) -> DataFrame:
     return movements.distinct().withColumn("day", F.to_date("ts"))
 
 
+# Added to the numbers of shipments rebuilt from events, so that they come after all intakes of their time.
+AFTER_INTAKES = 1 << 62
+
+
+def movements_from_events(events: DataFrame) -> DataFrame:
+    """The movements behind an event log.
+
+    Each arrival is an intake, numbered by its lot; what a key dispatched at
+    one time was one shipment request.  Nightly clearances are no movements:
+    the ledger makes them again.
+    """
+    ev = events.distinct()
+    intakes = ev.where("event_type = 'arrival'").select(
+        F.col("batch_id").alias("movement_id"), *KEY, F.col("timestamp").alias("ts"), F.col("mass_kg").alias("delta_kg"),
+        "tunnel_exit_temp_c", "quality_grade")
+    # Exact sums, so that every run asks for the same mass.
+    requests = ev.where("event_type = 'dispatch'").groupBy(*KEY, F.col("timestamp").alias("ts")).agg(
+        (-F.sum(F.col("mass_kg").cast("decimal(28,12)"))).cast("double").alias("delta_kg"))
+    shipments = requests.withColumn("movement_id", F.lit(AFTER_INTAKES) + micros("ts"))
+    return intakes.unionByName(shipments, allowMissingColumns=True)
+
+
 # --------------------------------------------------------------------------- FIFO allocation
 
 def fifo_allocate(flows: DataFrame, materialize=lambda df: df) -> tuple[DataFrame, DataFrame]:

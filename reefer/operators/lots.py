@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reefer.functions.columns import month_start, safe_div
+from reefer.functions.columns import hour_start, month_start, safe_div
+from reefer.operators.dims import fruit_dim
 
 KEY = ["plant_id", "fruit_type"]
 
@@ -44,3 +45,40 @@ def batch_quality(summary: DataFrame) -> DataFrame:
             F.avg("tunnel_exit_temp_c").alias("avg_tunnel_exit_temp_c"),
         )
     )
+
+
+# Pulp temperatures outside this range (deg C) are failed probes; pulp is too warm this far above the setpoint.
+PULP_RANGE = (-40.0, 60.0)
+WARM_MARGIN_C = 2.0
+
+
+def cold_exposure(lots: DataFrame, telemetry: DataFrame, products: DataFrame) -> DataFrame:
+    """Per closed lot: number, mean and maximum of the pulp readings while it was in store, and the share too warm.
+
+    All rooms of the lot's plant and fruit count.  Hours that a lot spent
+    wholly in store come from hourly sums; only its first and last hour look
+    at single readings, so a reading is not repeated for every lot.
+    """
+    setpoint = fruit_dim(products.select("fruit_type", "setpoint_c"))
+    readings = telemetry.select(*KEY, "datetime", "T_pulp").where(F.col("T_pulp").between(*PULP_RANGE)).join(
+        setpoint, "fruit_type", "left").select(
+        *KEY, hour_start("datetime").alias("hour"), "datetime", F.col("T_pulp").alias("t"),
+        (F.col("T_pulp") > F.col("setpoint_c") + WARM_MARGIN_C).cast("long").alias("warm"))
+    sums = [F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("top").alias("top"), F.sum("warm").alias("warm")]
+    hourly = readings.groupBy(*KEY, "hour").agg(
+        F.count("t").alias("n"), F.sum("t").alias("total"), F.max("t").alias("top"), F.sum("warm").alias("warm"))
+
+    lot = [*KEY, "batch_id"]
+    first, last = hour_start("arrival_ts"), hour_start("final_dispatch_ts")
+    stays = lots.where("arrival_ts <= final_dispatch_ts").select(*lot, "arrival_ts", "final_dispatch_ts", first.alias("first"), last.alias("last"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    inner = stays.where(F.col("first") + hour < F.col("last")).select(
+        *lot, F.explode(F.sequence(F.col("first") + hour, F.col("last") - hour, hour)).alias("hour"))
+    edges = stays.select(*lot, "arrival_ts", "final_dispatch_ts", F.explode(F.array_distinct(F.array("first", "last"))).alias("hour"))
+    at_edges = edges.join(readings, [*KEY, "hour"]).where("datetime between arrival_ts and final_dispatch_ts").groupBy(*lot).agg(
+        F.count("t").alias("n"), F.sum("t").alias("total"), F.max("t").alias("top"), F.sum("warm").alias("warm"))
+    seen = inner.join(hourly, [*KEY, "hour"]).groupBy(*lot).agg(*sums).unionByName(at_edges).groupBy(*lot).agg(*sums)
+    return lots.join(seen, lot, "left").select(
+        *lot, "quality_grade", "arrival_ts", "final_dispatch_ts", F.coalesce("n", F.lit(0)).alias("n_readings"),
+        (F.col("total") / F.col("n")).alias("avg_t_pulp"), F.col("top").alias("max_t_pulp"),
+        (F.col("warm") / F.col("n")).alias("warm_share"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reefer.functions.columns import clip, hash_normal
-from reefer.functions.sitekey import encode_site
+from reefer.functions.sitekey import decode_site, encode_site
 from reefer.sources.schemas import WEATHER_MEASURES
 
 # Payload field under "hourly" -> landed column.  Pressure arrives in hPa and lands in kPa.
@@ -201,3 +201,30 @@ def expand_ticks(grid: DataFrame, step_s: int = 10, span_s: int = 60, measures:
         F.col("datetime").alias("minute_start"),
         *measures,
     )
+
+
+# The weather service has no hours before this day; its forecast endpoint reaches this many days back.
+FIRST_OFFERED = "2021-03-23"
+FORECAST_DAYS = 60
+
+
+def fetch_plan(readings: DataFrame, weather_hours: DataFrame, today: str) -> DataFrame:
+    """The weather requests still to make: runs of days with ``readings`` but fewer than 24 hours of weather.
+
+    Both inputs have ``plant_id`` and ``datetime``.  Each run has one
+    endpoint; plants whose key holds no coordinates are left out.
+    """
+    day = F.to_date("datetime").alias("day")
+    needed = readings.select("plant_id", day).distinct().where(F.col("day") >= FIRST_OFFERED)
+    present = weather_hours.select("plant_id", day, F.hour("datetime").alias("hour")).distinct().groupBy("plant_id", "day").agg(
+        F.count("hour").alias("hours"))
+    missing = needed.join(present, ["plant_id", "day"], "left").select(
+        "plant_id", "day", (24 - F.coalesce("hours", F.lit(0))).alias("missing"),
+        F.when(F.date_diff(F.lit(today).cast("date"), "day") <= FORECAST_DAYS, "forecast").otherwise("historical").alias("endpoint")).where("missing > 0")
+    # Days of one run have the same distance to their place in the order.
+    place = F.row_number().over(Window.partitionBy("plant_id", "endpoint").orderBy("day"))
+    runs = missing.withColumn("run", F.date_sub("day", place)).groupBy("plant_id", "endpoint", "run").agg(
+        F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.sum("missing").alias("missing_hours"))
+    latitude, longitude = decode_site("plant_id")
+    return runs.select("plant_id", latitude.alias("latitude"), longitude.alias("longitude"), "endpoint", "start_date",
+                       "end_date", "missing_hours").where("latitude is not null")

@@ -1,28 +1,38 @@
-"""Backfill every missing month in one job instead of a month-at-a-time loop.
+"""Backfill every missing month of a date range.
 
 1. Pending fruit-month slices: months of the range without landed telemetry of that fruit.
 2. Weather: landed hourly weather merged with fetched revisions, soil
    temperature filled, resampled to a one-minute grid and landed by month.
-3. Ledger: the open month runs from the carried state and the event log;
-   events, closed lots and the next state are landed.
-4. Raw telemetry is landed per fruit and month, replacing only those slices.
-Months run side by side as partitions of one plan, not one after another.
+3. Ledger: every month with movements runs in turn from the state its
+   predecessor saved; events, closed lots and states land in one table each.
+4. Raw telemetry: the fruit-months that the landed table still lacks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reefer.functions.columns import month_start
 from reefer.operators import lookups, weather
-from reefer.plans.ledger import land_month, month_ledger
-from reefer.sources.sinks import replace_slices
+from reefer.plans.ledger import run_months
+from reefer.sources.sinks import landed, replace_slices
+
+SLICE = ["fruit_type", "month"]
 
 
 def land_raw_slices(telemetry: DataFrame, path: str) -> None:
     """Land raw telemetry partitioned by fruit and month (yyyy-MM); reruns replace only their slices."""
     replace_slices(telemetry.withColumn("month", F.date_format("datetime", "yyyy-MM")), path,
-                   ["fruit_type", "month"], ["plant_id", "room_id", "datetime"])
+                   SLICE, ["plant_id", "room_id", "datetime"])
+
+
+def land_missing_slices(telemetry: DataFrame, path: str) -> None:
+    """Land the fruit-months of ``telemetry`` that the table at ``path`` lacks; the others are not touched."""
+    by_slice = telemetry.withColumn("month", F.date_format("datetime", "yyyy-MM"))
+    by_slice.limit(0).write.mode("ignore").parquet(path)
+    have = landed(by_slice, path).select(*SLICE).distinct()
+    land_raw_slices(by_slice.join(have, SLICE, "left_anti").select(telemetry.columns), path)
 
 
 def prepare_weather(satellite: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -35,23 +45,30 @@ def prepare_weather(satellite: DataFrame, payloads: DataFrame) -> DataFrame:
     return weather.minute_grid(hourly)
 
 
-def run_backfill(spark: SparkSession, tables: dict[str, DataFrame], root: str, start: str, end: str,
-                 ledger_month: tuple[str, str, str]) -> DataFrame:
-    """Run the backfill below ``root``; returns the pending slices with what was landed for each."""
+def months_of(movements: DataFrame, start: str, end: str) -> list[str]:
+    """First days of the months of [start, end] that have movements, in order."""
+    month = month_start("ts")
+    inside = movements.select(month.alias("month")).where(F.col("month").between(start, end)).distinct()
+    return sorted(str(r["month"]) for r in inside.collect())
+
+
+def run_backfill(tables: dict[str, DataFrame], root: str, start: str, end: str) -> DataFrame:
+    """Run the backfill below ``root``; returns the pending slices with what was landed for each.
+
+    ``start`` is the first day of a month.  A second run lands no telemetry
+    and replaces every other slice by equal rows.
+    """
     pending = lookups.pending_months(tables["telemetry"].select("fruit_type", "datetime"), tables["products"], start, end)
     grid = prepare_weather(tables["satellite"], tables["weather_payloads"]).withColumn(
         "month", F.date_format("datetime", "yyyy-MM"))
-    replace_slices(grid, f"{root}/weather_minute", ["month"], ["plant_id", "datetime"])
-    month_start, month_end, next_start = ledger_month
-    result = month_ledger(tables["ledger_state"], tables["lot_events"], tables["movements"], month_start, month_end,
-                          next_start)
-    paths = land_month(spark, result, root, month_start)
-    land_raw_slices(tables["telemetry"], f"{root}/raw_telemetry")
-    minutes = spark.read.parquet(f"{root}/weather_minute").groupBy("month").agg(F.count(F.lit(1)).alias("weather_grid_rows"))
-    events = spark.read.parquet(paths["events"]).groupBy("fruit_type", "month").agg(
-        F.count(F.lit(1)).alias("ledger_events"))
-    p = pending.withColumn("month", F.date_format("month_start", "yyyy-MM"))
-    return (p.join(minutes, "month", "left").join(events, ["fruit_type", "month"], "left")
-            .select("fruit_type", "month_start", "month_end",
-                    F.coalesce("weather_grid_rows", F.lit(0)).alias("weather_grid_rows"),
-                    F.coalesce("ledger_events", F.lit(0)).alias("ledger_events")))
+    grid = replace_slices(grid, f"{root}/weather_minute", ["month"], ["plant_id", "datetime"])
+    land_missing_slices(tables["telemetry"], f"{root}/raw_telemetry")
+    out = pending.withColumn("month", F.date_format("month_start", "yyyy-MM")).join(
+        grid.groupBy("month").agg(F.count(F.lit(1)).alias("weather_grid_rows")), "month", "left")
+    months, events = months_of(tables["movements"], start, end), F.lit(0).cast("long")
+    if months:
+        ledger = run_months(tables["ledger_state"], tables["movements"], root, months)
+        out = out.join(ledger.events.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("events")), SLICE, "left")
+        events = F.coalesce("events", events)
+    return out.select("fruit_type", "month_start", "month_end",
+                      F.coalesce("weather_grid_rows", F.lit(0)).alias("weather_grid_rows"), events.alias("ledger_events"))

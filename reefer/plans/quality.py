@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reefer.functions.columns import month_start
 from reefer.operators import lots, staging
+from reefer.sources.schemas import BATCHES
 from reefer.sources.sinks import write_partitioned, write_table
 
 
@@ -22,6 +24,26 @@ def build_batch_quality(spark: SparkSession, raw_batches: DataFrame, root: str)
     return mart_path
 
 
+def fill_closed_lots(landed_lots: DataFrame, filled: DataFrame, root: str) -> DataFrame:
+    """Complete the closed-lot table by ``filled`` lots and rebuild the quality mart from all of it.
+
+    A landed lot stays unless it lacks its final dispatch and a filled one
+    replaces it.  The table is partitioned by the month of the final
+    dispatch, or of the arrival where there is none; ``source`` tells where
+    each lot is from.
+    """
+    key = ["plant_id", "fruit_type", "batch_id"]
+    facts = [c for c in BATCHES.fieldNames() if c not in key]
+    row = lambda df, source: df.select(*key, F.struct(*facts, F.lit(source).alias("source")).alias(source))
+    both = row(landed_lots, "landed").join(row(filled, "filled"), key, "full_outer")
+    keep = F.when(F.col("landed.final_dispatch_ts").isNotNull() | F.col("filled").isNull(), F.col("landed")).otherwise(F.col("filled"))
+    complete = both.select(*key, keep.alias("lot")).select(*key, "lot.*").withColumn(
+        "month", month_start(F.coalesce("final_dispatch_ts", "arrival_ts")))
+    table = write_partitioned(complete, f"{root}/closed_lots", ["month"], ["fruit_type", "quality_grade"])
+    build_batch_quality(table.sparkSession, table.select(*BATCHES.fieldNames()), root)
+    return table.select(*key, *facts, "month", "source")
+
+
 def land_staged_events(raw_events: DataFrame, path: str) -> None:
     """Stage the lot event log partitioned by event day, clustered by fruit and grade."""
     write_partitioned(staging.stage_events(raw_events), path, ["event_date"], ["fruit_type", "quality_grade", "timestamp"])

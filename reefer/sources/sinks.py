@@ -12,6 +12,7 @@ table without rows reads as an empty table.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def landed(df: DataFrame, path: str) -> DataFrame:
@@ -49,6 +50,15 @@ def replace_slices(df: DataFrame, path: str, partition_by: list[str], cluster_by
     return table
 
 
+def replace_slice(df: DataFrame, path: str, column: str, value: str, cluster_by: list[str]) -> DataFrame:
+    """Make ``df`` the whole slice ``column = value`` of the table at ``path``, also when it has no rows.
+
+    Returns the table with all its slices.
+    """
+    df.hint("rebalance").sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    return landed(df.withColumn(column, F.lit(value)), path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a small model table (one rebuild replaces the previous one)."""
     df.write.mode(mode).parquet(path)

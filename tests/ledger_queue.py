@@ -66,6 +66,14 @@ def month_close(root, month_start="2025-03-01", month_end="2025-03-31"):
             rem = info["start"] - disp.get((k, bid), 0.0)
             carried.setdefault(k, []).append([bid, rem, info["grade"], info["temp"]])
     mv = pd.read_parquet(f"{root}/movements.parquet").drop_duplicates()
+    return run_month(carried, nxt, mv, month_start, month_end)
+
+
+COLUMNS = ["plant_id","timestamp","event_type","batch_id","mass_kg","fruit_type","quality_grade","tunnel_exit_temp_c"]
+
+
+def run_month(carried, nxt, mv, month_start, month_end):
+    """The month's events; ``carried`` and ``nxt`` (by key) are left as the month ends."""
     mv = mv[(mv.ts >= month_start) & (mv.ts < pd.Timestamp(month_end) + pd.Timedelta(days=1))]
     mv = mv.sort_values(["ts", "movement_id"])
     out = []
@@ -92,4 +100,23 @@ def month_close(root, month_start="2025-03-01", month_end="2025-03-31"):
                 for b in q:
                     if b[1] > 1e-9: out.append((k[0], d + pd.Timedelta(hours=23, minutes=59), "dispatch_eod", b[0], b[1], k[1], b[2], b[3]))
                 q = []
-    return pd.DataFrame(out, columns=["plant_id","timestamp","event_type","batch_id","mass_kg","fruit_type","quality_grade","tunnel_exit_temp_c"])
+        carried[k], nxt[k] = q, nid
+    return pd.DataFrame(out, columns=COLUMNS)
+
+
+def season(root):
+    """January to March in turn: the first two months' movements come from the event log."""
+    carried, nxt = {}, {}
+    for r in pd.read_parquet(f"{root}/ledger_state.parquet").drop_duplicates().itertuples():
+        s = json.loads(r.state_json)
+        nxt[r.plant_id, r.fruit_type] = s["next_batch_id"]
+        carried[r.plant_id, r.fruit_type] = [[b["batch_id"], b["mass_kg_remaining"], b["quality_grade"], b["tunnel_exit_temp_c"]]
+                                             for b in sorted(s["active_batches"], key=lambda b: b["batch_id"])]
+    ev = pd.read_parquet(f"{root}/lot_events.parquet").drop_duplicates().rename(columns={"timestamp": "ts"})
+    intakes = ev[ev.event_type == "arrival"].rename(columns={"batch_id": "movement_id", "mass_kg": "delta_kg"})
+    ships = ev[ev.event_type == "dispatch"].groupby(["plant_id", "fruit_type", "ts"], as_index=False).mass_kg.sum()
+    ships["delta_kg"], ships["movement_id"] = -ships.mass_kg, 10**15
+    logged = pd.concat([intakes, ships])
+    recorded = pd.read_parquet(f"{root}/movements.parquet").drop_duplicates()
+    return pd.concat([run_month(carried, nxt, logged, "2025-01-01", "2025-01-31"), run_month(carried, nxt, logged, "2025-02-01", "2025-02-28"),
+                      run_month(carried, nxt, recorded, "2025-03-01", "2025-03-31")])
