@@ -9,6 +9,8 @@ lots, shipments drain them first-in first-out, and every lot still open at
 Each day's events are emitted once, when the day closes.  Carried lots and
 the first lot number come from the state saved before the month, joined to
 each movement (a stream-static join) and read on a key's first movement.
+Land ``opening_movements`` before the month's own, so that keys without
+movements are run, and their carried lots cleared, as well.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ import json
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from reefer.operators.staging import conform_schema
+from reefer.sources.schemas import MOVEMENTS
 from reefer.streaming.hourly import event_time
 
 TOL = 1e-9
@@ -87,7 +92,7 @@ def _ledger_fn(month_start: str, month_end: str):
         seen = {m["movement_id"] for m in buffer}
         for r in rows:
             ts = pd.Timestamp(r["ts"])
-            if r["movement_id"] in seen or not (first <= ts.normalize() <= last):
+            if r["delta_kg"] == 0 or r["movement_id"] in seen or not (first <= ts.normalize() <= last):
                 continue
             seen.add(r["movement_id"])
             buffer.append({"movement_id": int(r["movement_id"]), "ts": ts.isoformat(), "delta_kg": float(r["delta_kg"]),
@@ -110,6 +115,12 @@ def _ledger_fn(month_start: str, month_end: str):
     return fn
 
 
+def opening_movements(carried: DataFrame, month_start: str) -> DataFrame:
+    """A movement of 0 kg at the month's start for every key of ``carried``; it moves nothing but makes the key known."""
+    return conform_schema(carried.select(*KEY).distinct().withColumns({
+        "movement_id": F.lit(0), "ts": F.lit(month_start), "delta_kg": F.lit(0)}), MOVEMENTS)
+
+
 def ledger_events(movements: DataFrame, carried: DataFrame, month_start: str, month_end: str,
                   lateness: str = "1 day") -> DataFrame:
     """Streaming month ledger; ``carried`` has key and ``state_json`` as saved before the month."""

@@ -1,18 +1,22 @@
 """Incremental and streaming jobs: restarts lose and repeat nothing, streams equal batch."""
 
+import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import functions as F
 
 from reefer.operators import energy, staging
 from reefer.plans.backfill import land_raw_slices
+from reefer.plans.ledger import carried_state, month_ledger
 from reefer.plans.weather import create_weather_table, read_weather_table, upsert_weather
 from reefer.operators import weather
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
-from reefer.sources.schemas import TELEMETRY, WEATHER_PAYLOADS
+from reefer.sources.schemas import LEDGER_STATE, LOT_EVENTS, MOVEMENTS, TELEMETRY, WEATHER_PAYLOADS
 from reefer.streaming.hourly import run_hourly_stream
 from reefer.streaming.ingest import ingest_telemetry
+from reefer.streaming.ledger import opening_movements, run_ledger_stream
 from reefer.streaming.weather import run_weather_stream
 from tests.helpers import assert_frames_equal
 
@@ -68,6 +72,28 @@ def test_hourly_stream_equals_batch_across_restarts(spark, small):
     assert_frames_equal(got, exp, key=["plant_id", "fruit_type", "hour_start"])
 
 
+def test_ledger_stream_clears_carried_lots_of_a_key_without_movements(spark):
+    out = run_dir(spark, "test-ledger-stream")
+    lot = {"batch_id": 4, "arrival_ts": "2025-02-27T08:00:00", "mass_kg_initial": 90.0, "mass_kg_remaining": 70.0,
+           "tunnel_exit_temp_c": 1.0, "quality_grade": "A", "first_dispatch_ts": "NaT", "final_dispatch_ts": "NaT"}
+    saved = json.dumps({"next_start": "2025-03-01T00:00:00", "next_batch_id": 5, "active_batches": [lot]})
+    state = spark.createDataFrame([(p, "kiwi", dt.datetime(2025, 3, 1), saved) for p in ("busy", "idle")], LEDGER_STATE)
+    moves = spark.createDataFrame([(1, "busy", "kiwi", dt.datetime(2025, 3, 1, 9), -30.0, None, None),
+                                   (2, "busy", "kiwi", dt.datetime(2025, 3, 31, 9), 20.0, 1.0, "B"),
+                                   (3, "end", "kiwi", dt.datetime(2100, 1, 1), 1.0, 1.0, "B")], MOVEMENTS)
+    no_events = spark.createDataFrame([], LOT_EVENTS)
+    month = ("2025-03-01", "2025-03-31")
+    carried = carried_state(state, no_events, month[0])
+    opening_movements(carried, month[0]).write.parquet(f"{out}/landing")
+    for part in (moves.where("movement_id < 3"), moves.where("movement_id = 3")):
+        part.write.mode("append").parquet(f"{out}/landing")
+        run_ledger_stream(spark.readStream.schema(MOVEMENTS).parquet(f"{out}/landing"), carried, *month, f"{out}/events", f"{out}/ckpt")
+    got = spark.read.schema(LOT_EVENTS).parquet(f"{out}/events").toPandas()
+    expect = month_ledger(state, no_events, moves, *month, "2025-04-01").events.select(*LOT_EVENTS.fieldNames()).toPandas()
+    assert "idle" in set(got["plant_id"])
+    assert_frames_equal(got, expect, key=["plant_id", "timestamp", "event_type"])
+
+
 def test_weather_stream_equals_batch_upsert_in_any_order(spark, small):
     out = run_dir(spark, "test-wstream")
     payloads = spark.read.schema(WEATHER_PAYLOADS).parquet(f"{small}/weather_payloads.parquet")
