@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reefer.functions import physics
 from reefer.operators import curves, energy, lookups, staging
-from reefer.operators.dims import plant_dim
 from reefer.operators.series import asof_join
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
@@ -89,7 +88,7 @@ def compressor_expected_efficiency(spark: SparkSession, root: str) -> DataFrame:
         "plant_id", "fruit_type", "hour_start", "avg_t_room", "one_hour_duty_cycle_cooling", "avg_w_compressor_kw")
     h = hourly_weather(spark, root, hourly)
     fac = load(spark, root, "facilities").select("plant_id", "rated_cooling_w")
-    h = h.join(plant_dim(fac), "plant_id", "left")
+    h = h.join(fac, "plant_id", "left")
     amb = F.col("w.T2M")
     rated = F.coalesce("rated_cooling_w", F.lit(lookups.DEFAULT_RATED_COOLING_W))
     cop = physics.expected_cop("avg_t_room", amb)

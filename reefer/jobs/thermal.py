@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reefer.functions import physics
 from reefer.functions.columns import clip, hour_start
 from reefer.operators import audits, curves, energy, ledger, lookups, signals, staging, thermal
-from reefer.operators.dims import fruit_dim, plant_dim
+from reefer.operators.dims import fruit_dim
 from reefer.operators.series import asof_join
 from reefer.operators.stock import hourly_stock
 from reefer.sources.raw import load, raw_scan
@@ -99,7 +99,7 @@ def coil_load_split_hourly(spark: SparkSession, root: str) -> DataFrame:
     readings = _weather_at(spark, root, _readings(spark, root), "datetime")
     prod = load(spark, root, "products").select("fruit_type", "t_coil_ref_c")
     fac = load(spark, root, "facilities").select("plant_id", "rated_cooling_w")
-    r = readings.join(fruit_dim(prod), "fruit_type", "left").join(plant_dim(fac), "plant_id", "left")
+    r = readings.join(fruit_dim(prod), "fruit_type", "left").join(fac, "plant_id", "left")
     cap = physics.derated_capacity(F.coalesce("rated_cooling_w", F.lit(lookups.DEFAULT_RATED_COOLING_W)), F.col("t_amb"))
     r = thermal.coil_split(r, cap)
     return r.groupBy(*KEY, hour_start("datetime").alias("hour_start")).agg(
@@ -119,7 +119,7 @@ def produce_heat_load(spark: SparkSession, root: str) -> DataFrame:
         "plant_id", (F.col("room_length_m") * F.col("room_width_m") * F.col("room_height_m")).alias("room_volume_m3"))
     r = (readings.join(_room_stock(spark, root), [*KEY, "hour_start"])
          .join(fruit_dim(cv), "fruit_type", "left").join(fruit_dim(prod), "fruit_type", "left")
-         .join(plant_dim(fac), "plant_id", "left"))
+         .join(fac, "plant_id", "left"))
     r = r.withColumn("r_mg_kg_h", curves.rate_at(F.col("T_pulp")))
     out = thermal.produce_load(r)
     return out.select("plant_id", "room_id", "datetime", "fruit_type", "stock_kg", "r_mg_kg_h", "respiration_heat_w",

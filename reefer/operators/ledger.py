@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefer.functions.columns import hash_uniform, micros
-from reefer.operators.dims import fruit_dim, plant_dim
+from reefer.operators.dims import fruit_dim
 from reefer.sources.schemas import LOT_EVENTS, STATE_JSON
 
 KEY = ["plant_id", "fruit_type"]
@@ -427,7 +427,7 @@ def stock_balance(movements: DataFrame, facilities: DataFrame, default_capacity:
     """
     mv = movement_log(movements)
     lim = facilities.select("plant_id", "capacity_kg", "min_shipment_kg").distinct()
-    mv = mv.join(plant_dim(lim), "plant_id", "left").withColumns({
+    mv = mv.join(lim, "plant_id", "left").withColumns({
         "cap": F.coalesce("capacity_kg", F.lit(default_capacity)),
         "mins": F.coalesce("min_shipment_kg", F.lit(default_min_shipment)),
     })

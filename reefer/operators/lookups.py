@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefer.functions.sitekey import decode_site, encode_site
-from reefer.operators.dims import fruit_dim, plant_dim
+from reefer.operators.dims import fruit_dim
 
 KEY = ["plant_id", "fruit_type"]
 
@@ -37,7 +37,7 @@ def attach_params(keys: DataFrame, facilities: DataFrame, products: DataFrame) -
         "rated_cooling_w", "capacity_kg")
     prod = products.select("fruit_type", "setpoint_c", "target_rh", "cp_fruit_j_kg_k", "k_p", "t_coil_ref_c",
                            "tunnel_exit_temp_c")
-    return keys.join(plant_dim(fac), "plant_id", "left").join(fruit_dim(prod), "fruit_type", "left").select(
+    return keys.join(fac, "plant_id", "left").join(fruit_dim(prod), "fruit_type", "left").select(
         *KEY, "room_volume_m3", "rated_cooling_w", "capacity_kg", "setpoint_c", "target_rh", "cp_fruit_j_kg_k",
         "k_p", "t_coil_ref_c", "tunnel_exit_temp_c")
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reefer.functions import physics
 from reefer.functions.columns import clip, col, hash_normal, hour_start, safe_div
-from reefer.operators.dims import plant_dim
 
 # Door airflow: discharge coefficient of the buoyant flow, wind coefficient (outer door only),
 # effectiveness of each door (outer 0.3, inner 0.2), and the plant air the inner door faces:
@@ -87,7 +86,7 @@ def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataF
     pieces = pieces.join(both, ["plant_id", "room_id", "door", "span_start", "hour_start"], "left").withColumn(
         "both_s", F.coalesce("both_s", F.lit(0.0)))
     fac = facilities.select("plant_id", "outer_door_w_m", "outer_door_h_m", "inner_door_w_m", "inner_door_h_m")
-    j = pieces.join(room_hours, ["plant_id", "room_id", "hour_start"], "inner").join(plant_dim(fac), "plant_id", "left")
+    j = pieces.join(room_hours, ["plant_id", "room_id", "hour_start"], "inner").join(fac, "plant_id", "left")
     outer = F.col("door") == "ext"
     width = F.when(outer, F.col("outer_door_w_m")).otherwise(F.col("inner_door_w_m"))
     height = F.when(outer, F.col("outer_door_h_m")).otherwise(F.col("inner_door_h_m"))
@@ -124,7 +123,7 @@ def envelope_loads(hours: DataFrame, facilities: DataFrame, rated_default: float
     """
     fac = facilities.select("plant_id", F.col("room_length_m").alias("L"), F.col("room_width_m").alias("W"),
                             F.col("room_height_m").alias("H"), "rated_cooling_w")
-    h = hours.join(plant_dim(fac), "plant_id", "left")
+    h = hours.join(fac, "plant_id", "left")
     h_o = F.lit(H_OUT_BASE) + F.lit(H_OUT_WIND) * F.coalesce("wind", F.lit(0.0))
     u = lambda h_in, h_out: F.lit(1.0) / (F.lit(1.0) / h_out + F.lit(1.0 / PANEL_CONDUCTANCE) + F.lit(1.0) / h_in)
     t_sol = F.col("t_amb") + F.lit(SOLAR_ABSORPTION) * F.coalesce("ghi", F.lit(0.0)) / h_o
