@@ -10,10 +10,12 @@ deep come into the window, among many only those that agree further.
 
 Work happens in passes, so that a large group of near copies costs little:
 the first links direct neighbours in a few orders; the next ones look at all
-orders and wider, but only at pairs that are not connected yet.
+orders and wider, but only at pairs that are not connected yet.  Where more
+rows share a prefix than these passes look at, the last one compares all of
+them that are still in different components, however many there are.
 Candidates are always confirmed on full shingle sets, so a link is never
 wrong; a link at the threshold is missed with a probability of about one in
-a hundred thousand where few texts share a prefix, more in dense regions.
+a hundred thousand, when its texts share no prefix in any order.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TREES, DEPTH, LEAST_DEPTH = 24, 8, 3
 # Orders, and following rows in each, that the passes look at.
-PASSES = ((4, 1), (TREES, 1), (TREES, 8))
+PASSES = ((4, 1), (TREES, 1), (TREES, 16))
+TILE = 1 << 18  # shingles of a crowded region that are compared with as many others at a time
 
 SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_1", pa.int64()), ("set_2", pa.int64()),
                         ("trees", pa.binary())])
@@ -110,18 +113,86 @@ def neighbours(rows: DataFrame, trees: int, window: int) -> DataFrame:
     return forest.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(scan, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
+def shingles_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``ids`` (one column), and by chance of a few others."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for rows in batches:
-            # Texts do not travel: those without a candidate partner end here.
+            # Texts do not travel: those that nobody asks for end here.
             rows = rows.take(pa.array(wanted.passing(rows.column(2).to_numpy().view(np.uint64))))
             for low, high, data, offsets in text_blocks(rows.column(1)):
                 found = shingle_sets(hasher.words(data, offsets), SHINGLE_WORDS)
                 yield batch(pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())]), rows.column(0)[low:high], [s.tobytes() for s in found])
 
+    wanted = KeyFilter(ids.distinct().select(F.xxhash64(*ids.columns).alias("key")))
+    return land(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+
+
+def common_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``x`` shares with each set of ``y``."""
+    out = np.zeros((len(x), len(y)), np.float32)
+    shared = np.intersect1d(np.concatenate(x), np.concatenate(y))
+    sides = []
+    for sets in (x, y):
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        place = np.minimum(np.searchsorted(shared, values), max(0, len(shared) - 1))
+        known = np.flatnonzero(shared[place] == values) if len(shared) else np.zeros(0, np.int64)
+        order = known[np.argsort(place[known], kind="stable")]
+        sides.append((place[order], owner[order], len(sets)))
+    for low in range(0, len(shared), 4096):
+        parts = []
+        for place, owner, n in sides:
+            a, b = np.searchsorted(place, (low, low + 4096))
+            parts.append(np.zeros((n, min(4096, len(shared) - low)), np.float32))
+            parts[-1][owner[a:b], place[a:b] - low] = 1
+        out += parts[0] @ parts[1].T
+    return out
+
+
+def crowded_links(rows: DataFrame, docs: DataFrame, window: int, tile: int = TILE) -> DataFrame:
+    """Links ``a < b`` between components of ``rows`` (as for ``neighbours``), from every prefix that more than ``window`` + 1 rows share.
+
+    The full shingle sets of all pairs from different components are
+    compared.  One side of them is outside the prefix's largest component,
+    so a group that is connected but for a few rows costs little.  Both
+    sides are dealt out in tiles of about ``tile`` shingles.
+    """
+    width = 2 * (DEPTH + 1)
+    member = rows.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*").select(
+        F.expr(f"substring(trees, tree * {width} + 1, {2 * (LEAST_DEPTH + 1)})").alias("prefix"), "doc_id", "component", "n_shingles")
+    parts = member.groupBy("prefix", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    regions = parts.groupBy("prefix").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.count("*").alias("components"),
+                                          F.max(F.struct("size", "component")).alias("most")).where(f"n > {window + 1} and components > 1")
+    regions = regions.select("prefix", F.col("most.component").alias("largest"), F.ceil((F.col("size") - F.col("most.size")) / tile).alias("lefts"),
+                             F.ceil(F.col("size") / tile).alias("rights"))
+    member = land(member.join(regions, "prefix").select("prefix", "largest", "lefts", "rights", "doc_id", "component"), "crowded")
+    member = member.join(shingles_of(member.select("doc_id"), docs), "doc_id")
+    part = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = member.where("component != largest").select("prefix", part("lefts").alias("i"), every("rights").alias("j"), F.lit(True).alias("is_left"), "component", "shingles")
+    right = member.select("prefix", every("lefts").alias("i"), part("rights").alias("j"), F.lit(False).alias("is_left"), "component", "shingles")
+
+    def compare(group: pa.Table) -> pa.Table:
+        is_left, component = group["is_left"].to_numpy(), group["component"].to_numpy()
+        if is_left.all() or not is_left.any():
+            return PAIRS.empty_table()
+        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+        sides = [np.flatnonzero(is_left), np.flatnonzero(~is_left)]
+        common = common_counts(*([sets[k] for k in side] for side in sides)).astype(np.int64)
+        n, m = (np.array([len(sets[k]) for k in side]) for side in sides)
+        i, j = np.nonzero(100 * common >= SIMILARITY_PERCENT * (n[:, None] + m - common))
+        a, b = component[sides[0][i]], component[sides[1][j]]
+        # Components are connected already, so one link between two of them is enough.
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
+        return pa.Table.from_batches([batch(PAIRS, pairs[0], pairs[1])])
+
+    return left.unionByName(right).groupBy("prefix", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             keep = []
@@ -133,8 +204,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = land(pairs, "pairs")
-    wanted = KeyFilter(pairs.select("a").union(pairs.select("b")).distinct().select(F.xxhash64("a").alias("key")))
-    found = land(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    found = shingles_of(pairs.select("a").union(pairs.select("b")), docs)
     return (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(compare, "a long, b long"))
 
@@ -157,9 +227,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one = land(one, "classes")
 
     near, joined = None, one.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("found")).limit(0)
-    for trees, window in PASSES:
+    looks = [lambda rows, t=trees, w=window: confirmed(neighbours(rows, t, w), docs) for trees, window in PASSES]
+    for look in [*looks, lambda rows: crowded_links(rows, docs, PASSES[-1][1])]:
         rows = one.join(joined.toDF("doc_id", "found"), "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id"))
-        more = land(confirmed(neighbours(rows, trees, window), docs), "near")
+        more = land(look(rows), "near")
         near = more if near is None else near.unionByName(more)
         joined = components(near)
 

@@ -2,8 +2,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from reefer.llm.near_duplicates import near_duplicates
+from reefer.llm.near_duplicates import common_counts, crowded_links, near_duplicates, signatures
 from reefer.llm.vector_duplicates import near_vectors
 
 
@@ -46,6 +47,34 @@ def test_components_match_all_pairs(spark):
     assert all(r["n_shingles"] == len(sets[d]) and r["kept"] == (root[d] == d) for d, r in found.items())
 
 
+def test_links_among_many_texts_that_share_most_words(spark):
+    common = [f"c{i}" for i in range(170)]
+    rows = []
+    for i in range(600):  # two texts of one number are linked, others only resemble each other
+        own = [f"o{i}x{k}" for k in range(60)]
+        rows += [(2 * i, " ".join(common + own)), (2 * i + 1, " ".join(common + own[:28] + [f"p{i}x{k}" for k in range(32)]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    a, b, c = (shingles(rows[k][1]) for k in (0, 1, 2))
+    assert 0.75 <= len(a & b) / len(a | b) < 0.77 and len(a & c) / len(a | c) < 0.7
+    assert {r["doc_id"]: r["component_id"] for r in found} == {d: d - d % 2 for d, _ in rows}
+
+
+def test_common_values_of_all_pairs():
+    rng = np.random.default_rng(3)
+    x, y = ([np.unique(rng.integers(0, 20000, n).astype(np.uint64)) for n in sizes] for sizes in ((1, 900, 7000), (5000, 3, 9000, 40)))
+    assert common_counts(x, y).tolist() == [[len(np.intersect1d(a, b)) for b in y] for a in x]
+    assert common_counts(x[:1], [x[0] + np.uint64(1)]).tolist() == [[0]]
+
+
+def test_tiles_of_a_crowded_region_give_the_same_links(spark):
+    texts = [" ".join(f"c{k}" for k in range(100)) + f" own{i // 2} more{i // 2} last{i}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = signatures(docs).withColumn("component", F.when(F.col("doc_id") < 30, 0).otherwise(F.col("doc_id")))
+    links = lambda **more: sorted(tuple(r) for r in crowded_links(rows, docs, **more).collect())
+    assert links(window=16) == links(window=16, tile=900) == [(a, b) for a in (0, *range(30, 40)) for b in range(30, 40) if a < b]
+    assert links(window=39) == []
+
+
 def test_repeated_rows_and_an_empty_table(spark):
     table = spark.createDataFrame([(1, "a b c d e f")] * 3 + [(2, "A b c d e f")], "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(table).collect()) == [(1, 2, 1, True)] * 3 + [(2, 2, 1, False)]
