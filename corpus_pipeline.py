@@ -34,15 +34,16 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each source's documents as often as its target weight asks for, shuffled."""
+    """Each source's documents as often as its target weight asks for; ``mix_shard`` and ``mix_place`` give their shuffled order."""
     sizes = land(docs.select("doc_id", "source", mixing.n_words(docs["text"]).alias("size")), "sizes")
-    return mixing.draw_mix(docs, mixing.plan_mix(sizes)).select(docs.columns)
+    return mixing.draw_mix(docs, mixing.plan_mix(sizes)).select(*docs.columns, "mix_shard", "mix_place")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files of all documents; the result lists each document's place, size and checksum in them."""
+    """Token files of all documents in the order of the mix; the result lists each document's place, size and checksum in them."""
     path = run_dir(spark, "corpus_tokens")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER), jobs.END_ID)
+    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER), jobs.END_ID,
+                                  order=("mix_shard", "mix_place"))
     return token_files.read_token_files(spark, path, with_ids=False)
 
 

@@ -1,4 +1,4 @@
-"""Token-id files: a corpus as Huffman-coded ids in ascending document order.
+"""Token-id files: a corpus as Huffman-coded ids, in the order of its document ids or another one.
 
 A folder of token files holds two Parquet tables.  ``blocks`` has one row
 for every run of whole documents of about ``BLOCK_IDS`` ids, and each row
@@ -130,18 +130,20 @@ def kept_in_process(kind: type, definition: str):
     return held[key]
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, spaces_dropped: bool = True) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, spaces_dropped: bool = True,
+                      order: tuple[str, ...] = ("doc_id",)) -> None:
     """Encode the whole texts of ``docs`` (doc_id, text; other columns are ignored) into token files at ``path``.
 
     ``end_id`` closes every document.  A NULL or empty text has only that
-    id.  Repeated doc_ids stay separate documents, side by side.  With
+    id.  Documents stand in ascending order of the columns ``order``.
+    Repeated doc_ids stay separate documents.  With
     ``spaces_dropped`` the tokenizer must ignore white space and its pieces
     must end there.  An empty table gives files without documents.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
     kind = WordTokenizer if spaces_dropped else TextTokenizer
-    raw = pa.schema([("shard", pa.int32()), ("place", pa.int64()), ("first_id", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.binary()),
+    raw = pa.schema([("shard", pa.int32()), ("place", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.binary()),
                      ("sizes", pa.binary()), ("ids", pa.binary())])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +152,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         def block():
             sizes = np.array([len(p) for p in parts], "<i8")
-            return batch(raw, [shard], [place], [keys[0]], [held], [np.array(keys, "<i8").tobytes()], [sizes.tobytes()],
+            return batch(raw, [shard], [place], [held], [np.array(keys, "<i8").tobytes()], [sizes.tobytes()],
                          [np.concatenate(parts).astype("<u4").tobytes()])
 
         for rows in batches:
@@ -167,8 +169,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if keys:
             yield block()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = land(ordered.mapInArrow(tokenize, "shard int, place long, first_id long, n_ids long, doc_ids binary, sizes binary, ids binary"), "ids")
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    blocks = land(ordered.mapInArrow(tokenize, "shard int, place long, n_ids long, doc_ids binary, sizes binary, ids binary"), "ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -186,7 +188,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     dense = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     dense[counts["id"]] = counts["n"]
     lengths = huffman.code_lengths(dense, max(LONGEST_CODE, int(np.ceil(np.log2(max(2, len(counts)))))))
-    shards = blocks.groupBy("shard").agg(F.min("first_id").alias("first_id"), F.sum("n_ids").alias("n")).toPandas().sort_values(["first_id", "shard"])
+    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).toPandas().sort_values("shard")
     before = dict(zip(shards["shard"].tolist(), (shards["n"].cumsum() - shards["n"]).tolist()))
     plan = spark.sparkContext.broadcast((lengths, huffman.codes(lengths), before))
     coded = pa.schema([("start", pa.int64()), ("doc_ids", pa.binary()), ("sizes", pa.binary()), ("checkpoints", pa.binary()), ("payload", pa.binary())])

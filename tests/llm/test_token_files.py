@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reefer.llm import huffman
 from reefer.llm.token_files import read_token_files, write_token_files
 from reefer.session import run_dir
@@ -60,3 +61,12 @@ def test_empty_table_and_repeated_ids(spark):
         out = f"{run_dir(spark, 'tokens')}-{uuid.uuid4().hex}"
         write_token_files(rows, out, path, end_id=1)
         assert [r["start"] for r in read_token_files(spark, out).orderBy("start").collect()] == starts
+
+
+def test_corpus_files_keep_the_shuffled_order_of_the_mix(spark):
+    rows = [(i, "some words of a text", "ab"[i % 8 == 0]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    found = [r["doc_id"] for r in corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()]
+    assert found == [r["doc_id"] for r in mixed.orderBy("mix_shard", "mix_place").collect()]
+    assert len(set(found)) < len(found) and sum(a == b for a, b in zip(found, found[1:])) < 10
