@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefer.llm import contamination, mixing, near_duplicates, quality, secrets, token_files, toxicity, url_rules, vector_duplicates
+from reefer.llm import (contamination, manifest, mixing, near_duplicates, periodic_runs, quality, secrets, token_files, toxicity, url_rules,
+                        vector_duplicates)
 from reefer.llm.tables import land
 from reefer.session import run_dir
 from reefer.sources.raw import table_path
@@ -70,3 +71,24 @@ def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "token_files")
     token_files.write_token_files(read(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of its text without repetitions.
+
+    The columns of the longest run are NULL in documents without any.  Ties
+    go to the earliest, then to the one with the shortest period.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("back"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"), (-F.col("best.back")).alias("length"), F.col("best.period").alias("period"),
+        F.expr("-1000 * best.back div best.period").alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def verification(docs: DataFrame, now: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` and check their later state ``now`` against it; each proof comes as one digest."""
+    proof = F.sha2(F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), ""), 256)
+    return manifest.verify(now, manifest.build_manifest(docs)).select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", "verified")
