@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefer.llm import (contamination, manifest, mixing, near_duplicates, periodic_runs, quality, secrets, token_files, toxicity, url_rules,
+from reefer.llm import (contamination, html_text, manifest, mixing, near_duplicates, periodic_runs, quality, secrets, token_files, toxicity, url_rules,
                         vector_duplicates)
 from reefer.llm.tables import land
 from reefer.session import run_dir
@@ -73,6 +73,12 @@ def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_files(spark, path, with_ids=False)
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its number of characters."""
+    pages = read(spark, root, "pages")
+    return html_text.main_text(pages, html_text.train_on_pages(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """The longest periodic run of every document, and digests of all its runs and of its text without repetitions.
 
