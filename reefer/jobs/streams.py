@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefer.jobs.ledger import season_movements
+from reefer.jobs.ledger import SEASON, season_movements
 from reefer.operators.staging import TELEMETRY_STAGED
 from reefer.plans.backfill import land_raw_slices, run_backfill
-from reefer.plans.monthly import load_month
+from reefer.plans.monthly import load_month, load_report
 from reefer.plans.weather import create_weather_table, read_weather_table
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
 from reefer.sources.schemas import TELEMETRY, WEATHER_MEASURES
+from reefer.sources.sinks import read_table
 from reefer.streaming.ingest import ingest_telemetry
 from reefer.streaming.weather import run_weather_stream
 
@@ -38,7 +39,7 @@ def raw_slice_landing(spark: SparkSession, root: str) -> DataFrame:
     first = raw.agg(F.min(F.struct("fruit_type", month.alias("m"))).alias("s")).select("s.fruit_type", "s.m")
     again = raw.join(first, "fruit_type").where(month == F.col("m")).drop("m")
     land_raw_slices(again, out)
-    return spark.read.parquet(out).select(*TELEMETRY.fieldNames(), "month")
+    return read_table(spark, out).select(*TELEMETRY.fieldNames(), "month")
 
 
 def weather_payload_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +48,7 @@ def weather_payload_stream(spark: SparkSession, root: str) -> DataFrame:
     table = f"{out}/weather"
     create_weather_table(load(spark, root, "satellite"), table)
     for _ in range(2):
-        run_weather_stream(spark, root, table, f"{out}/_checkpoint", out, glob="weather_payloads.parquet")
+        run_weather_stream(spark, root, table, f"{out}/_checkpoint", glob="weather_payloads.parquet")
     return read_weather_table(spark, table).select("plant_id", "datetime", *WEATHER_MEASURES, "source")
 
 
@@ -58,8 +59,22 @@ def monthly_backfill_run(spark: SparkSession, root: str) -> DataFrame:
     return run_backfill(tables, run_dir(spark, "monthly_backfill"), *BACKFILL_RANGE)
 
 
-def monthly_load_run(spark: SparkSession, root: str, month: str = LOAD_MONTH) -> DataFrame:
-    """Load one month of every table, refresh both marts and report what each plant loaded."""
+def load_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """What a monthly load takes its month from."""
     tables = {t: raw_scan(spark, root, t) for t in ("telemetry", "weather_payloads", "ledger_state")}
-    tables |= {t: load(spark, root, t) for t in ("satellite", "movements", "lot_events", "batches")}
-    return load_month(tables, run_dir(spark, "monthly_load"), month)
+    return tables | {"satellite": load(spark, root, "satellite"), "movements": season_movements(spark, root)}
+
+
+def monthly_load_run(spark: SparkSession, root: str, month: str = LOAD_MONTH) -> DataFrame:
+    """Load one month of every table after the history before it, refresh both marts and report what each plant loaded."""
+    tables, out = load_sources(spark, root), run_dir(spark, "monthly_load")
+    load_month(tables | {t: load(spark, root, t) for t in ("lot_events", "batches")}, out, month)
+    return load_report(spark, out, [month]).drop("month")
+
+
+def season_load_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load January to March one after the other into tables that start empty, and report what every month holds."""
+    tables, out = load_sources(spark, root), run_dir(spark, "season_load")
+    for month in SEASON:
+        load_month(tables, out, month)
+    return load_report(spark, out, SEASON)

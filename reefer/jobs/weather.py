@@ -9,6 +9,7 @@ from reefer.plans.weather import create_weather_table, land_staged_weather, read
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
 from reefer.sources.schemas import WEATHER_MEASURES
+from reefer.sources.sinks import read_table
 
 STAGED_COLUMNS = ["plant_id", "datetime", *[b for _, b in staging.WEATHER_STAGED]]
 
@@ -19,7 +20,7 @@ def weather_staging(spark: SparkSession, root: str) -> DataFrame:
     """Land staged weather by day; return it read back."""
     path = f"{run_dir(spark, 'weather_staging')}/stg_satellite"
     land_staged_weather(raw_scan(spark, root, "satellite"), path)
-    return spark.read.parquet(path).select(*STAGED_COLUMNS)
+    return read_table(spark, path).select(*STAGED_COLUMNS)
 
 
 def weather_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -28,11 +29,10 @@ def weather_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_revision_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Start the weather table from landed weather, upsert every fetched revision, return the table."""
-    out = run_dir(spark, "weather_revision_upsert")
-    table = f"{out}/weather"
+    table = f"{run_dir(spark, 'weather_revision_upsert')}/weather"
     create_weather_table(load(spark, root, "satellite"), table)
     revisions = weather.latest_revision(weather.payload_rows(raw_scan(spark, root, "weather_payloads")))
-    upsert_weather(spark, table, revisions, out)
+    upsert_weather(spark, table, revisions)
     return read_weather_table(spark, table).select("plant_id", "datetime", *WEATHER_MEASURES, "source")
 
 

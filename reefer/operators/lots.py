@@ -15,11 +15,12 @@ def _residence_hours():
     return F.timestamp_diff("MINUTE", F.col("arrival_ts"), F.col("final_dispatch_ts")) / F.lit(60.0)
 
 
-def batch_summary(lots: DataFrame) -> DataFrame:
+def batch_summary(lots: DataFrame, *more: str) -> DataFrame:
     """Per lot with a final dispatch: arrival day, residence hours, mass shipped and share shipped.
 
     ``weight_loss_pct`` is the share of the intake that left by dispatch,
     since the remainder only falls on dispatch; it is NULL for a zero intake.
+    ``more`` columns are kept.
     """
     loss = F.col("mass_kg_initial") - F.col("mass_kg_remaining")
     return lots.where(F.col("final_dispatch_ts").isNotNull()).select(
@@ -29,7 +30,7 @@ def batch_summary(lots: DataFrame) -> DataFrame:
         "mass_kg_initial",
         loss.alias("weight_loss_kg"),
         (safe_div(loss, "mass_kg_initial") * 100.0).alias("weight_loss_pct"),
-        "tunnel_exit_temp_c",
+        "tunnel_exit_temp_c", *more,
     )
 
 
@@ -47,6 +48,24 @@ def batch_quality(summary: DataFrame) -> DataFrame:
     )
 
 
+# What the quality mart averages.
+QUALITY_MEANS = {"weight_loss_pct": "avg_weight_loss_pct", "residence_hours": "avg_residence_hours", "tunnel_exit_temp_c": "avg_tunnel_exit_temp_c"}
+
+
+def quality_sums(summary: DataFrame, *groups: str) -> DataFrame:
+    """The quality mart's sums and counts, by further ``groups`` if wanted: sums of parts add up to those of the whole."""
+    parts = [a for c in QUALITY_MEANS for a in (F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n"))]
+    return summary.groupBy(*KEY, "quality_grade", month_start("arrival_date").alias("month"), *groups).agg(
+        F.count(F.lit(1)).alias("batch_count"), F.sum("mass_kg_initial").alias("total_mass_kg"), *parts)
+
+
+def quality_from_sums(sums: DataFrame) -> DataFrame:
+    """The quality mart, as ``batch_quality`` gives it for all lots behind the ``sums``."""
+    means = [F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(name) for c, name in QUALITY_MEANS.items()]
+    return sums.groupBy(*KEY, "quality_grade", "month").agg(
+        F.sum("batch_count").alias("batch_count"), F.sum("total_mass_kg").alias("total_mass_kg"), *means)
+
+
 # Pulp temperatures outside this range (deg C) are failed probes; pulp is too warm this far above the setpoint.
 PULP_RANGE = (-40.0, 60.0)
 WARM_MARGIN_C = 2.0

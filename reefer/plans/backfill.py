@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reefer.functions.columns import month_start
 from reefer.operators import lookups, weather
 from reefer.plans.ledger import run_months
-from reefer.sources.sinks import landed, replace_slices
+from reefer.sources.sinks import current_version, read_table, replace_slices
 
 SLICE = ["fruit_type", "month"]
 
@@ -30,9 +30,10 @@ def land_raw_slices(telemetry: DataFrame, path: str) -> None:
 def land_missing_slices(telemetry: DataFrame, path: str) -> None:
     """Land the fruit-months of ``telemetry`` that the table at ``path`` lacks; the others are not touched."""
     by_slice = telemetry.withColumn("month", F.date_format("datetime", "yyyy-MM"))
-    by_slice.limit(0).write.mode("ignore").parquet(path)
-    have = landed(by_slice, path).select(*SLICE).distinct()
-    land_raw_slices(by_slice.join(have, SLICE, "left_anti").select(telemetry.columns), path)
+    spark = telemetry.sparkSession
+    if current_version(spark, path):
+        by_slice = by_slice.join(read_table(spark, path).select(*SLICE).distinct(), SLICE, "left_anti")
+    land_raw_slices(by_slice.select(telemetry.columns), path)
 
 
 def prepare_weather(satellite: DataFrame, payloads: DataFrame) -> DataFrame:

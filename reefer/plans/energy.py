@@ -14,10 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefer.operators import energy, staging
-from reefer.sources.sinks import replace_slices, write_partitioned
+from reefer.sources.sinks import read_table, replace_slices, write_partitioned
 
-MART_SCHEMA = ("plant_id string, fruit_type string, date date, daily_compressor_energy_kwh double, "
-               "daily_one_hour_duty_cycle_cooling double, daily_avg_sensible_cop double, daily_avg_q_sensible_kw double")
 STAGED_CLUSTER = ["plant_id", "fruit_type", "room_id", "datetime"]
 
 
@@ -103,5 +101,5 @@ def refresh_month(spark: SparkSession, raw_telemetry: DataFrame, root: str, mont
 
 
 def read_mart(spark: SparkSession, tables: EnergyTables) -> DataFrame:
-    return spark.read.schema(MART_SCHEMA).parquet(tables.mart).drop("month")
+    return read_table(spark, tables.mart).drop("month")
 

@@ -15,7 +15,7 @@ from reefer.plans.weather import upsert_weather
 from reefer.sources.schemas import WEATHER_PAYLOADS
 
 
-def run_weather_stream(spark: SparkSession, folder: str, table: str, checkpoint: str, scratch_root: str,
+def run_weather_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
                        glob: str | None = None, max_files: int | None = None) -> None:
     r = spark.readStream.schema(WEATHER_PAYLOADS)
     if glob:
@@ -26,7 +26,7 @@ def run_weather_stream(spark: SparkSession, folder: str, table: str, checkpoint:
 
     def merge_batch(batch, _epoch_id):
         revisions = weather.latest_revision(weather.payload_rows(batch))
-        upsert_weather(batch.sparkSession, table, revisions, scratch_root)
+        upsert_weather(batch.sparkSession, table, revisions)
 
     q = (payloads.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

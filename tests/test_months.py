@@ -12,8 +12,11 @@ from reefer.operators import energy, lots, weather
 from reefer.plans.backfill import land_missing_slices
 from reefer.plans.ledger import run_months
 from reefer.plans.monthly import load_month
+from reefer.plans.quality import add_closed_lots, fill_closed_lots
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
+from reefer.sources.schemas import BATCHES
+from reefer.sources.sinks import read_table
 from tests import ledger_queue as queue
 from tests.helpers import assert_frames_equal
 from tests.test_rebuilds import rows
@@ -78,18 +81,60 @@ def test_closed_lots_and_what_they_went_through(spark, data_root, folder):
 
 
 @pytest.mark.slow
-def test_loading_a_month_twice_gives_the_same(spark, small):
-    tables = {t: raw_scan(spark, small, t) for t in ("telemetry", "weather_payloads", "ledger_state")}
-    tables |= {t: load(spark, small, t) for t in ("satellite", "movements", "lot_events", "batches")}
-    out = run_dir(spark, "load")
-    first = rows(load_month(tables, out, "2025-03-01"))
-    assert first == rows(load_month(tables, out, "2025-03-01"))
+def test_loading_a_month_after_its_history(spark, small):
+    report = {(r["plant_id"], r["dataset"]): r for r in streams.monthly_load_run(spark, small).collect()}
     events = jobs.ledger_month_close(spark, small).groupBy("plant_id").agg(F.count("*").alias("n"), F.sum("mass_kg").alias("kg")).collect()
-    report = {(r["plant_id"], r["dataset"]): r for r in load_month(tables, run_dir(spark, "load"), "2025-03-01").collect()}
     assert len([k for k in report if k[1] == "events"]) == len(events) > 0
     for r in events:
         assert report[r["plant_id"], "events"]["row_count"] == r["n"]
         assert report[r["plant_id"], "events"]["control_total"] == pytest.approx(r["kg"])
+    closed = jobs.closed_lot_backfill(spark, small).where("month = '2025-03-01'").groupBy("plant_id").agg(
+        F.count("*").alias("n"), F.sum("mass_kg_initial").alias("kg")).collect()
+    assert {k[0] for k in report if k[1] == "batches"} == {r["plant_id"] for r in closed}
+    for r in closed:
+        assert report[r["plant_id"], "batches"]["row_count"] == r["n"]
+        assert report[r["plant_id"], "batches"]["control_total"] == pytest.approx(r["kg"])
+
+
+@pytest.mark.slow
+def test_loads_in_turn_equal_one_run(spark, small):
+    tables, out = streams.load_sources(spark, small), run_dir(spark, "loads")
+    tables["telemetry"] = tables["telemetry"].where("datetime < '2025-03-01'")  # March has none
+    names = ("lot_events", "ledger_state", "closed_lots", "raw_telemetry", "weather", "stg_telemetry", "mart_energy_overview", "mart_batch_quality")
+    held = lambda: {t: rows(read_table(spark, f"{out}/{t}")) for t in names}
+    for month in jobs.SEASON[:2]:
+        load_month(tables, out, month)
+    before = held()
+    load_month(tables, out, jobs.SEASON[2])
+    after = held()
+    for t in ("lot_events", "ledger_state", "closed_lots", "raw_telemetry", "weather"):
+        assert set(before[t]) <= set(after[t])
+    assert before["mart_energy_overview"] == after["mart_energy_overview"]
+    load_month(tables, out, jobs.SEASON[2])
+    assert held() == after
+    season = run_months(tables["ledger_state"], tables["movements"], run_dir(spark, "season"), jobs.SEASON)
+    assert after["lot_events"] == rows(season.events)
+    lot = ["plant_id", "fruit_type", "batch_id"]
+    closed = read_table(spark, f"{out}/closed_lots")
+    assert rows(closed.select(*lot, "final_dispatch_ts")) == rows(season.closed_lots.select(*lot, "final_dispatch_ts"))
+    assert closed.groupBy(*lot).count().where("count > 1").isEmpty()
+    assert after["mart_batch_quality"] == rows(lots.batch_quality(lots.batch_summary(closed)))
+
+
+@pytest.mark.slow
+def test_added_lots_replace_open_rows_and_keep_closed_ones(spark):
+    at = lambda month, day: dt.datetime(2025, month, day, 5)
+    lot = lambda number, arrival, final, kg=10.0: ("p", number, "kiwi", arrival, kg, 0.0, 4.0, "A", final, final)
+    frame = lambda r: spark.createDataFrame(r, BATCHES)
+    out = run_dir(spark, "lots")
+    landed = [lot(1, at(1, 3), at(1, 9)), lot(2, at(1, 30), None), lot(3, at(2, 1), at(2, 4)), lot(4, at(1, 8), None)]
+    fill_closed_lots(frame(landed), frame([]), out)
+    for _ in range(2):
+        table = add_closed_lots(frame([lot(2, at(1, 30), at(2, 2)), lot(3, at(2, 1), at(2, 5), 99.0), lot(5, at(2, 7), at(2, 8))]), out, "2025-02-01")
+        found = {r["batch_id"]: (r["month"].month, r["source"], r["mass_kg_initial"]) for r in table.collect()}
+        assert table.count() == 5
+        assert found == {1: (1, "landed", 10.0), 2: (2, "filled", 10.0), 3: (2, "landed", 10.0), 4: (1, "landed", 10.0), 5: (2, "filled", 10.0)}
+        assert rows(read_table(spark, f"{out}/mart_batch_quality")) == rows(lots.batch_quality(lots.batch_summary(table)))
 
 
 @pytest.mark.slow
@@ -98,7 +143,7 @@ def test_backfill_lands_only_missing_telemetry(spark, small):
     early = raw.where("datetime < '2024-12-01'")
     land_missing_slices(early, out)
     land_missing_slices(raw.withColumn("T_room", F.lit(1.0)), out)
-    table = spark.read.parquet(out)
+    table = read_table(spark, out)
     assert table.count() == raw.count()
     assert table.where("month < '2024-12' and T_room = 1.0").count() == early.where("T_room = 1.0").count()
     assert table.where("month >= '2024-12' and T_room != 1.0").count() == 0

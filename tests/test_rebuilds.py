@@ -10,6 +10,7 @@ from reefer.plans.energy import build_energy_overview, read_mart, refresh_month
 from reefer.plans.quality import build_batch_quality, land_staged_events
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
+from reefer.sources.sinks import read_table
 
 
 def rows(df):
@@ -25,13 +26,13 @@ def test_a_rebuild_replaces_the_previous_build(spark, small):
     build_energy_overview(spark, raw, again)
     build_energy_overview(spark, fewer["telemetry"], again)
     one = build_energy_overview(spark, fewer["telemetry"], fresh)
-    assert rows(spark.read.parquet(f"{again}/mart_energy_overview")) == rows(spark.read.parquet(one.mart))
+    assert rows(read_table(spark, f"{again}/mart_energy_overview")) == rows(read_table(spark, one.mart))
     for source in (batches, fewer["batches"]):
         mart = build_batch_quality(spark, source, again)
-    assert rows(spark.read.parquet(mart)) == rows(spark.read.parquet(build_batch_quality(spark, fewer["batches"], fresh)))
+    assert rows(read_table(spark, mart)) == rows(read_table(spark, build_batch_quality(spark, fewer["batches"], fresh)))
     for source in (events, fewer["lot_events"]):
         land_staged_events(source, f"{again}/events")
-    assert spark.read.parquet(f"{again}/events").count() == fewer["lot_events"].distinct().count()
+    assert read_table(spark, f"{again}/events").count() == fewer["lot_events"].distinct().count()
     assert read_mart(spark, build_energy_overview(spark, raw.limit(0), again)).count() == 0
     assert read_mart(spark, build_energy_overview(spark, raw.withColumn("cooling_call", F.lit(0).cast("tinyint")), again)).count() == 0
 

@@ -17,6 +17,7 @@ from reefer.sources.schemas import LEDGER_STATE, LOT_EVENTS, MOVEMENTS, TELEMETR
 from reefer.streaming.hourly import run_hourly_stream
 from reefer.streaming.ingest import ingest_telemetry
 from reefer.streaming.ledger import opening_movements, run_ledger_stream
+from reefer.sources.sinks import read_table
 from reefer.streaming.weather import run_weather_stream
 from tests.helpers import assert_frames_equal
 
@@ -98,18 +99,18 @@ def test_weather_stream_equals_batch_upsert_in_any_order(spark, small):
     out = run_dir(spark, "test-wstream")
     payloads = spark.read.schema(WEATHER_PAYLOADS).parquet(f"{small}/weather_payloads.parquet")
     create_weather_table(load(spark, small, "satellite"), f"{out}/batch")
-    upsert_weather(spark, f"{out}/batch", weather.latest_revision(weather.payload_rows(payloads)), out)
+    upsert_weather(spark, f"{out}/batch", weather.latest_revision(weather.payload_rows(payloads)))
     exp = read_weather_table(spark, f"{out}/batch").drop("fetched_at", "request_id").toPandas()
     create_weather_table(load(spark, small, "satellite"), f"{out}/stream")
     # Land the newest fetches first so older ones arrive later and must not overwrite them.
     ordered = payloads.orderBy(F.desc("fetched_at"))
     for i, p in enumerate(_parts(ordered, 3)):
         p.write.mode("append").parquet(f"{out}/landing")
-        run_weather_stream(spark, f"{out}/landing", f"{out}/stream", f"{out}/ckpt", out, max_files=1)
+        run_weather_stream(spark, f"{out}/landing", f"{out}/stream", f"{out}/ckpt", max_files=1)
     got = read_weather_table(spark, f"{out}/stream").drop("fetched_at", "request_id").toPandas()
     assert_frames_equal(got, exp, key=["plant_id", "datetime"])
     # Applying the same payloads again changes nothing.
-    upsert_weather(spark, f"{out}/batch", weather.latest_revision(weather.payload_rows(payloads)), out)
+    upsert_weather(spark, f"{out}/batch", weather.latest_revision(weather.payload_rows(payloads)))
     again = read_weather_table(spark, f"{out}/batch").drop("fetched_at", "request_id").toPandas()
     assert_frames_equal(again, exp, key=["plant_id", "datetime"])
 
@@ -121,7 +122,7 @@ def test_slice_rerun_replaces_only_its_slice(spark, small):
     one = raw.where(F.date_format("datetime", "yyyy-MM") == "2024-12")
     land_raw_slices(one, out)
     land_raw_slices(one, out)
-    got = spark.read.parquet(out).drop("month").toPandas()
+    got = read_table(spark, out).drop("month").toPandas()
     exp = raw.toPandas()
     got = got[exp.columns]
     assert_frames_equal(got, exp)
