@@ -17,13 +17,14 @@ def numbers(spark, low, high, month):
 
 
 def stopped(df):
-    """Fails once other tasks have written their rows."""
+    """Fails in one task of several."""
     return df.withColumn("id", F.when(F.col("id") == 19, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")))
 
 
 def test_stopped_writes_change_nothing(spark):
     path = run_dir(spark, "table")
     writes = [
+        lambda df: sinks.write_table(df, path),
         lambda df: sinks.write_partitioned(df, path, ["month"], ["id"]),
         lambda df: sinks.replace_slices(df, path, ["month"], ["id"], F.col("month") >= "2025-02"),
         lambda df: sinks.replace_slice(df.drop("month"), path, "month", "2025-02", ["id"]),
