@@ -11,11 +11,14 @@ deep come into the window, among many only those that agree further.
 Work happens in passes, so that a large group of near copies costs little:
 the first links direct neighbours in a few orders; the next ones look at all
 orders and wider, but only at pairs that are not connected yet.  Where more
-rows share a prefix than these passes look at, the last one compares all of
-them that are still in different components, however many there are.
-Candidates are always confirmed on full shingle sets, so a link is never
-wrong; a link at the threshold is missed with a probability of about one in
-a hundred thousand, when its texts share no prefix in any order.
+rows share a prefix than a pass looks at, it takes direct neighbours and
+those that agree further.  The last pass finds what is missing there without
+MinHash: it sorts each set by how rare its shingles are.  Linked sets share
+one of their rarest quarter, so only documents that do are compared, and
+only across components.  Candidates are always confirmed on full shingle
+sets, so a link is never wrong; a link at the threshold is missed with a
+probability of about one in a hundred thousand, when its texts share no
+prefix in any order.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ SIMILARITY_PERCENT = 75
 TREES, DEPTH, LEAST_DEPTH = 24, 8, 3
 # Orders, and following rows in each, that the passes look at.
 PASSES = ((4, 1), (TREES, 1), (TREES, 16))
-TILE = 1 << 18  # shingles of a crowded region that are compared with as many others at a time
+TILE, TILE_DOCS = 1 << 18, 2000  # most shingles and documents that are compared with as many others at a time
+RARITY_BITS = 18  # shingles are counted by so many bits of their hash
 
 SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_1", pa.int64()), ("set_2", pa.int64()),
                         ("trees", pa.binary())])
@@ -84,29 +88,39 @@ def signatures(docs: DataFrame) -> DataFrame:
 def neighbours(rows: DataFrame, trees: int, window: int) -> DataFrame:
     """Candidate pairs ``a < b`` of ``rows`` (doc_id, n_shingles, component, trees) from their sorted tree orders.
 
-    Pairs of one component, and pairs whose sizes rule the similarity out,
-    are left out.
+    A row's candidates are the ``window`` rows after it, as long as they
+    share at least ``LEAST_DEPTH`` values and no more than these rows share
+    as many.  In a more crowded region that leaves the next row and those
+    with a longer common prefix.  Pairs of one component, and pairs whose
+    sizes rule the similarity out, are left out.
     """
     width = 2 * (DEPTH + 1)
 
+    def pairs_of(keys: np.ndarray, ids: np.ndarray, n: int) -> pa.RecordBatch:
+        """Pairs of the first ``n`` rows with later ones."""
+        common = []  # values that a row shares with the s-th one after it
+        for s in range(1, window + 2):
+            m = max(0, min(n, len(keys) - s))
+            common.append(np.zeros(n, np.int64))
+            common[-1][:m] = np.cumprod(keys[:m] == keys[s:s + m], axis=1).sum(axis=1)
+        found = [np.zeros((2, 0), np.int64)]
+        for s in range(1, window + 1):
+            i = np.flatnonzero((common[s - 1] > LEAST_DEPTH) & ((s == 1) | (common[window] < common[s - 1])))
+            (a, n_a, c), (b, n_b, d) = ids[:, i], ids[:, i + s]
+            ok = (c != d) & (100 * np.minimum(n_a, n_b) >= SIMILARITY_PERCENT * np.maximum(n_a, n_b))
+            found.append(np.stack([np.minimum(a, b)[ok], np.maximum(a, b)[ok]]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        return batch(PAIRS, pairs[0], pairs[1])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = np.zeros((0, DEPTH + 1), np.uint16), np.zeros((3, 0), np.int64)
         for rows in batches:
-            if not rows.num_rows:
-                continue
-            old = min(window, len(keys))
-            new = np.frombuffer(b"".join(rows.column(0).to_pylist()), np.uint16).reshape(-1, DEPTH + 1)
-            keys = np.r_[keys[len(keys) - old:], new]
-            ids = np.c_[ids[:, ids.shape[1] - old:], [rows.column(k).to_numpy() for k in (1, 2, 3)]]
-            found = []
-            for s in range(1, min(window, len(keys) - 1) + 1):
-                low = max(0, old - s)  # the later row of the pair is new
-                i = low + np.flatnonzero((keys[low:-s, :LEAST_DEPTH + 1] == keys[low + s:, :LEAST_DEPTH + 1]).all(axis=1))
-                (a, n, c), (b, m, d) = ids[:, i], ids[:, i + s]
-                ok = (c != d) & (100 * np.minimum(n, m) >= SIMILARITY_PERCENT * np.maximum(n, m))
-                found.append(np.stack([np.minimum(a, b)[ok], np.maximum(a, b)[ok]]))
-            pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-            yield batch(PAIRS, pairs[0], pairs[1])
+            keys = np.r_[keys, np.frombuffer(b"".join(rows.column(0).to_pylist()), np.uint16).reshape(-1, DEPTH + 1)]
+            ids = np.c_[ids, [rows.column(k).to_numpy() for k in (1, 2, 3)]]
+            ready = max(0, len(keys) - window - 1)
+            yield pairs_of(keys, ids, ready)
+            keys, ids = keys[ready:], ids[:, ready:]
+        yield pairs_of(keys, ids, len(keys))
 
     forest = rows.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "*").select(
         F.expr(f"substring(trees, tree * {width} + 1, {width})").alias("key"), "doc_id", "n_shingles", "component")
@@ -150,28 +164,77 @@ def common_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def crowded_links(rows: DataFrame, docs: DataFrame, window: int, tile: int = TILE) -> DataFrame:
-    """Links ``a < b`` between components of ``rows`` (as for ``neighbours``), from every prefix that more than ``window`` + 1 rows share.
-
-    The full shingle sets of all pairs from different components are
-    compared.  One side of them is outside the prefix's largest component,
-    so a group that is connected but for a few rows costs little.  Both
-    sides are dealt out in tiles of about ``tile`` shingles.
-    """
+def crowded(rows: DataFrame, window: int) -> DataFrame:
+    """``doc_id, component`` of the ``rows`` that share a prefix with more than ``window`` others, of several components."""
     width = 2 * (DEPTH + 1)
     member = rows.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*").select(
-        F.expr(f"substring(trees, tree * {width} + 1, {2 * (LEAST_DEPTH + 1)})").alias("prefix"), "doc_id", "component", "n_shingles")
-    parts = member.groupBy("prefix", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    regions = parts.groupBy("prefix").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.count("*").alias("components"),
-                                          F.max(F.struct("size", "component")).alias("most")).where(f"n > {window + 1} and components > 1")
-    regions = regions.select("prefix", F.col("most.component").alias("largest"), F.ceil((F.col("size") - F.col("most.size")) / tile).alias("lefts"),
-                             F.ceil(F.col("size") / tile).alias("rights"))
-    member = land(member.join(regions, "prefix").select("prefix", "largest", "lefts", "rights", "doc_id", "component"), "crowded")
-    member = member.join(shingles_of(member.select("doc_id"), docs), "doc_id")
+        F.expr(f"xxhash64(substring(trees, tree * {width} + 1, {2 * (LEAST_DEPTH + 1)}))").alias("prefix"), "doc_id", "component")
+    full = member.groupBy("prefix").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return member.join(full.where(f"n > {window + 1} and low < high").select("prefix"), "prefix").select("doc_id", "component").distinct()
+
+
+def rare_keys(texts: DataFrame) -> DataFrame:
+    """``key, doc_id, component, n``: the rarest quarter, and one more, of the shingles of each row of ``texts`` (doc_id, component, shingles).
+
+    Two sets that share three quarters of their union have one of these in
+    common.  That holds for any one order of all shingles, so it does no harm
+    that rarity is counted by a few bits of their hashes: the driver and
+    every task hold a table of fixed size.
+    """
+    shift = np.uint64(64 - RARITY_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for rows in batches:
+            held = np.frombuffer(b"".join(rows.column(0).to_pylist()), np.uint64)
+            total += np.bincount((held >> shift).astype(np.int64), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield batch(pa.schema([("place", pa.int64()), ("n", pa.int64())]), found, total[found])
+
+    counts = texts.select("shingles").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(1 << RARITY_BITS, np.int64)
+    table[counts["place"]] = counts["n"]
+    seen = texts.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(c, pa.int64()) for c in ("key", "doc_id", "component", "n")])
+        for rows in batches:
+            for doc_id, component, s in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), rows.column(2)):
+                s = np.frombuffer(s.as_buffer(), np.uint64)
+                keys = s[np.lexsort((s, seen.value[(s >> shift).astype(np.int64)]))[:len(s) // 4 + 1]]
+                yield batch(schema, keys.view(np.int64), np.full(len(keys), doc_id), np.full(len(keys), component), np.full(len(keys), len(s)))
+
+    return texts.select("doc_id", "component", "shingles").mapInArrow(choose, "key long, doc_id long, component long, n long")
+
+
+def rare_links(rows: DataFrame, docs: DataFrame, window: int, tile: int = TILE, tile_docs: int = TILE_DOCS) -> DataFrame:
+    """Links ``a < b`` between components of the crowded ``rows`` (as for ``neighbours``), found by their rarest shingles.
+
+    Each rare shingle that several components hold has a leader: of the
+    documents with it, the one whose hash is lowest.  All documents that share
+    such a shingle with a leader form a region, so near copies, which share
+    many, meet in few regions instead of once for every shingle.  In a region
+    full sets are compared, one side being outside its largest component.
+    Both sides are dealt out in tiles of bounded size.
+    """
+    texts = crowded(rows, window)
+    texts = land(texts, "crowded")
+    texts = land(texts.join(shingles_of(texts.select("doc_id"), docs), "doc_id"), "crowded_sets")
+    keys = land(rare_keys(texts), "rare_keys")
+    leaders = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).alias("first"))
+    member = keys.join(leaders.where("low < high").select("key", F.col("first.doc_id").alias("region")), "key").select("region", "doc_id", "component", "n").distinct()
+    member = land(member, "regions")
+    parts = member.groupBy("region", "component").agg(F.sum("n").alias("size"), F.count("*").alias("docs"))
+    regions = parts.groupBy("region").agg(F.sum("size").alias("size"), F.sum("docs").alias("docs"), F.max(F.struct("size", "component", "docs")).alias("most"))
+    tiles = lambda size, n: F.greatest(F.ceil(size / tile), F.ceil(n / tile_docs))
+    regions = regions.select("region", F.col("most.component").alias("largest"), tiles(F.col("size"), F.col("docs")).alias("rights"),
+                             tiles(F.col("size") - F.col("most.size"), F.col("docs") - F.col("most.docs")).alias("lefts"))
+    member = member.join(regions, "region").join(texts.select("doc_id", "shingles"), "doc_id")
     part = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    left = member.where("component != largest").select("prefix", part("lefts").alias("i"), every("rights").alias("j"), F.lit(True).alias("is_left"), "component", "shingles")
-    right = member.select("prefix", every("lefts").alias("i"), part("rights").alias("j"), F.lit(False).alias("is_left"), "component", "shingles")
+    left = member.where("component != largest").select("region", part("lefts").alias("i"), every("rights").alias("j"), F.lit(True).alias("is_left"), "component", "shingles")
+    right = member.select("region", every("lefts").alias("i"), part("rights").alias("j"), F.lit(False).alias("is_left"), "component", "shingles")
 
     def compare(group: pa.Table) -> pa.Table:
         is_left, component = group["is_left"].to_numpy(), group["component"].to_numpy()
@@ -187,7 +250,7 @@ def crowded_links(rows: DataFrame, docs: DataFrame, window: int, tile: int = TIL
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
         return pa.Table.from_batches([batch(PAIRS, pairs[0], pairs[1])])
 
-    return left.unionByName(right).groupBy("prefix", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return left.unionByName(right).groupBy("region", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -223,12 +286,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = land(signatures(docs), "signatures")
     same = ["n_shingles", "set_1", "set_2"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    one = signed.where("n_shingles > 0").join(classes, same).where("doc_id = first_id").select("doc_id", "n_shingles", "trees")
+    one = signed.join(classes.withColumnRenamed("first_id", "doc_id"), ["doc_id", *same]).select("doc_id", "n_shingles", "trees")
     one = land(one, "classes")
 
     near, joined = None, one.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("found")).limit(0)
     looks = [lambda rows, t=trees, w=window: confirmed(neighbours(rows, t, w), docs) for trees, window in PASSES]
-    for look in [*looks, lambda rows: crowded_links(rows, docs, PASSES[-1][1])]:
+    for look in [*looks, lambda rows: rare_links(rows, docs, PASSES[-1][1])]:
         rows = one.join(joined.toDF("doc_id", "found"), "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id"))
         more = land(look(rows), "near")
         near = more if near is None else near.unionByName(more)

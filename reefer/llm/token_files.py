@@ -1,7 +1,7 @@
 """Token-id files: a corpus as Huffman-coded ids, in the order of its document ids or another one.
 
 A folder of token files holds two Parquet tables.  ``blocks`` has one row
-for every run of whole documents of about ``BLOCK_IDS`` ids, and each row
+for every run of whole documents with about ``BLOCK_BYTES`` of text, and each row
 can be decoded alone:
 
     start        ids in the corpus before the block
@@ -30,7 +30,7 @@ from reefer.llm import huffman
 from reefer.llm.tables import batch, land
 from reefer.llm.text import WordHasher, text_blocks
 
-BLOCK_IDS = 1 << 17
+BLOCK_BYTES = 1 << 19  # of text in a block
 LONGEST_CODE = 16
 CACHED_WORDS = 1 << 21
 CACHED_IDS = 1 << 24
@@ -144,47 +144,38 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
     kind = WordTokenizer if spaces_dropped else TextTokenizer
     raw = pa.schema([("shard", pa.int32()), ("place", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.binary()),
-                     ("sizes", pa.binary()), ("ids", pa.binary())])
+                     ("sizes", pa.binary()), ("ids", pa.binary()), ("counts", pa.binary())])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, shard, place = kept_in_process(kind, definition.value), TaskContext.get().partitionId(), 0
-        keys, parts, held = [], [], 0
-
-        def block():
-            sizes = np.array([len(p) for p in parts], "<i8")
-            return batch(raw, [shard], [place], [held], [np.array(keys, "<i8").tobytes()], [sizes.tobytes()],
-                         [np.concatenate(parts).astype("<u4").tobytes()])
-
+        total = np.zeros(end_id + 1, np.int64)
         for rows in batches:
-            for low, high, data, offsets in text_blocks(rows.column(1)):
+            for low, high, data, offsets in text_blocks(rows.column(1), BLOCK_BYTES):
                 ids, bounds = tokenizer.encode(data, offsets)
-                for key, a, b in zip(rows.column(0)[low:high].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-                    keys.append(key)
-                    parts.append(np.r_[ids[a:b], np.uint32(end_id)])
-                    held += b - a + 1
-                    if held >= BLOCK_IDS:
-                        yield block()
-                        place += held
-                        keys, parts, held = [], [], 0
-        if keys:
-            yield block()
+                ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+                found = np.bincount(ids, minlength=len(total))
+                found[:len(total)] += total
+                total = found
+                # Two bytes hold most vocabularies' ids; readers tell by the size.
+                packed = ids.astype("<u2") if len(total) <= 1 << 16 else ids
+                yield batch(raw, [shard], [place], [len(ids)], [rows.column(0)[low:high].cast(pa.int64()).to_numpy(zero_copy_only=False).astype("<i8").tobytes()],
+                            [(np.diff(bounds) + 1).astype("<i8").tobytes()], [packed.tobytes()], [None])
+                place += len(ids)
+        yield batch(raw, [shard], [None], [0], [None], [None], [None], [total.tobytes()])
 
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    blocks = land(ordered.mapInArrow(tokenize, "shard int, place long, n_ids long, doc_ids binary, sizes binary, ids binary"), "ids")
+    landed = land(ordered.mapInArrow(tokenize, "shard int, place long, n_ids long, doc_ids binary, sizes binary, ids binary, counts binary"), "ids")
+    blocks = landed.where("place is not null")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for x in rows.column(0):
-                found = np.bincount(np.frombuffer(x.as_buffer(), "<u4"))
-                if len(found) > len(total):
-                    total, found = found, total
-                total[:len(found)] += found
-        ids = np.flatnonzero(total)
-        yield batch(pa.schema([("id", pa.int64()), ("n", pa.int64())]), ids, total[ids])
+                total = np.frombuffer(x.as_buffer(), np.int64)
+                ids = np.flatnonzero(total)
+                yield batch(pa.schema([("id", pa.int64()), ("n", pa.int64())]), ids, total[ids])
 
     # One row for each id of the vocabulary, and one for each written shard.
-    counts = blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = landed.where("counts is not null").select("counts").mapInArrow(spread, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     dense = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     dense[counts["id"]] = counts["n"]
     lengths = huffman.code_lengths(dense, max(LONGEST_CODE, int(np.ceil(np.log2(max(2, len(counts)))))))
@@ -197,7 +188,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         lengths, codes, before = plan.value
         for rows in batches:
             for shard, place, doc_ids, sizes, ids in zip(*(rows.column(k) for k in range(5))):
-                payload, marks = huffman.encode(np.frombuffer(ids.as_buffer(), "<u4"), lengths, codes)
+                width = len(ids.as_buffer()) // max(1, int(np.frombuffer(sizes.as_buffer(), "<i8").sum()))
+                payload, marks = huffman.encode(np.frombuffer(ids.as_buffer(), f"<u{width or 4}"), lengths, codes)
                 yield batch(coded, [before[shard.as_py()] + place.as_py()], [doc_ids.as_py()], [sizes.as_py()], [marks.astype("<i8").tobytes()], [payload])
 
     (blocks.select("shard", "place", "doc_ids", "sizes", "ids")

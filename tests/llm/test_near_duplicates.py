@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from reefer.llm.near_duplicates import common_counts, crowded_links, near_duplicates, signatures
+from reefer.llm.near_duplicates import common_counts, near_duplicates, rare_keys, rare_links, signatures
 from reefer.llm.vector_duplicates import near_vectors
 
 
@@ -70,9 +70,34 @@ def test_tiles_of_a_crowded_region_give_the_same_links(spark):
     texts = [" ".join(f"c{k}" for k in range(100)) + f" own{i // 2} more{i // 2} last{i}" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = signatures(docs).withColumn("component", F.when(F.col("doc_id") < 30, 0).otherwise(F.col("doc_id")))
-    links = lambda **more: sorted(tuple(r) for r in crowded_links(rows, docs, **more).collect())
-    assert links(window=16) == links(window=16, tile=900) == [(a, b) for a in (0, *range(30, 40)) for b in range(30, 40) if a < b]
-    assert links(window=39) == []
+    links = lambda **more: {tuple(r) for r in rare_links(rows, docs, **more).collect()}
+    whole = {(a, b) for a in (0, *range(30, 40)) for b in range(30, 40) if a < b}
+    assert links(window=16) == links(window=16, tile=900) == links(window=16, tile_docs=7) == whole
+    assert links(window=39) == set()
+
+
+def test_rare_shingles_of_linked_sets_meet(spark):
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 2**62, n, dtype=np.uint64)) for n in rng.integers(1, 60, 60)]
+    rows = []
+    for i, s in enumerate(sets):
+        size = len(s)
+        gone = (size - -(-3 * size // 4)) if i % 2 else 0  # as many as a link allows
+        rows += [(2 * i, i, s.tobytes()), (2 * i + 1, i, rng.permutation(s)[gone:].tobytes())]
+    keys = {}
+    for r in rare_keys(spark.createDataFrame(rows, "doc_id long, component long, shingles binary")).collect():
+        keys.setdefault(r["doc_id"], set()).add(r["key"])
+    assert all(len(keys[2 * i]) == len(s) // 4 + 1 and keys[2 * i] & keys[2 * i + 1] for i, s in enumerate(sets))
+
+
+def test_many_short_texts_with_one_greeting(spark):
+    draw = random.Random(1)
+    rows = [(i, f"good morning to you all {draw.randrange(4000)}") for i in range(20_000)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    first = {}
+    for i, text in rows:
+        first.setdefault(text, i)
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: first[text] for i, text in rows}
 
 
 def test_repeated_rows_and_an_empty_table(spark):
