@@ -45,7 +45,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     sizes = land(docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size")), "sizes")
-    return mixing.mix_report(sizes, sizes, mixing.plan_mix(sizes))
+    return mixing.mix_report(sizes, mixing.plan_mix(sizes))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

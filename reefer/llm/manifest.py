@@ -11,10 +11,10 @@ until one node remains.  No task sees more than one block.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reefer.llm.tables import land
+from reefer.llm.tables import land, numbered
 
 FAN, DIGEST, LEVELS = 8, 64, 3
 BLOCK = FAN**LEVELS
@@ -46,21 +46,6 @@ def fold(leaf: Column, path: Column) -> Column:
     return F.aggregate(path, leaf, lambda node, s: F.sha2(F.concat(s["left"], node, s["right"]), 256))
 
 
-def numbered(rows: DataFrame, group: str, order: tuple[str, ...]) -> DataFrame:
-    """``rows`` with their ``place`` in their group, from 0, and the group's ``size``.
-
-    Rows are dealt out by ranges of group and order, so a large group
-    spreads over tasks; only one count per task and group is added up.
-    """
-    rows = land(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn("at", F.monotonically_increasing_id()), "ordered")
-    part = F.shiftright("at", 33)
-    own = Window.partitionBy("g")
-    parts = rows.groupBy(F.col(group).alias("g"), part.alias("part")).agg(F.min("at").alias("first"), F.count("*").alias("n")).select(
-        "g", "part", (F.sum("n").over(own.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"), F.sum("n").over(own).alias("size"))
-    return (rows.join(parts, rows[group].eqNullSafe(parts["g"]) & (part == parts["part"]))
-            .select(*(rows[c] for c in rows.columns if c != "at"), (F.col("at") + F.col("shift")).alias("place"), "size"))
-
-
 def grow(nodes: DataFrame) -> DataFrame:
     """Blocks of the trees over ``nodes`` (tree, place, size, node, and doc_id to keep).
 

@@ -1,34 +1,41 @@
 """Mix sources to target weights with exact quotas for every output shard.
 
-Every source is cut into blocks by a hash of the document id.  The blocks
-that fill a source's target are its quota.  A splitting tree then halves
-the range of output shards again and again, and at every fork draws from a
-multivariate hypergeometric distribution how many blocks of each source go
-left, so that all quotas are met exactly and every shard looks like the
-whole.  Each shard takes its number of blocks from a random order of the
-source's blocks and shuffles their documents.  What the driver handles are
-sources, blocks and shards, never documents.
+Every source is cut into blocks by a hash of the document id, and its blocks
+stand in a permuted order.  As many of them as fill the source's target are
+its quota.  A splitting tree then halves the range of output shards again
+and again.  At every fork a multivariate hypergeometric draw decides how
+many blocks of each source go left, so that all quotas are met exactly and
+every shard looks like the whole.  The tree first splits groups of sources,
+then every group's share among its sources, as one Spark task each.  A shard
+draws its number of blocks from where the shard before it stopped in the
+source's order, and shuffles their documents.  The driver sees groups of
+sources and shards, never sources or documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCKS = 256  # of each source, and parts of a block that is split
+from reefer.llm.tables import land, numbered
+
+BLOCKS = 1024  # of each source
 MOST_COPIES = 3
 SHARD_WORDS = 50_000_000
+LEAST_SHARDS, MOST_SHARDS = 8, 4096
+GROUPS = 256  # of sources, that the first part of the tree splits
 WEIGHTS = (1.0, 2.0, 3.0)
+MIX_COLUMNS = ("mix_copy", "mix_shard", "mix_place")
 
 
 class Mix(NamedTuple):
-    targets: pd.DataFrame  # source, words, target
-    draws: pd.DataFrame  # source, block, part (-1: the whole block), copy, shard
-    shards: int
+    blocks: DataFrame  # source, block, source_size, target, times: every block and how often it is taken
+    draws: DataFrame  # source, block, mix_copy, mix_shard
 
 
 def n_words(text: Column) -> Column:
@@ -36,114 +43,126 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def part_of(level: int, seed: int) -> Column:
-    """The block (level 0) of a document in its source, or its part of that block (level 1)."""
-    return F.pmod(F.xxhash64(F.lit(seed + level), "doc_id"), F.lit(BLOCKS)).cast("int")
-
+def block_of(seed: int) -> Column:
+    """The block of a document in its source."""
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).cast("int")
 
-def fill_targets(sizes: list[float], weights: list[float], most: float = MOST_COPIES) -> list[float]:
-    """Share the total of ``sizes`` by weight; what exceeds ``most`` times a size goes to the others."""
-    total, targets, open_ = float(sum(sizes)), [0.0] * len(sizes), set(range(len(sizes)))
-    while open_:
-        rest = total - sum(t for i, t in enumerate(targets) if i not in open_)
-        weight = sum(weights[i] for i in open_)
-        full = {i for i in open_ if rest * weights[i] / weight > most * sizes[i]}
-        for i in open_:
-            targets[i] = most * sizes[i] if i in full else rest * weights[i] / weight
-        if not full:
-            break
-        open_ -= full
-    return targets
 
+def fill_targets(sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+    """``sources`` (words, weight) with a ``target``: all words shared by weight; what exceeds ``most`` times a source's words goes to the others."""
+    full, rate = F.col("words") * most, None
+    while True:
+        capped = F.lit(False) if rate is None else full < F.col("weight") * rate
+        total, held, weight = sources.agg(F.sum("words"), F.sum(F.when(capped, full)), F.sum(F.when(~capped, F.col("weight")))).first()
+        new = ((total or 0) - (held or 0)) / weight if weight else rate or 0.0
+        if rate is not None and new <= rate * (1 + 1e-12):
+            return sources.withColumn("target", F.least(full, F.col("weight") * rate).cast("double"))
+        rate = new
 
-def fitting(sizes: np.ndarray, room: float, rng: np.random.Generator) -> tuple[list[int], float]:
-    """Blocks in random order as long as they fit, and the room that stays."""
-    taken = []
-    for i in rng.permutation(np.flatnonzero(sizes)).tolist():
-        if sizes[i] <= room:
-            taken.append(i)
-            room -= sizes[i]
-    return taken, room
 
+def split_quotas(quotas: np.ndarray, rooms: np.ndarray, rng: np.random.Generator, first: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """How many blocks each shard gets: its number, places in ``quotas``, and their blocks, where there are any.
 
-def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """How many blocks of each source every shard gets: a row for each shard."""
-    if shards == 1:
-        return quotas[None]
-    left = shards // 2
-    part = rng.multivariate_hypergeometric(quotas, int(quotas.sum()) * left // shards, method="marginals")
-    return np.concatenate([split_quotas(part, left, rng), split_quotas(quotas - part, shards - left, rng)])
+    ``rooms`` are the blocks that the shards from ``first`` on hold in all.
+    """
+    own = np.flatnonzero(quotas)
+    if len(rooms) == 1:
+        yield first, own, quotas[own]
+    elif len(own):
+        half = len(rooms) // 2
+        left = rng.multivariate_hypergeometric(quotas[own], int(rooms[:half].sum()), method="marginals")
+        for part, some, start in ((left, rooms[:half], first), (quotas[own] - left, rooms[half:], first + half)):
+            for shard, places, blocks in split_quotas(part, some, rng, start):
+                yield shard, own[places], blocks
+
+
+def choose_blocks(blocks: DataFrame) -> DataFrame:
+    """``blocks`` (number, order, size, words, target) with ``times``: how often each is taken to come near its source's target.
+
+    A target takes its source whole as often as it can.  What is left is
+    filled in the permuted order, then with later blocks that still fit, and
+    at last with one more if that comes nearer.
+    """
+    source = Window.partitionBy("number")
+    inorder = source.orderBy("order", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.when(F.col("words") > 0, F.least(F.floor(F.col("target") / F.col("words")), F.lit(MOST_COPIES))).otherwise(0)
+    blocks = blocks.withColumn("whole", whole).withColumn("room", F.col("target") - F.col("whole") * F.col("words")).withColumn("extra", F.lit(False))
+    for _ in range(3):
+        fits = ~F.col("extra") & (F.col("size") > 0) & (F.col("size") <= F.col("room"))
+        blocks = blocks.withColumn("run", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(inorder)).withColumn("new", fits & (F.col("run") <= F.col("room")))
+        blocks = (blocks.withColumn("room", F.col("room") - F.sum(F.when(F.col("new"), F.col("size")).otherwise(0)).over(source))
+                  .withColumn("extra", F.col("extra") | F.col("new")))
+    least = F.min(F.when(~F.col("extra") & (F.col("size") > 0), F.struct("size", "order", "block"))).over(source)
+    nearer = (F.col("whole") < MOST_COPIES) & (F.col("least.size") < 2 * F.col("room")) & (F.col("least.block") == F.col("block"))
+    taken = F.col("extra") | F.coalesce(nearer, F.lit(False))
+    times = F.when(F.col("size") > 0, F.col("whole") + taken.cast("int")).otherwise(0)
+    return blocks.withColumn("least", least).withColumn("times", times.cast("int")).drop("whole", "room", "extra", "run", "new", "least")
 
 
 def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 1) -> Mix:
     """Targets and block draws for ``sizes`` (doc_id, source, size).
 
     Sources, in code-point order with NULL last, take the weights in turn.
+    An empty table gives an empty mix.
     """
-    cut = sizes.select("source", part_of(0, seed).alias("block"), part_of(1, seed).alias("part"), "size")
-    blocks = cut.groupBy("source", "block").agg(F.sum("size").alias("size")).toPandas()
-    names = sorted((s for s in blocks["source"].unique() if s is not None), key=str) + [None] * bool(blocks["source"].isna().any())
-    table = np.zeros((len(names), BLOCKS), np.int64)
-    place = {s: i for i, s in enumerate(names)}
-    table[[place[s] for s in blocks["source"]], blocks["block"]] = blocks["size"]
-    words = table.sum(axis=1)
-    targets = fill_targets(words.tolist(), [weights[i % len(weights)] for i in range(len(names))])
-
-    rng, draws, split = np.random.default_rng(seed), [[] for _ in names], {}
-    for i, target in enumerate(targets):
-        copies = min(MOST_COPIES, int(target // words[i])) if words[i] else 0
-        taken, room = fitting(table[i], target - copies * words[i], rng) if words[i] else ([], 0.0)
-        draws[i] = [(b, -1, c) for c in range(copies) for b in np.flatnonzero(table[i]).tolist()] + [(b, -1, copies) for b in taken]
-        left = np.setdiff1d(np.flatnonzero(table[i]), taken)
-        if room >= 1 and len(left):
-            split[i] = int(left[np.argmax(table[i][left])]), room, copies
-    if split:  # one more block of a source is filled in part
-        chosen = F.lit(False)
-        for i, (block, _, _) in split.items():
-            chosen |= F.col("source").eqNullSafe(F.lit(names[i])) & (F.col("block") == block)
-        for source, rows in cut.where(chosen).groupBy("source", "part").agg(F.sum("size").alias("size")).toPandas().groupby("source", dropna=False):
-            i = place[None if pd.isna(source) else source]
-            parts = np.zeros(BLOCKS, np.int64)
-            parts[rows["part"]] = rows["size"]
-            block, room, copies = split[i]
-            taken, room = fitting(parts, room, rng)
-            left = np.setdiff1d(np.flatnonzero(parts), taken)
-            if len(left) and copies < MOST_COPIES and parts[left].min() < 2 * room:
-                taken.append(int(left[np.argmin(parts[left])]))  # nearer with it than without
-            draws[i] += [(block, p, copies) for p in taken]
-
-    shards = max(1, min(int(sum(targets) // SHARD_WORDS), sum(map(len, draws))))
-    quotas = split_quotas(np.array([len(d) for d in draws], np.int64), shards, rng)
-    rows = []
-    for i, name in enumerate(names):
-        to = np.repeat(np.arange(shards), quotas[:, i])
-        rows += [(name, *draws[i][k], int(s)) for k, s in zip(rng.permutation(len(draws[i])).tolist(), to)]
-    return Mix(pd.DataFrame({"source": names, "words": words, "target": targets}), pd.DataFrame(rows, columns=["source", "block", "part", "copy", "shard"]), shards)
+    spark = sizes.sparkSession
+    blocks = land(sizes.groupBy("source", block_of(seed).alias("block")).agg(F.sum("size").alias("size")), "blocks")
+    sources = blocks.groupBy("source").agg(F.sum("size").alias("words")).withColumn("all", F.lit(0)).withColumn("unnamed", F.col("source").isNull())
+    sources = numbered(sources, "all", ("unnamed", "source")).withColumnRenamed("place", "number")
+    sources = land(sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("number") % len(weights) + 1).cast("int"))), "sources")
+    sources = fill_targets(sources).select(F.col("source").alias("name"), "number", "words", "target")
+    blocks = blocks.join(sources, blocks["source"].eqNullSafe(sources["name"])).drop("name").withColumn("order", F.xxhash64(F.lit(seed + 1), "number", "block"))
+    blocks = land(choose_blocks(blocks), "quotas")
+
+    group = F.pmod(F.xxhash64("number"), F.lit(GROUPS)).cast("int").alias("group")
+    totals = blocks.groupBy(group).agg(F.sum("times").alias("n"), F.sum(F.col("times") * F.col("size")).alias("words")).toPandas()
+    quotas = np.zeros(GROUPS, np.int64)
+    quotas[totals["group"]] = totals["n"]
+    shards = int(min(MOST_SHARDS, max(LEAST_SHARDS, totals["words"].sum() // SHARD_WORDS, 1), max(1, quotas.sum())))
+    even = np.diff(np.arange(shards + 1) * int(quotas.sum()) // shards)
+    rooms = np.zeros((GROUPS, shards), np.int64)
+    for shard, places, n in split_quotas(quotas, even, np.random.default_rng(seed)):
+        rooms[places, shard] = n
+    held = spark.sparkContext.broadcast(rooms)
+
+    def split(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("number")
+        parts = list(split_quotas(rows["quota"].to_numpy(np.int64), held.value[key[0]], np.random.default_rng([seed, key[0]])))
+        return pd.DataFrame({"number": np.concatenate([rows["number"].to_numpy()[places] for _, places, _ in parts]),
+                             "mix_shard": np.concatenate([np.full(len(n), shard, np.int32) for shard, _, n in parts]), "n": np.concatenate([n for _, _, n in parts])})
+
+    own = blocks.where("times > 0").groupBy("number").agg(F.sum("times").alias("quota"))
+    shares = own.select("number", "quota", group).groupBy("group").applyInPandas(split, "number long, mix_shard int, n long")
+    upto = F.sum("n").over(Window.partitionBy("number").orderBy("mix_shard"))
+    places = shares.withColumn("upto", upto).select("number", "mix_shard", F.explode(F.sequence(F.col("upto") - F.col("n"), F.col("upto") - 1)).alias("k"))
+    drawn = blocks.where("times > 0").select("number", "source", "block", "order", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("mix_copy"))
+    drawn = drawn.withColumn("k", F.row_number().over(Window.partitionBy("number").orderBy("mix_copy", "order", "block")).cast("long") - 1)
+    draws = land(drawn.join(places, ["number", "k"]).select("source", "block", "mix_copy", "mix_shard"), "draws")
+    return Mix(blocks.select("source", "block", F.col("words").alias("source_size"), "target", "times"), draws)
 
 
 def draw_mix(docs: DataFrame, mix: Mix, seed: int = 1) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with ``mix_shard``, ``mix_copy`` and ``mix_place``.
 
     A document can be taken up to three times and is always taken whole.
-    Rows come shuffled within their shards; further columns stay.  Rerunning
-    gives the same mix.
+    Rows come shuffled within their shards; further columns stay, but for
+    those of an earlier mix.  Rerunning gives the same mix.
     """
-    spark = docs.sparkSession
-    draws = spark.createDataFrame([(None if pd.isna(r[0]) else r[0], *map(int, r[1:])) for r in mix.draws.itertuples(index=False)],
-                                  "s string, b int, p int, mix_copy int, mix_shard int")
-    rows = docs.join(draws, docs["source"].eqNullSafe(draws["s"]) & (part_of(0, seed) == draws["b"]) & draws["p"].isin(-1, part_of(1, seed)))
+    kept = [c for c in docs.columns if c not in MIX_COLUMNS]
+    draws = mix.draws.select(F.col("source").alias("s"), F.col("block").alias("b"), "mix_copy", "mix_shard")
+    docs = docs.select(*kept, F.struct("source", block_of(seed).alias("block")).alias("from_"))
+    rows = docs.join(draws, docs["from_.source"].eqNullSafe(draws["s"]) & (docs["from_.block"] == draws["b"]))
     place = F.xxhash64(F.lit(seed), "mix_shard", "doc_id", "mix_copy").alias("mix_place")
-    return (rows.select(*(docs[c] for c in docs.columns), "mix_copy", "mix_shard", place)
+    return (rows.select(*kept, "mix_copy", "mix_shard", place)
             .repartitionByRange("mix_shard", "mix_place").sortWithinPartitions("mix_shard", "mix_place"))
 
 
-def mix_report(docs: DataFrame, sizes: DataFrame, mix: Mix, seed: int = 1) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` of every document: what the mix takes of it, repeats counted."""
-    spark = docs.sparkSession
-    targets = spark.createDataFrame([(None if pd.isna(s) else s, int(w), float(t)) for s, w, t in mix.targets.itertuples(index=False)],
-                                    "s string, source_size long, target double")
-    taken = draw_mix(docs.select("doc_id", "source").distinct(), mix, seed).groupBy("doc_id", "source").agg(F.count("*").alias("times"))
-    taken = taken.select(F.col("doc_id").alias("d"), F.col("source").alias("t"), "times")
-    return (sizes.join(taken, (sizes["doc_id"] == taken["d"]) & sizes["source"].eqNullSafe(taken["t"]), "left")
-            .join(targets, sizes["source"].eqNullSafe(targets["s"]), "left")
-            .select(sizes["doc_id"], "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
+def mix_report(sizes: DataFrame, mix: Mix, seed: int = 1) -> DataFrame:
+    """``doc_id, size, source_size, target, taken`` of every document of ``sizes``: what the mix takes of it, repeats counted."""
+    # The draws themselves tell how often a block is taken.
+    times = mix.draws.groupBy("source", "block").agg(F.count("*").alias("n"))
+    blocks = mix.blocks.alias("b").join(times.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")) & (F.col("b.block") == F.col("t.block")), "left").select(
+        F.col("b.source").alias("s"), F.col("b.block").alias("b"), "source_size", "target", F.coalesce("n", F.lit(0)).alias("n"))
+    rows = sizes.select("doc_id", "size", "source", block_of(seed).alias("block"))
+    return (rows.join(blocks, rows["source"].eqNullSafe(blocks["s"]) & (rows["block"] == blocks["b"]))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("n")).alias("taken")))

@@ -1,15 +1,32 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reefer.llm import contamination, mixing, preferences, url_rules
 
 
-def test_targets_stop_at_three_times_their_source():
-    assert mixing.fill_targets([100, 100, 100], [1, 2, 3]) == pytest.approx([50, 100, 150])
-    assert mixing.fill_targets([1000, 10, 100], [1, 2, 3]) == pytest.approx([780, 30, 300])
-    assert mixing.fill_targets([], []) == []
+def targets(sizes, weights):
+    """Share all sizes by weight; whatever exceeds three times a size is shared again among the others."""
+    out, full = [], set()
+    while True:
+        rest, weight = sum(sizes) - sum(3 * sizes[i] for i in full), sum(w for i, w in enumerate(weights) if i not in full)
+        out = [3 * s if i in full else rest * w / weight for i, (s, w) in enumerate(zip(sizes, weights))]
+        more = {i for i, s in enumerate(sizes) if out[i] > 3 * s} - full
+        if not more:
+            return out
+        full |= more
+
+
+@pytest.mark.parametrize("sizes, weights, want", [
+    ([100, 100, 100], [1, 2, 3], [50, 100, 150]), ([1000, 10, 100], [1, 2, 3], [780, 30, 300]), ([0, 0], [1, 2], [0, 0]),
+    ([5, 90, 1, 1, 400, 0], [1, 2, 3, 1, 2, 3], [15, 238, 3, 3, 238, 0])])
+def test_targets_stop_at_three_times_their_source(spark, sizes, weights, want):
+    sources = spark.createDataFrame(list(zip(range(9), sizes, map(float, weights))), "number int, words long, weight double")
+    assert [r["target"] for r in mixing.fill_targets(sources).orderBy("number").collect()] == pytest.approx(want)
+    assert targets(sizes, weights) == pytest.approx(want)
 
 
 def test_mix_meets_targets_and_reruns_agree(spark):
@@ -20,32 +37,47 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, source string, size int")
     sizes = docs.select("doc_id", "source", mixing.n_words(docs["text"]).alias("size"))
     mix = mixing.plan_mix(sizes)
-    found = {r["doc_id"]: r for r in mixing.mix_report(docs, sizes, mix).collect()}
+    found = {r["doc_id"]: r for r in mixing.mix_report(sizes, mix).collect()}
     words = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))
     assert all(found[d]["size"] == words(t) for d, t, _ in rows)
     ordered = ["a", "b", "é", None]
     total = [sum(words(t) for _, t, s in rows if s == name) for name in ordered]
-    for name, size, target in zip(ordered, total, mixing.fill_targets(total, [1, 2, 3, 1])):
+    for name, size, target in zip(ordered, total, targets(total, [1, 2, 3, 1])):
         own = [found[d] for d, _, s in rows if s == name]
         assert own[0]["source_size"] == size and own[0]["target"] == pytest.approx(target)
         assert abs(sum(r["taken"] for r in own) - target) < 0.01 * target + 5
         assert all(r["taken"] in {k * r["size"] for k in range(4)} for r in own)
-    again = mixing.mix_report(docs, sizes, mixing.plan_mix(sizes)).collect()
+    again = mixing.mix_report(sizes, mixing.plan_mix(sizes)).collect()
     assert {r["doc_id"]: r for r in again} == found
     drawn = mixing.draw_mix(docs, mix)
-    assert drawn.columns[:4] == docs.columns and drawn.count() == sum(r["taken"] // r["size"] for r in found.values() if r["size"])
+    assert drawn.columns[:4] == docs.columns and mixing.draw_mix(drawn, mix).columns == drawn.columns
+    copies = drawn.select("doc_id", "mix_copy", "mix_shard").collect()
+    assert len(set(r[:2] for r in copies)) == len(copies) == sum(r["taken"] // r["size"] for r in found.values() if r["size"]) + sum(
+        r["doc_id"] >= 5000 and not found[r["doc_id"]]["size"] for r in copies)
+    shards = [r["n"] for r in mix.draws.groupBy("mix_shard").agg(F.count("*").alias("n")).collect()]
+    assert len(shards) == mixing.LEAST_SHARDS and max(shards) - min(shards) <= 1
 
 
 def test_quotas_are_split_exactly():
-    import numpy as np
-    quotas = np.array([900, 50, 3, 0])
-    shards = mixing.split_quotas(quotas, 7, np.random.default_rng(1))
-    assert (shards.sum(axis=0) == quotas).all() and set(shards.sum(axis=1)) <= {136, 137}
+    quotas, rooms = np.array([900, 50, 3, 0, 47]), np.array([140, 150, 0, 10, 300, 250, 150])
+    table = np.zeros((7, 5), int)
+    for shard, places, n in mixing.split_quotas(quotas, rooms, np.random.default_rng(1)):
+        table[shard, places] = n
+    assert (table.sum(axis=0) == quotas).all() and (table.sum(axis=1) == rooms).all()
+
+
+def test_thousands_of_sources(spark):
+    sizes = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 5000).alias("source"), (F.col("id") % 90 + 10).alias("size"))
+    found = mixing.mix_report(sizes, mixing.plan_mix(sizes)).toPandas()
+    by = found.groupby(found["doc_id"] % 5000).agg({"taken": "sum", "target": "first", "size": "max"})
+    assert len(found) == 9000 and (abs(by["taken"] - by["target"]) <= by["size"]).all()
 
 
 def test_empty_mix(spark):
     sizes = spark.createDataFrame([], "doc_id long, source string, size long")
-    assert mixing.mix_report(sizes, sizes, mixing.plan_mix(sizes)).count() == 0
+    assert mixing.mix_report(sizes, mixing.plan_mix(sizes)).count() == 0
+    sizes = spark.createDataFrame([(1, None, 0), (2, "a", 0)], "doc_id long, source string, size long")
+    assert sorted(tuple(r) for r in mixing.mix_report(sizes, mixing.plan_mix(sizes)).collect()) == [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0)]
 
 
 URLS = [
