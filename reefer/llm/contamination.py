@@ -3,7 +3,8 @@
 Fixed masks hash six words out of a window and ignore the others, so a
 passage is still found when words in it were replaced.  The windows of all
 documents are joined to those of the benchmark by hash; the words around
-every hit then decide how much of the benchmark item is really there.
+every hit then decide how much of the benchmark item is really there.  Items
+shorter than the longest mask are looked up as they stand.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from reefer.llm.membership import KeyFilter
 from reefer.llm.tables import batch, land
-from reefer.llm.text import STEP, WordHasher, mix, text_blocks
+from reefer.llm.text import STEP, WordHasher, mix, runs, text_blocks
 
 # 1: the word counts, 0: any word will do.
 MASKS = ("1110111", "1111011", "11011011", "1100110011")
+SHORT = max(map(len, MASKS))  # items of fewer words have to agree in all of them
 LEAST_WORDS = 13
 LEAST_SHARE = 0.8
 
@@ -35,6 +37,11 @@ def masked(hashes: np.ndarray, mask: int) -> np.ndarray:
     return mix(total)
 
 
+def windows_of(hashes: np.ndarray, shape: int) -> tuple[int, np.ndarray]:
+    """Width and hashes of all windows under a mask (its number) or of all ``-shape`` words in a row."""
+    return (-shape, runs(hashes, -shape) ^ np.uint64(-shape)) if shape < 0 else (len(MASKS[shape]), masked(hashes, shape))
+
+
 def overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
     """Words that agree when the item starts at ``shift``, and where in ``words`` they begin.
 
@@ -53,7 +60,7 @@ def overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
 
 
 def item_words(benchmark: DataFrame) -> DataFrame:
-    """``item_id, n_words, words`` of every different item that is long enough to be told from chance."""
+    """``item_id, n_words, words`` of every different item with words."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -65,7 +72,7 @@ def item_words(benchmark: DataFrame) -> DataFrame:
                             [len(p) for p in parts], [p.tobytes() for p in parts])
 
     words = benchmark.select("item_id", "text").mapInArrow(split, "item_id long, n_words long, words binary")
-    return words.where(f"n_words >= {max(map(len, MASKS))}").groupBy("n_words", "words").agg(F.min("item_id").alias("item_id"))
+    return words.where("n_words > 0").groupBy("n_words", "words").agg(F.min("item_id").alias("item_id"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -75,20 +82,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the item agree, with at most one other word among three.  A-Z count
     as a-z.  ``n_words`` is the number of words that agree and ``at_word``
     the first one's place in the document, from 0.  Of equal items the
-    smallest item_id is named.  Items of fewer than ten words are left out:
-    they are everyday phrases.  NULL and empty texts hold nothing and are
-    held by nothing; without documents or items the result is empty.
-    Further columns are ignored.
+    smallest item_id is named.  Items of fewer than ten words are held where
+    all their words stand in a row, so everyday phrases among them are found
+    in many documents.  NULL and empty texts hold nothing and are held by
+    nothing; without documents or items the result is empty.  Further columns
+    are ignored.
     """
     items = land(item_words(benchmark), "items")
     longest = items.agg(F.max("n_words")).first()[0] or 0
+    shapes = [-r["n_words"] for r in items.where(f"n_words < {SHORT}").select("n_words").distinct().collect()] + list(range(len(MASKS)))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for item_id, words in zip(rows.column(0).to_pylist(), rows.column(1)):
                 words = np.frombuffer(words.as_buffer(), np.uint64)
-                for m in range(len(MASKS)):
-                    found = masked(words, m)
+                for shape in range(len(MASKS)) if len(words) >= SHORT else (-len(words),):
+                    _, found = windows_of(words, shape)
                     yield batch(pa.schema([("window", pa.int64()), ("item_id", pa.int64()), ("item_at", pa.int64())]),
                                 found.view(np.int64), [item_id] * len(found), np.arange(len(found)))
 
@@ -102,11 +111,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for low, _, data, offsets in text_blocks(rows.column(1)):
                 words = hasher.words(data, offsets)
                 hits, keys = [], []
-                for m in range(len(MASKS)):
-                    h = masked(words.hashes, m)
+                for shape in shapes:
+                    width, h = windows_of(words.hashes, shape)
                     i = known.passing(h)
                     doc = np.searchsorted(words.bounds, i, "right") - 1
-                    i = i[i + len(MASKS[m]) <= words.bounds[doc + 1]]
+                    i = i[i + width <= words.bounds[doc + 1]]
                     hits.append(i)
                     keys.append(h[i])
                 at, key = np.concatenate(hits), np.concatenate(keys)
@@ -132,7 +141,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for doc_id, base, item_id, shift, words, item in zip(*(rows.column(k) for k in range(6))):
                 item = np.frombuffer(item.as_buffer(), np.uint64)
                 n, at = overlap(np.frombuffer(words.as_buffer(), np.uint64), item, shift.as_py())
-                if n >= min(LEAST_WORDS, LEAST_SHARE * len(item)):
+                if n >= (min(LEAST_WORDS, LEAST_SHARE * len(item)) if len(item) >= SHORT else len(item)):
                     out.append((doc_id.as_py(), item_id.as_py(), n, base.as_py() + at))
             yield batch(pa.schema([(c, pa.int64()) for c in ("doc_id", "item_id", "n_words", "at_word")]), *(map(list, zip(*out)) if out else [[]] * 4))
 

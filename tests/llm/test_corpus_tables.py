@@ -129,6 +129,36 @@ def test_passages_with_replaced_words_are_found(spark):
     assert contamination.contaminated(docs.limit(0), bench).count() == contamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_items_of_every_length_against_all_places(spark):
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(40)]
+    bench = [(i, " ".join(draw.choices(words, k=1 + i % 16))) for i in range(120)]
+    docs = []
+    for i in range(150):
+        text = draw.choices(words, k=draw.choice([0, 2, 30, 90]))
+        for _ in range(draw.choice([0, 1, 3])):
+            at, item = draw.randrange(len(text) + 1), draw.choice(bench)[1].upper().split()
+            if len(item) >= 15 and draw.random() < 0.5:
+                item[7] = "other"
+            text[at:at] = item
+        docs.append((i, "\t".join(text)))
+    found = {(r["doc_id"], r["item_id"]): r for r in contamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string")).collect()}
+    first = {}
+    for i, text in bench:
+        first.setdefault(text, i)
+    want = {}
+    for d, text in docs:
+        held = text.lower().split()
+        for text, i in first.items():
+            item = text.split()
+            same = max((sum(a == b for a, b in zip(held[k:k + len(item)], item)) for k in range(len(held) - len(item) + 1)), default=0)
+            if same >= (len(item) if len(item) < 10 else min(13, 0.8 * len(item))):
+                want[d, i] = same
+    assert len({i for _, i in want}) > 60 and any(same < len(bench[i][1].split()) for (_, i), same in want.items())
+    assert {k: r["n_words"] for k, r in found.items()} == want
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up chat turns for the test.
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Why?"), (1, 3, "assistant", "Because."), (2, 0, "user", None), (3, 0, "user", "Alone")]
