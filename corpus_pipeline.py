@@ -14,6 +14,8 @@ from reefer.llm import contamination, jobs, mixing, near_duplicates, quality, to
 from reefer.llm.tables import land
 from reefer.session import run_dir
 
+LEAST_PASSAGE = 7
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without documents that the quality model rejects."""
@@ -28,8 +30,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Without documents that hold passages of the benchmark."""
-    found = contamination.contaminated(docs, jobs.read(spark, root, "benchmark")).select("doc_id").distinct()
+    """Without documents that hold passages of the benchmark of at least ``LEAST_PASSAGE`` words; shorter ones are everyday phrases."""
+    held = contamination.contaminated(docs, jobs.read(spark, root, "benchmark"))
+    found = held.where(f"n_words >= {LEAST_PASSAGE}").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
