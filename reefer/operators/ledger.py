@@ -394,22 +394,32 @@ def run_ledger(mv: DataFrame, first_ids: DataFrame, carried: DataFrame, month_st
 
 # --------------------------------------------------------------------------- stock folds
 
+FOLD_CHUNK = 256  # movements whose states are gathered before they join the day's
+
+
 def _day_fold(mv: DataFrame, init: Column, step, fields: list[str]) -> DataFrame:
     """Fold each key-day's movements in order with ``step(acc, x) -> acc``; one output row per movement.
 
-    The day's movements are one small sorted array per key and day; the
-    fold keeps every intermediate state so each movement gets its own row.
+    The day's movements are one sorted array per key and day.  The fold goes
+    through it in chunks: a growing list of states is copied with every state
+    added, so only a chunk's list grows by single states.
     """
     rec = F.struct(F.col("ts"), F.col("movement_id"), *[F.col(c) for c in fields])
     days = mv.groupBy(*KD).agg(F.sort_array(F.collect_list(rec)).alias("xs"))
-    acc0 = F.struct(init.alias("s"), F.array().cast(f"array<{init_type(init, days)}>").alias("out"))
+    states = f"array<{init_type(init, days)}>"
+    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size("xs") - 1) / FOLD_CHUNK).cast("int")), lambda k: F.slice("xs", k * FOLD_CHUNK + 1, FOLD_CHUNK))
 
-    def merge(acc, x):
+    def add(acc, x):
         nxt = step(acc["s"], x)
-        return F.struct(nxt.alias("s"), F.concat(acc["out"], F.array(F.struct(x["movement_id"].alias("movement_id"),
-                                                                                 x["ts"].alias("ts"), nxt.alias("st")))).alias("out"))
+        row = F.struct(x["movement_id"].alias("movement_id"), x["ts"].alias("ts"), nxt.alias("st"))
+        return F.struct(nxt.alias("s"), F.concat(acc["out"], F.array(row)).alias("out"))
+
+    def add_chunk(acc, chunk):
+        done = F.aggregate(chunk, F.struct(acc["s"].alias("s"), F.array().cast(states).alias("out")), add)
+        return F.struct(done["s"].alias("s"), F.concat(acc["out"], F.array(done["out"])).alias("out"))
 
-    return days.select(*KD, F.inline(F.aggregate("xs", acc0, merge)["out"]))
+    start = F.struct(init.alias("s"), F.array().cast(f"array<{states}>").alias("out"))
+    return days.select(*KD, F.inline(F.flatten(F.aggregate(chunks, start, add_chunk)["out"])))
 
 
 def init_type(init: Column, df: DataFrame) -> str:
