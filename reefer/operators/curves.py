@@ -61,21 +61,33 @@ def q10_fit(long: DataFrame) -> DataFrame:
 
 
 def curves(long: DataFrame) -> DataFrame:
-    """Per fruit: the sorted knot array and the Q10 fit, ready to broadcast (one row per fruit)."""
+    """Per fruit: its sorted knots, a table that finds the knot below a temperature, and the Q10 fit (one row per fruit).
+
+    ``cells`` cuts the range of the knots into steps of ``cell_c``, the
+    smallest gap between two of them, and names the last knot at or below
+    the start of each.  A cell holds one more knot at most, so a temperature
+    leads to its segment without a search.
+    """
     knots = long.where(F.col("respiration").isNotNull()).groupBy("fruit").agg(
         F.sort_array(F.collect_list(F.struct(F.col("temperature_c").alias("t"), F.col("respiration").alias("r")))).alias("knots"))
-    return q10_fit(long).join(knots, "fruit", "left")
+    t = F.col("knots.t")
+    gaps = F.zip_with(F.slice(t, F.lit(2), F.size(t)), t, lambda upper, lower: upper - lower)
+    knots = knots.withColumn("cell_c", F.coalesce(F.array_min(F.filter(gaps, lambda g: g > 0)), F.lit(1.0)))
+    last = F.floor((F.element_at(t, -1) - t[0]) / F.col("cell_c")).cast("int")
+    below = F.transform(F.sequence(F.lit(0), last), lambda k: F.size(F.filter(t, lambda x: x <= t[0] + k * F.col("cell_c"))) - 1)
+    return q10_fit(long).join(knots.withColumn("cells", below), "fruit", "left")
 
 
 def rate_at(t: Column) -> Column:
-    """Respiration at temperature ``t`` from columns ``knots``, ``q10``, ``r_ref``, ``t_ref_c``, ``t_lo_c``, ``t_hi_c``.
+    """Respiration at temperature ``t`` from the columns of ``curves``.
 
     On a knot: its value.  Between adjacent knots: geometric interpolation
     R1*(R2/R1)^((T-T1)/(T2-T1)).  Outside the knots: the Q10 model at T
     clipped to the valid range.
     """
-    lower = F.try_element_at(F.filter("knots", lambda k: k["t"] <= t), F.lit(-1))
-    upper = F.try_element_at(F.filter("knots", lambda k: k["t"] >= t), F.lit(1))
+    near = F.get("cells", F.floor((t - F.get("knots", F.lit(0))["t"]) / F.col("cell_c")).cast("int"))
+    at = F.when(F.get("knots", near)["t"] > t, near - 1).when(F.get("knots", near + 1)["t"] <= t, near + 1).otherwise(near)
+    lower, upper = F.get("knots", at), F.get("knots", at + 1)
     c = F.when(t < F.col("t_lo_c"), F.col("t_lo_c")).when(t > F.col("t_hi_c"), F.col("t_hi_c")).otherwise(t)
     q10 = F.col("r_ref") * F.pow(F.col("q10"), (c - F.col("t_ref_c")) / 10.0)
     between = lower["r"] * F.pow(upper["r"] / lower["r"], (t - lower["t"]) / (upper["t"] - lower["t"]))

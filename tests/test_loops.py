@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reefer.jobs import curves, enrich, ledger, signals, weather
+from reefer.jobs import curves, energy, enrich, ledger, signals, weather
+from reefer.sources.sinks import read_table
 from tests.helpers import assert_frames_equal
 
 FOLDERS = ["sf0.001", "odd"]
@@ -187,6 +188,10 @@ def test_validation_rules(spark, data_root, folder):
                 rows.append((x.plant_id, x.room_id, x.datetime, rule, x.n - 1 if rule == "repeated" else 0))
     exp = pd.DataFrame(rows, columns=[*key, "rule", "extra_copies"])
     assert_frames_equal(signals.telemetry_validation(spark, root).toPandas(), exp)
+    clean = read_table(spark, signals.land_validated(spark, root)[0]).drop("day")
+    out_of_range = exp[exp["rule"] != "repeated"][key].drop_duplicates()
+    assert clean.count() == len(u) - len(out_of_range) > 0
+    assert clean.dtypes == energy.staged_telemetry(spark, root).dtypes
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
