@@ -29,5 +29,5 @@ def respiration_at_pulp(spark: SparkSession, root: str) -> DataFrame:
     readings = load(spark, root, "telemetry").select("plant_id", "room_id", "datetime", "fruit_type", "T_pulp")
     cv = curves.curves(curves.respiration_long(load(spark, root, "respiration")))
     joined = readings.join(fruit_dim(cv.withColumnRenamed("fruit", "fruit_type")), "fruit_type", "left")
-    return joined.select("plant_id", "room_id", "datetime", "fruit_type", F.col("T_pulp").alias("t_pulp"),
-                         curves.rate_at(F.col("T_pulp")).alias("respiration_mg_kg_h"))
+    return curves.with_rate(joined, "T_pulp", "respiration_mg_kg_h").select(
+        "plant_id", "room_id", "datetime", "fruit_type", F.col("T_pulp").alias("t_pulp"), "respiration_mg_kg_h")

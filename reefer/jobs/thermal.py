@@ -11,9 +11,13 @@ from reefer.operators import audits, curves, energy, ledger, lookups, signals, s
 from reefer.operators.dims import fruit_dim
 from reefer.operators.series import asof_join
 from reefer.operators.stock import hourly_stock
+from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
+from reefer.sources.sinks import write_table
 
 KEY = ["plant_id", "fruit_type"]
+ROOM = ["plant_id", "room_id"]
+WEATHER = ("t_amb", "rh_amb", "wind", "ghi", "pressure_pa", "t_soil")
 TEMPERATURES = ("T_room", "T_pulp", "T_evap_in_air", "T_evap_out_air")
 
 
@@ -23,16 +27,22 @@ def _readings(spark, root):
     return load(spark, root, "telemetry").withColumns({c: ok(c) for c in TEMPERATURES})
 
 
-def _room_stock(spark, root):
+def _respiration(spark, root):
+    """Respiration curves, one row per fruit."""
+    return curves.curves(curves.respiration_long(load(spark, root, "respiration"))).withColumnRenamed("fruit", "fruit_type")
+
+
+def _room_stock(spark, root, readings):
     """The stock of every hour, in equal parts over the rooms that hold the fruit."""
-    rooms = raw_scan(spark, root, "telemetry").groupBy(*KEY).agg(F.countDistinct("room_id").alias("n_rooms"))
+    rooms = readings.groupBy(*KEY).agg(F.countDistinct("room_id").alias("n_rooms"))
     return _stock(spark, root).join(rooms, KEY).withColumn("stock_kg", F.col("stock_kg") / F.col("n_rooms")).drop("n_rooms")
 
 
-def _weather_at(spark, root, df, ts):
-    """``df`` (rows keyed by plant at time ``ts``, taken from telemetry) with the plant's latest weather."""
+def _weather_at(spark, root, df, ts, times=None):
+    """``df`` (rows keyed by plant at time ``ts``, those of ``times`` or telemetry) with the plant's latest weather."""
     sat = load(spark, root, "satellite")
-    times = raw_scan(spark, root, "telemetry").select("plant_id", F.col("datetime").alias(ts))
+    if times is None:
+        times = raw_scan(spark, root, "telemetry").select("plant_id", F.col("datetime").alias(ts))
     j = asof_join(df, sat, ["plant_id"], ts, "datetime", ["T2M", "RH2M", "WS10M", "ALLSKY_SFC_SW_DWN", "PS", "TSOIL_54CM"],
                   "w", buckets_from=times)
     return j.withColumns({
@@ -41,6 +51,26 @@ def _weather_at(spark, root, df, ts):
     }).drop("w")
 
 
+def _room_hours(spark, root, readings, measures):
+    """Per plant, room, fruit and hour: sum and count of each column in ``measures``, and the hour's weather.
+
+    The readings are read once.  Their sums are landed, a few hundred times
+    smaller, and every hourly mean of a room or a fruit follows from them.
+    """
+    sums = [f(c).alias(f"{c}_{f.__name__}") for c in measures for f in (F.sum, F.count)]
+    hours = readings.groupBy("plant_id", "room_id", "fruit_type", hour_start("datetime").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_readings"), *sums)
+    hours = write_table(hours, run_dir(spark, "room-hours"))
+    return _weather_at(spark, root, hours, "hour_start", hours)
+
+
+def _hourly(room_hours, keys, measures, *more):
+    """``room_hours`` pooled by ``keys`` and hour: means of ``measures`` (name: column) and the plant's weather."""
+    mean = lambda c: F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count"))
+    return room_hours.groupBy(*keys, "hour_start").agg(
+        *[mean(c).alias(name) for name, c in measures.items()], *[F.any_value(c).alias(c) for c in WEATHER], *more)
+
+
 def _stock(spark, root):
     """Stock per hour over the whole event log."""
     state_keys, state_lots = ledger.parse_state(raw_scan(spark, root, "ledger_state"))
@@ -67,12 +97,12 @@ def daily_water_loss(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("water_loss_kg") / F.greatest(F.col("stock_kg"), F.lit(1e-6)) * 100.0).alias("water_loss_pct"))
 
 
-def _door_infiltration(spark: SparkSession, root: str, per: str) -> DataFrame:
-    spans = signals.door_spans(load(spark, root, "door_openings"))
-    room_hours = _readings(spark, root).groupBy("plant_id", "room_id", hour_start("datetime").alias("hour_start")).agg(
-        F.avg("T_room").alias("avg_t_room"), F.avg("RH_room").alias("avg_rh_room"))
-    room_hours = _weather_at(spark, root, room_hours, "hour_start")
-    return thermal.door_infiltration(spans, room_hours, load(spark, root, "facilities"), per)
+def _door_infiltration(spark, root, per, room_hours=None):
+    if room_hours is None:
+        room_hours = _room_hours(spark, root, _readings(spark, root), ["T_room", "RH_room"])
+    climate = _hourly(room_hours, ROOM, {"avg_t_room": "T_room", "avg_rh_room": "RH_room"})
+    openings = signals.opening_times(raw_scan(spark, root, "door_openings"))  # repeats open no door twice
+    return thermal.door_infiltration(openings, climate, load(spark, root, "facilities"), per)
 
 
 def door_infiltration_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -113,15 +143,14 @@ def produce_heat_load(spark: SparkSession, root: str) -> DataFrame:
     """Heat and gas exchange of each room's share of the stock, per reading."""
     readings = _weather_at(spark, root, _readings(spark, root), "datetime").withColumn(
         "hour_start", hour_start("datetime"))
-    cv = curves.curves(curves.respiration_long(load(spark, root, "respiration"))).withColumnRenamed("fruit", "fruit_type")
+    cv = _respiration(spark, root)
     prod = load(spark, root, "products").select("fruit_type", "cp_fruit_j_kg_k", "k_p")
     fac = load(spark, root, "facilities").select(
         "plant_id", (F.col("room_length_m") * F.col("room_width_m") * F.col("room_height_m")).alias("room_volume_m3"))
-    r = (readings.join(_room_stock(spark, root), [*KEY, "hour_start"])
+    r = (readings.join(_room_stock(spark, root, raw_scan(spark, root, "telemetry")), [*KEY, "hour_start"])
          .join(fruit_dim(cv), "fruit_type", "left").join(fruit_dim(prod), "fruit_type", "left")
          .join(fac, "plant_id", "left"))
-    r = r.withColumn("r_mg_kg_h", curves.rate_at(F.col("T_pulp")))
-    out = thermal.produce_load(r)
+    out = thermal.produce_load(curves.with_rate(r, "T_pulp", "r_mg_kg_h"))
     return out.select("plant_id", "room_id", "datetime", "fruit_type", "stock_kg", "r_mg_kg_h", "respiration_heat_w",
                       "fruit_to_air_w", "transpiration_kg_s", "co2_ml_kg_h", "co2_ppm_per_h", "o2_pct_per_h")
 
@@ -140,22 +169,22 @@ def heat_balance_hourly(spark: SparkSession, root: str) -> DataFrame:
     mart's power floor.  ``explained_share`` = loads / removed heat shows
     how much of the cooling the models account for.
     """
-    from reefer.jobs.enrich import compressor_expected_efficiency
-
-    readings = _readings(spark, root)
-    hour = hour_start("datetime").alias("hour_start")
-    rooms = readings.groupBy(*KEY, hour).agg(F.countDistinct("room_id").alias("n_rooms"))
-    env = heat_load_breakdown_hourly(spark, root).select(*KEY, "hour_start", F.col("total_w").alias("envelope_w"))
-    room_fruit = readings.select("plant_id", "room_id", "fruit_type").distinct()
-    doors = (door_infiltration_hourly(spark, root).join(room_fruit, ["plant_id", "room_id"])
-             .groupBy(*KEY, "hour_start").agg((F.sum("heat_kj") * 1000.0 / 3600.0).alias("door_total_w")))
-    produce = (produce_heat_load(spark, root).withColumn("hour_start", hour_start("datetime"))
-               .groupBy(*KEY, "hour_start").agg(F.avg("respiration_heat_w").alias("respiration_room_w")))
-    running = F.col("measured_kw") > energy.MIN_POWER_KW
-    comp = compressor_expected_efficiency(spark, root).select(
-        *KEY, "hour_start", F.when(running, F.col("measured_kw") * 1000.0 * F.col("expected_cop")).alias("removed_w"))
-    j = (rooms.join(env, [*KEY, "hour_start"], "left").join(doors, [*KEY, "hour_start"], "left")
-         .join(produce, [*KEY, "hour_start"], "left").join(comp, [*KEY, "hour_start"], "left"))
+    fac = load(spark, root, "facilities")
+    readings = curves.with_rate(_readings(spark, root).join(fruit_dim(_respiration(spark, root)), "fruit_type", "left"),
+                                "T_pulp", "r_mg_kg_h")
+    room_hours = _room_hours(spark, root, readings, ["T_room", "RH_room", "r_mg_kg_h", "W_compressor_kw"])
+    hourly = _hourly(room_hours, KEY, {"avg_t_room": "T_room", "r_mg_kg_h": "r_mg_kg_h", "measured_kw": "W_compressor_kw"},
+                     F.countDistinct("room_id").alias("n_rooms"))
+    # A room's door heat goes to the fruits it held in that hour, by their share of its readings.
+    shares = room_hours.select(*ROOM, "fruit_type", "hour_start", (F.col("n_readings") / F.sum("n_readings").over(
+        Window.partitionBy(*ROOM, "hour_start"))).alias("share"))
+    doors = (_door_infiltration(spark, root, "hour", room_hours).join(shares, [*ROOM, "hour_start"])
+             .groupBy(*KEY, "hour_start").agg((F.sum(F.col("heat_kj") * F.col("share")) * 1000.0 / 3600.0).alias("door_total_w")))
+    j = (thermal.envelope_loads(hourly, fac, lookups.DEFAULT_RATED_COOLING_W).withColumnRenamed("total_w", "envelope_w")
+         .join(doors, [*KEY, "hour_start"], "left").join(_room_stock(spark, root, room_hours), [*KEY, "hour_start"], "left"))
+    removed_w = F.when(F.col("measured_kw") > energy.MIN_POWER_KW,
+                       F.col("measured_kw") * 1000.0 * physics.expected_cop("avg_t_room", F.col("t_amb")))
+    j = j.withColumns({"respiration_room_w": thermal.respiration_heat(F.col("r_mg_kg_h"), F.col("stock_kg")), "removed_w": removed_w})
     door_w = F.coalesce(F.col("door_total_w"), F.lit(0.0)) / F.col("n_rooms")
     resp_w = F.col("respiration_room_w")
     load_w = F.col("envelope_w") + door_w + F.coalesce(resp_w, F.lit(0.0))

@@ -78,22 +78,27 @@ def curves(long: DataFrame) -> DataFrame:
     return q10_fit(long).join(knots.withColumn("cells", below), "fruit", "left")
 
 
-def rate_at(t: Column) -> Column:
-    """Respiration at temperature ``t`` from the columns of ``curves``.
+def with_rate(df: DataFrame, t: str, name: str) -> DataFrame:
+    """Add the respiration at temperature ``t`` from the columns of ``curves``, which ``df`` carries.
 
     On a knot: its value.  Between adjacent knots: geometric interpolation
     R1*(R2/R1)^((T-T1)/(T2-T1)).  Outside the knots: the Q10 model at T
-    clipped to the valid range.
+    clipped to the valid range.  Each step is a column of its own, used
+    again by name; one nested expression would repeat the search for the
+    segment dozens of times and take Spark seconds to plan.
     """
-    near = F.get("cells", F.floor((t - F.get("knots", F.lit(0))["t"]) / F.col("cell_c")).cast("int"))
-    at = F.when(F.get("knots", near)["t"] > t, near - 1).when(F.get("knots", near + 1)["t"] <= t, near + 1).otherwise(near)
-    lower, upper = F.get("knots", at), F.get("knots", at + 1)
+    t, near, at, lower, upper = F.col(t), F.col("_near"), F.col("_at"), F.col("_lower"), F.col("_upper")
+    knot = lambda k: F.get("knots", k)
+    df = df.withColumn("_near", F.get("cells", F.floor((t - knot(F.lit(0))["t"]) / F.col("cell_c")).cast("int")))
+    df = df.withColumn("_at", F.when(knot(near)["t"] > t, near - 1).when(knot(near + 1)["t"] <= t, near + 1).otherwise(near))
+    df = df.withColumns({"_lower": knot(at), "_upper": knot(at + 1)})
     c = F.when(t < F.col("t_lo_c"), F.col("t_lo_c")).when(t > F.col("t_hi_c"), F.col("t_hi_c")).otherwise(t)
     q10 = F.col("r_ref") * F.pow(F.col("q10"), (c - F.col("t_ref_c")) / 10.0)
     between = lower["r"] * F.pow(upper["r"] / lower["r"], (t - lower["t"]) / (upper["t"] - lower["t"]))
-    return (
+    rate = (
         F.when(t.isNull() | F.col("knots").isNull() | (F.size("knots") == 0), F.lit(None).cast("double"))
         .when(lower.isNotNull() & (lower["t"] == t), lower["r"])
         .when(lower.isNotNull() & upper.isNotNull(), between)
         .otherwise(q10)
     )
+    return df.withColumn(name, rate).drop("_near", "_at", "_lower", "_upper")

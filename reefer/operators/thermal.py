@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefer.functions import physics
@@ -58,35 +58,45 @@ def door_flow(area, height, rho_warm, rho_cold, wind, outer: Column) -> Column:
     return F.sqrt(buoyant * buoyant + windf * windf)
 
 
-def door_infiltration(spans: DataFrame, room_hours: DataFrame, facilities: DataFrame, per: str = "day") -> DataFrame:
-    """Air, heat and moisture let in through door spans per plant, room, door and day (or hour).
+def door_seconds(openings: DataFrame) -> DataFrame:
+    """Seconds open per plant, room, door and clock hour, and seconds of these with another door open too.
 
-    Spans are cut into the clock hours they cover; each piece joins the
-    room's hourly climate and the plant's weather on (plant, room, hour).
-    Seconds in which the room's other door is also open add 15 % to the
-    air exchanged (pieces of the two doors meet per room and hour, a few
-    rows each).
+    ``openings`` have ``span_start`` and ``span_end``; those of one door may
+    repeat or overlap.  Cut at the hours, they meet in one shuffle by room
+    and hour.  There each is trimmed to what earlier ones of its door leave
+    uncovered, and a sweep over all openings and closings keeps the door
+    time so far (two open doors count twice a second): what it gains while
+    a door is open, less the time of that door itself, is the time of others.
     """
+    room = ["plant_id", "room_id", "hour_start"]
     last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("span_end"))
-    pieces = spans.select("*", F.explode(F.sequence(hour_start("span_start"), hour_start(last),
-                                                    F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    lo = F.greatest("span_start", "hour_start")
-    hi = F.least("span_end", F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")))
-    pieces = pieces.withColumns({"lo": lo, "hi": hi}).withColumn(
-        "open_s", F.timestamp_diff("SECOND", F.col("lo"), F.col("hi")).cast("double"))
-    a, b = pieces.alias("a"), pieces.alias("b")
-    both = (
-        a.join(b, (F.col("a.plant_id") == F.col("b.plant_id")) & (F.col("a.room_id") == F.col("b.room_id"))
-               & (F.col("a.hour_start") == F.col("b.hour_start")) & (F.col("a.door") != F.col("b.door"))
-               & (F.col("a.lo") < F.col("b.hi")) & (F.col("b.lo") < F.col("a.hi")))
-        .groupBy("a.plant_id", "a.room_id", "a.door", "a.span_start", "a.hour_start")
-        .agg(F.sum(F.timestamp_diff("SECOND", F.greatest("a.lo", "b.lo"), F.least("a.hi", "b.hi"))).cast("double")
-             .alias("both_s"))
+    hours = F.sequence(hour_start("span_start"), hour_start(last), F.expr("INTERVAL 1 HOUR"))
+    second = lambda ts: F.timestamp_diff("SECOND", F.col("hour_start"), ts)
+    pieces = (
+        openings.where("span_end > span_start").select("plant_id", "room_id", "door", "span_start", "span_end", F.explode(hours).alias("hour_start"))
+        .select(*room, "door", F.greatest(F.lit(0), second(F.col("span_start"))).alias("lo"), F.least(F.lit(3600), second(F.col("span_end"))).alias("hi"))
+        .repartition(*room)
     )
-    pieces = pieces.join(both, ["plant_id", "room_id", "door", "span_start", "hour_start"], "left").withColumn(
-        "both_s", F.coalesce("both_s", F.lit(0.0)))
+    earlier = Window.partitionBy(*room, "door").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("lo", F.greatest("lo", F.max("hi").over(earlier))).where("hi > lo")
+    turn = lambda at, step: F.struct(F.col(at).alias("at"), F.lit(step).alias("step"))
+    turns = pieces.select(*room, "door", F.inline(F.array(turn("lo", 1), turn("hi", -1))))
+    so_far = Window.partitionBy(*room).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    door_time = F.col("at") * F.sum("step").over(so_far) - F.sum(F.col("step") * F.col("at")).over(so_far)
+    open_s = -F.sum(F.col("step") * F.col("at"))
+    return turns.withColumn("door_time", door_time).groupBy(*room, "door").agg(
+        open_s.cast("double").alias("open_s"), (-F.sum(F.col("step") * F.col("door_time")) - open_s).cast("double").alias("both_s"))
+
+
+def door_infiltration(openings: DataFrame, room_hours: DataFrame, facilities: DataFrame, per: str = "day") -> DataFrame:
+    """Air, heat and moisture let in through open doors per plant, room, door and day (or hour).
+
+    The seconds of each clock hour (``door_seconds``) join the room's hourly
+    climate and the plant's weather on (plant, room, hour).  Seconds in
+    which the room's other door is also open add 15 % to the air exchanged.
+    """
     fac = facilities.select("plant_id", "outer_door_w_m", "outer_door_h_m", "inner_door_w_m", "inner_door_h_m")
-    j = pieces.join(room_hours, ["plant_id", "room_id", "hour_start"], "inner").join(fac, "plant_id", "left")
+    j = door_seconds(openings).join(room_hours, ["plant_id", "room_id", "hour_start"]).join(fac, "plant_id", "left")
     outer = F.col("door") == "ext"
     width = F.when(outer, F.col("outer_door_w_m")).otherwise(F.col("inner_door_w_m"))
     height = F.when(outer, F.col("outer_door_h_m")).otherwise(F.col("inner_door_h_m"))
@@ -167,6 +177,11 @@ def coil_split(readings: DataFrame, capacity_w: Column) -> DataFrame:
     })
 
 
+def respiration_heat(rate_mg_kg_h: Column, stock_kg: Column) -> Column:
+    """Heat (W) that the stock gives off at its respiration rate."""
+    return rate_mg_kg_h * stock_kg * F.lit(RESPIRATION_J_PER_MG) / 3600.0
+
+
 def produce_load(readings: DataFrame) -> DataFrame:
     """Per reading with stock mass ``stock_kg``, respiration ``r_mg_kg_h``, cp, k_p, room volume and pressure:
     respiration heat, fruit-to-air exchange, transpiration, CO2 output and O2 uptake."""
@@ -179,7 +194,7 @@ def produce_load(readings: DataFrame) -> DataFrame:
     co2_ml = r * F.lit(1e-3 / CO2_G_PER_MOL * R_GAS) * (tp + physics.KELVIN) / p * F.lit(1e6)
     ppm_h = safe_div(co2_ml * m, free * 1000.0) * 1000.0
     return readings.withColumns({
-        "respiration_heat_w": r * m * F.lit(RESPIRATION_J_PER_MG) / 3600.0,
+        "respiration_heat_w": respiration_heat(r, m),
         "fruit_to_air_w": F.greatest(m * F.col("cp_fruit_j_kg_k"), F.lit(MIN_HEAT_CAPACITY))
         * F.lit(EXCHANGE_RATE_PER_S) * (tp - tr),
         "transpiration_kg_s": clip(F.col("k_p") * m * (physics.p_sat(tp) - p_w), lo=0.0),

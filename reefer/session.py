@@ -49,8 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        value = tempfile.mkdtemp(prefix="reefer-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        # Spark fixes the setting when the session starts, so the context keeps the folder from here on.
+        value = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="reefer-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

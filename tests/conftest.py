@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -16,8 +15,6 @@ def spark():
     s = (builder("reefer-tests", master="local[8]", shuffle_partitions=8)
          .config("spark.driver.memory", "8g").getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reefer-tests-"))
     yield s
 
 

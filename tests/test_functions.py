@@ -64,7 +64,7 @@ def test_q10_fit_hand_cases(spark):
 def test_curve_lookup_hand_cases(spark):
     cv = curves.curves(curves.respiration_long(_wide(spark)))
     pts = spark.createDataFrame([("blueberry", t) for t in [5.0, 2.5, -1.0, -10.0]], "fruit string, T double")
-    got = pts.join(cv, "fruit").select("T", curves.rate_at(F.col("T")).alias("r")).orderBy(F.desc("T")).toPandas()
+    got = curves.with_rate(pts.join(cv, "fruit"), "T", "r").select("T", "r").orderBy(F.desc("T")).toPandas()
     assert np.allclose(got["r"], [11.0, 8.124038, 6.207735, 5.222044], atol=1e-6)
 
 

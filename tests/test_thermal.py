@@ -113,6 +113,51 @@ def test_both_doors_open_raise_air_only(spark):
     assert abs(out.loc["ext", "heat_kj"] - alone.loc["ext", "heat_kj"]) < 1e-9
 
 
+def test_door_seconds_match_a_count_of_seconds(spark):
+    # Made-up openings of two doors in two rooms: repeated, overlapping, touching, over midnight and of no length.
+    import datetime as dt
+    import random
+    rng, start = random.Random(5), dt.datetime(2025, 1, 1, 21, 0)
+    rows = [(f"P{k % 2}", "R", rng.choice(["ext", "int"]), start + dt.timedelta(seconds=(a := rng.randrange(15000))),
+             start + dt.timedelta(seconds=a + rng.choice([0, 7, 60, 600, 5000]))) for k in range(60)]
+    rows += rows[:7]
+    got = thermal.door_seconds(spark.createDataFrame(
+        rows, "plant_id string, room_id string, door string, span_start timestamp_ntz, span_end timestamp_ntz")).collect()
+    seconds = {}
+    for plant, _, door, a, b in rows:
+        seconds.setdefault((plant, door), set()).update(range(int((a - start).total_seconds()), int((b - start).total_seconds())))
+    want = {}
+    for (plant, door), opened in seconds.items():
+        other = seconds.get((plant, "int" if door == "ext" else "ext"), set())
+        for t in opened:
+            n = want.setdefault((plant, door, start + dt.timedelta(hours=t // 3600)), [0, 0])
+            n[0] += 1
+            n[1] += t in other
+    assert {(r.plant_id, r.door, r.hour_start): [r.open_s, r.both_s] for r in got} == want
+
+
+def test_door_openings_are_read_once_and_never_joined_with_themselves(spark, small):
+    plan = jobs.door_infiltration_hourly(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("door_openings") == 1 and plan.count("room-hours") == 1
+
+
+def test_heat_loads_join_the_right_hour_and_rooms(spark, small):
+    """Envelope, coil and produce loads carry the weather and stock of their own plant and hour."""
+    hours = jobs.heat_load_breakdown_hourly(spark, small).toPandas()
+    sat = pd.read_parquet(f"{small}/satellite.parquet").drop_duplicates(["plant_id", "datetime"])
+    m = hours.merge(sat[["plant_id", "datetime", "T2M"]], left_on=["plant_id", "hour_start"], right_on=["plant_id", "datetime"])
+    assert len(m) and np.allclose(m["ambient_c"], m["T2M"], equal_nan=True)
+    coil = jobs.coil_load_split_hourly(spark, small).toPandas()
+    assert set(map(tuple, coil[["plant_id", "fruit_type", "hour_start"]].values)) == set(map(tuple, hours[["plant_id", "fruit_type", "hour_start"]].values))
+    from reefer.jobs.ledger import stock_on_hand_hourly
+    produce = jobs.produce_heat_load(spark, small).toPandas()
+    produce["hour_start"] = produce["datetime"].dt.floor("h")
+    stock = stock_on_hand_hourly(spark, small).toPandas()
+    rooms = pd.read_parquet(f"{small}/telemetry.parquet").groupby(["plant_id", "fruit_type"])["room_id"].nunique().rename("n")
+    m = produce.merge(stock, on=["plant_id", "fruit_type", "hour_start"], suffixes=("", "_all")).join(rooms, on=["plant_id", "fruit_type"])
+    assert np.allclose(m["stock_kg"] * m["n"], m["stock_kg_all"])
+
+
 def test_heat_balance_adds_up(spark, small):
     p = jobs.heat_balance_hourly(spark, small).toPandas()
     assert p.groupby(["plant_id", "fruit_type", "hour_start"]).size().max() == 1
