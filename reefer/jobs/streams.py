@@ -11,7 +11,7 @@ from reefer.plans.backfill import land_raw_slices, run_backfill
 from reefer.plans.monthly import load_month, load_report
 from reefer.plans.weather import create_weather_table, read_weather_table
 from reefer.session import run_dir
-from reefer.sources.raw import load, raw_scan
+from reefer.sources.raw import load, raw_scan, stream_path
 from reefer.sources.schemas import TELEMETRY, WEATHER_MEASURES
 from reefer.sources.sinks import read_table
 from reefer.streaming.ingest import ingest_telemetry
@@ -26,7 +26,7 @@ def telemetry_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stage the landed telemetry files, then run again as after a stop; the second run reads nothing."""
     out = run_dir(spark, "telemetry_ingest")
     for _ in range(2):
-        ingest_telemetry(spark, root, f"{out}/stg_telemetry", f"{out}/_checkpoint", glob="telemetry.parquet")
+        ingest_telemetry(spark, stream_path(root, "telemetry"), f"{out}/stg_telemetry", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/stg_telemetry").select(*STAGED_COLUMNS)
 
 
@@ -48,7 +48,7 @@ def weather_payload_stream(spark: SparkSession, root: str) -> DataFrame:
     table = f"{out}/weather"
     create_weather_table(load(spark, root, "satellite"), table)
     for _ in range(2):
-        run_weather_stream(spark, root, table, f"{out}/_checkpoint", glob="weather_payloads.parquet")
+        run_weather_stream(spark, stream_path(root, "weather_payloads"), table, f"{out}/_checkpoint")
     return read_weather_table(spark, table).select("plant_id", "datetime", *WEATHER_MEASURES, "source")
 
 

@@ -4,8 +4,10 @@ import datetime as dt
 import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from reefer.jobs import streams
 from reefer.operators import energy, staging
 from reefer.plans.backfill import land_raw_slices
 from reefer.plans.ledger import carried_state, month_ledger
@@ -42,6 +44,14 @@ def _parts_in_row_order(df, n):
     return out
 
 
+@pytest.mark.parametrize("job, table", [(streams.telemetry_incremental_ingest, "telemetry"), (streams.weather_payload_stream, "weather_payloads")])
+def test_streams_read_a_table_of_several_files(spark, small, job, table):
+    root = run_dir(spark, "test-folders")
+    for name in {"telemetry", "weather_payloads", "satellite", "facilities"}:
+        raw_scan(spark, small, name).repartition(3 if name == table else 1).write.parquet(f"{root}/{name}.parquet")
+    assert_frames_equal(job(spark, root).toPandas(), job(spark, small).toPandas())
+
+
 def test_incremental_ingest_resumes_without_loss_or_repeat(spark, small):
     out = run_dir(spark, "test-ingest")
     raw = raw_scan(spark, small, "telemetry")
