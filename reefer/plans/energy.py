@@ -49,10 +49,10 @@ def land_staged_telemetry(raw: DataFrame, path: str, within: Column | None = Non
 
     With ``within``, a condition on ``day``, only the days it covers are replaced.
     """
-    staged = staging.stage_telemetry(raw).withColumn("day", F.to_date("datetime"))
+    staged = staging.stage_telemetry(raw, by_day=True).withColumn("day", F.to_date("datetime"))
     if within is None:
-        return write_partitioned(staged, path, ["day"], STAGED_CLUSTER)
-    return replace_slices(staged, path, ["day"], STAGED_CLUSTER, within)
+        return write_partitioned(staged, path, ["day"], STAGED_CLUSTER, dealt=True)
+    return replace_slices(staged, path, ["day"], STAGED_CLUSTER, within, dealt=True)
 
 
 def _mart_from_staged(staged: DataFrame, tables: EnergyTables, month: str | None = None) -> None:
