@@ -43,6 +43,14 @@ def test_staged_readings_are_shuffled_once(spark, root):
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_excursions_search_tasks_of_bounded_size(spark, root):
+    readings = raw.raw_scan(spark, root, "telemetry").withColumn("T_pulp", F.lit(9.0))
+    products = spark.createDataFrame([("kiwi", 1.0)], "fruit_type string, setpoint_c double")
+    found = signals.excursions(readings, products, max_step_s=200)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()  # 17,280 rows in tasks of 300
+    assert {r["n_readings"] for r in found.collect()} == {4320}
+
+
 def test_gaps_within_and_between_days_with_repeated_readings(spark):
     times = [0, 10, 10, 45, 86_390, 86_400, 200_000, 200_000]
     readings = spark.createDataFrame([("p", "r", START + dt.timedelta(seconds=s)) for s in times],
