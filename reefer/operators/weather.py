@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from reefer.functions.columns import clip, hash_normal
 from reefer.functions.sitekey import decode_site, encode_site
+from reefer.sources import raw
 from reefer.sources.schemas import WEATHER_MEASURES
 
 # Payload field under "hourly" -> landed column.  Pressure arrives in hPa and lands in kPa.
@@ -144,7 +145,7 @@ def fill_soil_temperature(weather: DataFrame, fills: dict[int, float] | None = N
     )
 
 
-def minute_grid(weather: DataFrame, measures: list[str] | None = None, step_s: int = 60) -> DataFrame:
+def minute_grid(weather: DataFrame, measures: list[str] | None = None, step_s: int = 60, by_time: bool = False) -> DataFrame:
     """Resample hourly rows to a regular grid per plant, linear in time per measure.
 
     Each hourly row expands into the grid steps up to the next row of its
@@ -155,6 +156,10 @@ def minute_grid(weather: DataFrame, measures: list[str] | None = None, step_s: i
     the last hold it, steps before the first stay NULL.  The interpolation
     terms are computed once per segment, so each output row costs one
     multiply-add per measure.
+
+    ``by_time`` deals the hourly rows out by ranges of time before they
+    expand.  A table written by month then needs no shuffle of the grid,
+    which has 60 times their number or more.
     """
     measures = measures or WEATHER_MEASURES
     by_plant = Window.partitionBy("plant_id").orderBy("datetime")
@@ -178,8 +183,12 @@ def minute_grid(weather: DataFrame, measures: list[str] | None = None, step_s: i
     seg = seg.select("plant_id", "datetime", steps.alias("steps"), *[e.alias(k) for k, e in terms.items()])
     # Each hourly segment expands many-fold; spread the segments over the shuffle partitions first
     # (adaptive execution would otherwise size the expansion by its small input).
-    n_parts = int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seg = seg.repartition(n_parts, "plant_id", "datetime")
+    spark = weather.sparkSession
+    if by_time:
+        rows = seg.agg(F.sum(F.greatest("steps", F.lit(1)))).first()[0] or 0
+        seg = seg.repartitionByRange(max(spark.sparkContext.defaultParallelism, -(-rows // raw.TASK_ROWS)), "datetime", "plant_id")
+    else:
+        seg = seg.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "plant_id", "datetime")
     grid = seg.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.col("steps") - 1, F.lit(0)))).alias("k"))
     elapsed = F.col("k").cast("double") * float(step_s)
     out = []

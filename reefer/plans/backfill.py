@@ -37,13 +37,13 @@ def land_missing_slices(telemetry: DataFrame, path: str) -> None:
 
 
 def prepare_weather(satellite: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Hourly weather with the latest revisions, soil filled, on a one-minute grid."""
+    """Hourly weather with the latest revisions, soil filled, on a one-minute grid that is dealt out by time."""
     base = weather.as_weather_table(satellite)
     merged = weather.merge_revisions(base, weather.latest_revision(weather.payload_rows(payloads)))
     filled = weather.fill_soil_temperature(merged.select("plant_id", "datetime", "TSOIL_54CM"))
     hourly = merged.drop("TSOIL_54CM", "fetched_at", "request_id", "source").join(
         filled.select("plant_id", "datetime", F.col("t_soil_54cm").alias("TSOIL_54CM")), ["plant_id", "datetime"])
-    return weather.minute_grid(hourly)
+    return weather.minute_grid(hourly, by_time=True)
 
 
 def months_of(movements: DataFrame, start: str, end: str) -> list[str]:
@@ -62,7 +62,7 @@ def run_backfill(tables: dict[str, DataFrame], root: str, start: str, end: str)
     pending = lookups.pending_months(tables["telemetry"].select("fruit_type", "datetime"), tables["products"], start, end)
     grid = prepare_weather(tables["satellite"], tables["weather_payloads"]).withColumn(
         "month", F.date_format("datetime", "yyyy-MM"))
-    grid = replace_slices(grid, f"{root}/weather_minute", ["month"], ["plant_id", "datetime"])
+    grid = replace_slices(grid, f"{root}/weather_minute", ["month"], ["plant_id", "datetime"], dealt=True)
     land_missing_slices(tables["telemetry"], f"{root}/raw_telemetry")
     out = pending.withColumn("month", F.date_format("month_start", "yyyy-MM")).join(
         grid.groupBy("month").agg(F.count(F.lit(1)).alias("weather_grid_rows")), "month", "left")

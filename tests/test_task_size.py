@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reefer.operators import signals, staging
+from reefer.plans.backfill import prepare_weather
 from reefer.plans.energy import land_staged_telemetry
 from reefer.session import run_dir
 from reefer.sources import raw
-from reefer.sources.schemas import TELEMETRY
+from reefer.sources.schemas import RAW, TELEMETRY
 
 START = dt.datetime(2025, 1, 1)
 
@@ -57,3 +58,15 @@ def test_gaps_within_and_between_days_with_repeated_readings(spark):
                                      "plant_id string, room_id string, datetime timestamp_ntz")
     found = signals.gaps(readings).orderBy("gap_start").collect()
     assert [(r["gap_seconds"], r["missing_readings"]) for r in found] == [(35, 3), (86_345, 8634), (113_600, 11_359)]
+
+
+def test_backfilled_weather_is_dealt_out_by_time_before_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(raw, "TASK_ROWS", 3000)
+    hours = spark.createDataFrame([(f"p{p}", START + dt.timedelta(hours=6 * k), float(k)) for p in range(2) for k in range(360)],
+                                  "plant_id string, datetime timestamp_ntz, T2M double")
+    payloads = spark.createDataFrame([], RAW["weather_payloads"])
+    grid = prepare_weather(staging.conform_schema(hours, RAW["satellite"]), payloads)
+    assert grid.count() == 2 * (359 * 360 + 1)
+    parts = grid.groupBy(F.spark_partition_id().alias("task"), F.month("datetime").alias("month")).count().collect()
+    tasks = len({r["task"] for r in parts})
+    assert tasks >= 80 and len(parts) <= tasks + 4  # a task holds one month, or the turn of one
