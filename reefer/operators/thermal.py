@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefer.functions import physics
-from reefer.functions.columns import clip, col, hash_normal, hour_start, safe_div
+from reefer.functions.columns import clip, col, hash_key, hash_normals, hour_start, safe_div
 
 # Door airflow: discharge coefficient of the buoyant flow, wind coefficient (outer door only),
 # effectiveness of each door (outer 0.3, inner 0.2), and the plant air the inner door faces:
@@ -225,9 +225,8 @@ def _noise_specs():
 
 def perturb(readings: DataFrame, seed: int = 11) -> DataFrame:
     """Add reproducible value-dependent Gaussian noise to ten channels, then clip."""
-    out = {}
-    for name, sigma, lo, hi in _noise_specs():
-        v = F.col(name) + sigma * hash_normal(f"{seed}:{name}", "plant_id", "room_id", "datetime")
-        out[name] = clip(v, lo, hi)
-    return readings.withColumns(out)
-
+    specs = _noise_specs()
+    noise = hash_normals([f"{seed}:{name}" for name, *_ in specs], "_key")
+    drawn = readings.withColumn("_key", hash_key("plant_id", "room_id", "datetime")).withColumn("_noise", noise)
+    out = {name: clip(F.col(name) + sigma * F.col("_noise")[k], lo, hi) for k, (name, sigma, lo, hi) in enumerate(specs)}
+    return drawn.withColumns(out).drop("_key", "_noise")

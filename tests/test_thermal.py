@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from reefer.functions import physics
+from reefer.functions.columns import hash_normal
 from reefer.jobs import thermal as jobs
 from reefer.operators import thermal
 
@@ -84,6 +85,15 @@ def test_noise_is_reproducible_bounded_and_scaled(spark, data_root):
     assert abs(d.std() - 0.04) < 0.004 and abs(d.mean()) < 0.002
 
 
+def test_noise_of_all_channels_comes_from_one_expression(spark):
+    row = spark.sql("select 'p' plant_id, 'r' room_id, timestamp_ntz'2025-01-01 00:00:10' datetime, 1 cooling_call, 0.9D RH_room, 0.9D RH_evap_out, "
+                    + ", ".join(f"5.0D {c}" for c in ("T_room", "T_pulp", "T_evap_in_air", "T_evap_out_air", "CO2_ppm", "O2_pct", "W_compressor_kw", "m_dot_evap_air_kg_s")))
+    noisy = thermal.perturb(row.repartition(1))
+    assert noisy._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 2  # the draws' two uniforms
+    expected = row.select(5.0 + 0.04 * hash_normal("11:T_pulp", "plant_id", "room_id", "datetime")).first()[0]
+    assert noisy.first()["T_pulp"] == expected and noisy.columns == row.columns
+
+
 def test_water_loss_resets_daily(spark, data_root):
     w = jobs.daily_water_loss(spark, f"{data_root}/sf0.01").toPandas().sort_values(["plant_id", "fruit_type", "hour_start"])
     for _, g in w.groupby(["plant_id", "fruit_type", "date"]):
