@@ -31,8 +31,7 @@ WORD = re.compile(r"[^\W\d]{6,}")
 
 WIDTH, AROUND = 96, 24  # characters that the network reads; so many stand before the candidate
 CLASSES, REACH, FILTERS = 12, 5, 16
-SAMPLE_DOCS = 20_000  # at most so many documents give harmless strings to learn from
-EXAMPLES = 4_000
+BLOCK = 50_000  # examples that a task trains on at a time
 RECALL = 0.98  # of held-out findings that the threshold must keep
 
 # Classes of characters: 0 nothing, 1 a-f, 2 g-z, 3 A-Z, 4 digits, 5 white space, 6 quotes, 7 : and =, 8 + / _ -, 9 other ASCII, 10 beyond.
@@ -60,82 +59,158 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def windows_of(text: str, start: int, end: int) -> list[np.ndarray]:
+def windows_of(text: str, start: int, end: int) -> list[str]:
     """Windows over a whole string: of a long one, each starts 24 characters after the one before."""
     return [window(text, k, end) for k in range(start, max(start + 1, end - AROUND), AROUND)]
 
 
-def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes of up to 48 characters from ``start`` on, and of what stands around them."""
+def window(text: str, start: int, end: int) -> str:
+    """Up to 48 characters from ``start`` on and what stands around them, filled up to ``WIDTH``."""
     left, right = text[max(0, start - AROUND):start], text[start:start + WIDTH - AROUND] if end - start > WIDTH - 2 * AROUND else text[start:end + AROUND]
-    codes = np.frombuffer((left.rjust(AROUND, "\0") + right.ljust(WIDTH - AROUND, "\0")).encode("utf-32-le", "replace"), np.uint32)
+    return left.rjust(AROUND, "\0") + right.ljust(WIDTH - AROUND, "\0")
+
+
+def classes(windows: list[str]) -> np.ndarray:
+    """Character classes of ``windows``, one row each."""
+    codes = np.frombuffer("".join(windows).encode("utf-32-le", "replace"), np.uint32).reshape(-1, WIDTH)
     return np.where(codes == 0, 0, np.where(codes < 128, CLASS[np.minimum(codes, 127)], 10)).astype(np.uint8)
 
 
-def patches(windows: np.ndarray) -> np.ndarray:
-    """One-hot characters of every ``REACH`` positions in a row: windows, places, inputs."""
-    hot = np.eye(CLASSES, dtype=np.float32)[windows]
-    return np.lib.stride_tricks.sliding_window_view(hot, REACH, axis=1).transpose(0, 1, 3, 2).reshape(len(windows), WIDTH - REACH + 1, -1)
+def answers(windows: np.ndarray, filters: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """What each filter answers to every ``REACH`` characters in a row: windows, places, filters.
+
+    Sums over three and over two characters are looked up in tables.
+    """
+    f, w = filters.reshape(REACH, CLASSES, FILTERS), windows.astype(np.intp)
+    three = (f[0][:, None, None] + f[1][:, None] + f[2]).reshape(-1, FILTERS)
+    two = (f[3][:, None] + f[4] + bias).reshape(-1, FILTERS)
+    found = three.take((w[:, :-4] * CLASSES + w[:, 1:-3]) * CLASSES + w[:, 2:-2], axis=0)
+    found += two.take(w[:, 3:-1] * CLASSES + w[:, 4:], axis=0)
+    return np.maximum(found, 0, out=found)
 
 
-def pooled(x: np.ndarray, filters: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Strongest answer of each filter before the candidate and from there on, and where it was."""
-    answers = np.maximum(x @ filters + bias, 0)
-    parts = (answers[:, :AROUND - REACH + 1], answers[:, AROUND - REACH + 1:])
-    places = np.concatenate([parts[0].argmax(axis=1), parts[1].argmax(axis=1) + AROUND - REACH + 1], axis=1)
-    return np.concatenate([p.max(axis=1) for p in parts], axis=1), places
+def halves(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Answers before the candidate, and from there on."""
+    return found[:, :AROUND - REACH + 1], found[:, AROUND - REACH + 1:]
 
 
-def logits(windows: np.ndarray, finder: Finder) -> np.ndarray:
+def logits(windows: np.ndarray, filters: np.ndarray, bias: np.ndarray, last: np.ndarray) -> np.ndarray:
     out = [np.zeros(0)]
-    for k in range(0, len(windows), 512):
-        best, _ = pooled(patches(windows[k:k + 512]), finder.filters, finder.bias)
-        out.append(best @ finder.last[:-1] + finder.last[-1])
+    for k in range(0, len(windows), 256):
+        best = np.concatenate([h.max(axis=1) for h in halves(answers(windows[k:k + 256], filters, bias))], axis=1)
+        out.append(best @ last[:-1] + last[-1])
     return np.concatenate(out)
 
 
-def train_finder(windows: np.ndarray, labels: np.ndarray, recall: float = RECALL) -> Finder | None:
-    """Train on three quarters of the examples; the rest calibrates the scores and sets the threshold.
+def layers(state: np.ndarray) -> list[np.ndarray]:
+    """Filters, bias and last layer as parts of one array."""
+    return [state[:-3 * FILTERS - 1].reshape(-1, FILTERS), state[-3 * FILTERS - 1:-2 * FILTERS - 1], state[-2 * FILTERS - 1:]]
 
-    Scores become probabilities by a logistic fit.  Of the thresholds from
-    one half on that keep ``recall`` of the held-out findings, the lowest
-    with the best precision is taken.  None if either label has fewer than
-    four examples.
+
+def descend(state: np.ndarray, speed: np.ndarray, windows: np.ndarray, labels: np.ndarray, rng: np.random.Generator) -> None:
+    """One pass over all ``windows``, which changes ``state`` and ``speed`` (Adagrad).
+
+    Both labels weigh the same in every step; the rarer one takes turns more often.
+    """
+    few, many = sorted((rng.permutation(np.flatnonzero(labels == v)) for v in (0, 1)), key=len)
+    steps = max(1, len(many) // min(224, max(32, len(many) // 100)))
+    few = np.resize(few, max(len(few), 32 * steps)) if len(few) else few
+    (filters, bias, last), step = layers(state), np.zeros_like(state)
+    to_filters, to_bias, to_last = layers(step)
+    for parts in zip(np.array_split(few, steps), np.array_split(many, steps)):
+        rows = np.concatenate(parts)
+        weight = np.concatenate([np.full(len(p), 0.5 / max(1, len(p)), np.float32) for p in parts])
+        own = windows[rows]
+        found = halves(answers(own, filters, bias))
+        places = np.concatenate([found[0].argmax(axis=1), found[1].argmax(axis=1) + AROUND - REACH + 1], axis=1)
+        best = np.concatenate([f.max(axis=1) for f in found], axis=1)
+        error = (1 / (1 + np.exp(-np.clip(best @ last[:-1] + last[-1], -40, 40))) - labels[rows]) * weight
+        back = error[:, None] * last[:-1] * (best > 0)
+        seen = own[np.arange(len(rows))[:, None, None], places[:, :, None] + np.arange(REACH)]
+        inputs = (np.arange(REACH) * CLASSES + seen) * FILTERS + (np.arange(2 * FILTERS) % FILTERS)[:, None]
+        to_filters[:] = np.bincount(inputs.ravel(), np.repeat(back.ravel(), REACH), filters.size).reshape(filters.shape)
+        to_bias[:] = back.sum(axis=0).reshape(2, -1).sum(axis=0)
+        to_last[:] = np.r_[error @ best, error.sum()]
+        speed += step**2
+        state -= 0.1 * step / np.sqrt(speed)
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows and labels of a task's rows, about ``BLOCK`` at a time."""
+    held, n = [], 0
+    for part in batches:
+        held, n = [*held, part], n + part.num_rows
+        if n >= BLOCK:
+            yield arrays(held)
+            held, n = [], 0
+    if n:
+        yield arrays(held)
+
+
+def arrays(parts: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    windows = b"".join(w for p in parts for w in p.column(0).to_pylist())
+    return np.frombuffer(windows, np.uint8).reshape(-1, WIDTH), np.concatenate([p.column(1).to_numpy() for p in parts])
+
+
+def train_finder(rows: DataFrame, counts: dict[tuple[int, bool], int], recall: float = RECALL) -> Finder | None:
+    """Train on the ``rows`` of ``examples``; those held out calibrate the scores and set the threshold.
+
+    The examples are dealt out at random.  In every round each task goes on
+    from the same network through all of its examples, and the mean of what
+    the tasks arrive at is the next network.  A label with few examples is
+    repeated so that no task lacks it.
+
+    Scores become probabilities by a logistic fit in which both labels weigh
+    the same.  Of the thresholds from one half on that keep ``recall`` of
+    the held-out findings, the lowest with the best precision is taken.
+    None if a label has no examples to train on or none held out.
     """
-    held = np.zeros(len(labels), bool)
-    for v in (0, 1):
-        held[np.flatnonzero(labels == v)[3::4]] = True
-    if min((labels[held] == v).sum() for v in (0, 1)) == 0 or min((labels[~held] == v).sum() for v in (0, 1)) == 0:
+    if not all(counts.get((label, held)) for label in (0, 1) for held in (False, True)):
         return None
+    own = [counts[label, False] for label in (0, 1)]
+    tasks = -(-sum(own) // BLOCK)
+    passes = min(12, max(3, 300_000 // sum(own)))
+    times = F.when(F.col("label") == int(np.argmin(own)), -(-32 * tasks // min(own)) if tasks > 1 else 1).otherwise(1)
+    dealt = rows.where("not held").select("order", "window", "label", F.explode(F.sequence(F.lit(1), times)).alias("time"))
+    dealt = dealt.withColumn("order", F.xxhash64("order", "time")).repartition(tasks, "order").sortWithinPartitions("order", "window")
+    dealt = land(dealt.select("window", "label"), "dealt-examples")
+
     rng = np.random.default_rng(3)
-    filters = rng.normal(0, 0.3, (REACH * CLASSES, FILTERS)).astype(np.float32)
-    bias, last = np.zeros(FILTERS, np.float32), rng.normal(0, 0.3, 2 * FILTERS + 1).astype(np.float32)
-    own, truth = windows[~held], labels[~held].astype(np.float32)
-    weight = np.where(truth == 1, 0.5 / truth.mean(), 0.5 / (1 - truth.mean())).astype(np.float32)
-    speeds = [np.full_like(p, 1e-8) for p in (filters, bias, last)]
-    for _ in range(12):
-        for rows in np.array_split(rng.permutation(len(own)), -(-len(own) // 64)):
-            x = patches(own[rows])
-            best, places = pooled(x, filters, bias)
-            error = (1 / (1 + np.exp(-(best @ last[:-1] + last[-1]))) - truth[rows]) * weight[rows] / len(rows)
-            back = error[:, None] * last[:-1] * (best > 0)
-            chosen = x[np.arange(len(rows))[:, None], places]
-            both = np.einsum("bk,bkd->dk", back, chosen)
-            steps = (both[:, :FILTERS] + both[:, FILTERS:], back.sum(axis=0).reshape(2, -1).sum(axis=0), np.r_[error @ best, error.sum()])
-            for value, step, speed in zip((filters, bias, last), steps, speeds):
-                speed += step**2
-                value -= 0.1 * step / np.sqrt(speed)
-    finder = Finder(filters, bias, last, 1.0, 0.0, 0.5)
-    score, truth = logits(windows[held], finder), labels[held]
+    state = np.concatenate([rng.normal(0, 0.3, REACH * CLASSES * FILTERS), np.zeros(FILTERS), rng.normal(0, 0.3, 2 * FILTERS + 1)]).astype(np.float32)
+    speed = np.full_like(state, 1e-8)
+    # With one task there is nothing to average between the passes.
+    for round_ in range(passes if tasks > 1 else 1):
+        def train(batches: Iterator[pa.RecordBatch], start=(state, speed), seed=round_) -> Iterator[pa.RecordBatch]:
+            (state, speed), n, rng = (x.copy() for x in start), 0, np.random.default_rng(seed)
+            for windows, labels in blocks(batches):
+                for _ in range(1 if tasks > 1 else passes):
+                    descend(state, speed, windows, labels, rng)
+                n += len(labels)
+            if n:
+                yield batch(pa.schema([("n", pa.int64()), ("found", pa.binary())]), [n], [np.concatenate([state, speed]).tobytes()])
+
+        found = sorted(dealt.mapInArrow(train, "n long, found binary").collect())
+        mean = np.average([np.frombuffer(r["found"], np.float32) for r in found], axis=0, weights=[r["n"] for r in found])
+        state, speed = np.split(mean.astype(np.float32), 2)
+
+    parts = layers(state)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, labels in blocks(batches):
+            yield batch(pa.schema([("step", pa.int64()), ("label", pa.int64())]), np.rint(np.clip(logits(windows, *parts), -40, 40) * 20).astype(np.int64), labels)
+
+    scores = rows.where("held").select("window", "label").mapInArrow(score, "step long, label long").groupBy("step", "label").count().orderBy("step", "label").collect()
+    value, truth = np.array([r["step"] / 20 for r in scores]), np.array([r["label"] for r in scores])
+    weight = np.array([0.5 * r["count"] / counts[r["label"], True] for r in scores])
     slope, offset = 1.0, 0.0
     for _ in range(200):
-        p = 1 / (1 + np.exp(-np.clip(slope * score + offset, -40, 40)))
-        slope -= 0.1 * float(((p - truth) * score).mean() + 1e-3 * slope)
-        offset -= 0.1 * float((p - truth).mean())
-    p = 1 / (1 + np.exp(-np.clip(slope * score + offset, -40, 40)))
-    options = [t for t in np.linspace(0.5, 0.99, 50) if (p[truth == 1] >= t).mean() >= recall] or [0.5]
-    precision = [truth[p >= t].mean() if (p >= t).any() else 0.0 for t in options]
-    return finder._replace(slope=slope, offset=offset, threshold=float(options[int(np.argmax(precision))]))
+        p = 1 / (1 + np.exp(-np.clip(slope * value + offset, -40, 40)))
+        slope -= 0.1 * float(((p - truth) * value) @ weight + 1e-3 * slope)
+        offset -= 0.1 * float((p - truth) @ weight)
+    p = 1 / (1 + np.exp(-np.clip(slope * value + offset, -40, 40)))
+    options = [t for t in np.linspace(0.5, 0.99, 50) if 2 * weight[(truth == 1) & (p >= t)].sum() >= recall] or [0.5]
+    precision = [weight[(truth == 1) & (p >= t)].sum() / max(weight[p >= t].sum(), 1e-12) for t in options]
+    return Finder(*parts, slope, offset, float(options[int(np.argmax(precision))]))
 
 
 def everyday(rng: random.Random, words: list[str]) -> str:
@@ -144,67 +219,58 @@ def everyday(rng: random.Random, words: list[str]) -> str:
     year, month, day = str(rng.randrange(1980, 2040)), f"{rng.randrange(1, 13):02}", f"{rng.randrange(1, 29):02}"
     word, other = rng.choice(words), rng.choice(words)
     return rng.choice([
-        digits(rng.randrange(16, 25)),
-        str(uuid.UUID(int=rng.getrandbits(128), version=4)),
-        f"978-{digits(1)}-{digits(3)}-{digits(5)}-{digits(1)}",
-        f"{word}-{other}-{year}-{month}-{day}",
-        f"{word}_{year}{month}{day}_{digits(6)}",
-        f"/{year}/{month}/{day}/{word}-{other}-{rng.choice(words)}",
-        f"{word}/{other}{digits(rng.randrange(1, 4))}/{rng.choice(words)}",
-    ])
-
-
-def examples(docs: DataFrame, rows: int = SAMPLE_DOCS) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled windows: what the patterns find in all documents, and harmless strings in a sample of them.
-
-    Half of both lose the characters before them, so that the string itself
-    has to tell.  At most ``EXAMPLES`` windows of each label are used.
-    Harmless strings stand in the place of every 16th long word of at most
-    ``rows`` documents, those whose doc_id hashes lowest.  One in four is
-    that word; the others are ``everyday`` strings with digits, since every
-    string that the network judges has one.
+        lambda: digits(rng.randrange(16, 25)),
+        lambda: str(uuid.UUID(int=rng.getrandbits(128), version=4)),
+        lambda: f"978-{digits(1)}-{digits(3)}-{digits(5)}-{digits(1)}",
+        lambda: f"{word}-{other}-{year}-{month}-{day}",
+        lambda: f"{word}_{year}{month}{day}_{digits(6)}",
+        lambda: f"/{year}/{month}/{day}/{word}-{other}-{rng.choice(words)}",
+        lambda: f"{word}/{other}{digits(rng.randrange(1, 4))}/{rng.choice(words)}",
+    ])()
+
+
+def examples(docs: DataFrame) -> tuple[DataFrame, dict[tuple[int, bool], int]]:
+    """Labelled windows of all documents (order, window, label, held), and their number by label and by whether they are held out.
+
+    Label 1 is what the patterns find.  Harmless strings, label 0, stand in
+    the place of every 16th long word.  One in four is that word; the others
+    are ``everyday`` strings with digits, since every string that the
+    network judges has one.  Documents with an odd doc_id lose the
+    characters before the string, so that the string itself has to tell.
+    ``order`` is a hash of document and place; one window in four is held out by it.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("window", pa.binary())])
-
-    def table(found: list[tuple[int, list[np.ndarray]]]) -> pa.RecordBatch:
-        ids, seen = [], []
-        for doc_id, parts in found:
-            for part in parts:
-                if (doc_id or 0) % 2:
-                    part[:AROUND] = 0
-                ids.append(doc_id)
-                seen.append(part.tobytes())
-        return batch(schema, ids, seen)
+    schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("window", pa.binary()), ("label", pa.int64())])
 
-    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            found = []
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                for start, kind, end in base_spans(text):
-                    found.append((doc_id, [window(text, ASSIGN.match(text, start).start(2) if kind == 0 else start, end)]))
-            yield table(found)
+    def table(owners: list[tuple[int | None, int]], found: list[str], labels: list[int]) -> pa.RecordBatch:
+        return batch(schema, [o[0] for o in owners], [o[1] for o in owners], [row.tobytes() for row in classes(found)], labels)
 
-    def harmless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
+            owners, found, labels = [], [], []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                found, spans, rng = [], base_spans(text), random.Random(doc_id or 0)
+                spans, rng, old = base_spans(text), random.Random(doc_id or 0), len(found)
+                found += [window(text, ASSIGN.match(text, start).start(2) if kind == 0 else start, end) for start, kind, end in spans]
+                labels += [1] * len(spans)
                 places = [m.span() for k, m in enumerate(WORD.finditer(text)) if k % 16 == 0]
                 words = [text[a:b] for a, b in places]
                 for start, end in places:
                     if not any(a < end + AROUND and start - AROUND < b for a, _, b in spans):
                         string = text[start:end] if rng.random() < 0.25 else everyday(rng, words)
                         before = text[max(0, start - AROUND):start]
-                        found.append((doc_id, windows_of(before + string + text[end:end + AROUND], len(before), len(before) + len(string))))
-                yield table(found)
+                        found += windows_of(before + string + text[end:end + AROUND], len(before), len(before) + len(string))
+                labels += [0] * (len(found) - len(labels))
+                owners += [(doc_id, k) for k in range(len(found) - old)]
+                if (doc_id or 0) % 2:
+                    found[old:] = ["\0" * AROUND + w[AROUND:] for w in found[old:]]
+                if len(found) >= 10_000:
+                    yield table(owners, found, labels)
+                    owners, found, labels = [], [], []
+            yield table(owners, found, labels)
 
-    texts = docs.where("text is not null").select("doc_id", "text")
-    part = texts.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(rows)
-    sample = texts.join(F.broadcast(part.select("doc_id")), "doc_id", "left_semi")
-    # Landed first: collected directly, every task would send the driver its own EXAMPLES windows.
-    both = [land(some.mapInArrow(collect, "doc_id long, window binary").orderBy(F.xxhash64("doc_id", "window"), "window").limit(EXAMPLES), "examples").collect()
-            for some, collect in ((sample, harmless), (texts, findings))]
-    rows_ = sorted(((r["window"], label) for label in (0, 1) for r in both[label]), key=lambda r: hashlib.md5(r[0]).digest())
-    return (np.frombuffer(b"".join(r[0] for r in rows_), np.uint8).reshape(-1, WIDTH), np.array([r[1] for r in rows_]))
+    rows = docs.where("text is not null").select("doc_id", "text").mapInArrow(collect, "doc_id long, place long, window binary, label long")
+    order = F.xxhash64("doc_id", "place")
+    rows = land(rows.select(order.alias("order"), "window", "label", (F.pmod(order, F.lit(4)) == 3).alias("held")), "examples")
+    return rows, {(r["label"], r["held"]): r["count"] for r in rows.groupBy("label", "held").count().collect()}
 
 
 def find_secrets(docs: DataFrame, finder: Finder | None) -> DataFrame:
@@ -231,7 +297,7 @@ def find_secrets(docs: DataFrame, finder: Finder | None) -> DataFrame:
                 base = [",".join(f"{KINDS[kind]}:{a}:{b}" for a, kind, b in s) for s in spans]
                 counts = [[sum(kind == k for _, kind, _ in s) for s in spans] for k in range(3)]
                 if seen:
-                    score = 1 / (1 + np.exp(-np.clip(finder.slope * logits(np.array(seen), finder) + finder.offset, -40, 40)))
+                    score = 1 / (1 + np.exp(-np.clip(finder.slope * logits(classes(seen), finder.filters, finder.bias, finder.last) + finder.offset, -40, 40)))
                     for k, a, b in {owner for owner, p in zip(owners, score) if p >= finder.threshold}:
                         spans[k].append((a, 3, b))
                 yield batch(schema, rows.column(0)[low:low + 256], *counts, [hashlib.sha256(b.encode()).hexdigest() for b in base],
