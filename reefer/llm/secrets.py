@@ -24,6 +24,7 @@ from reefer.llm.tables import batch, land
 
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+NAMES = ("passw", "secret", "token", "api")  # one of them stands in every assignment
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # shorter runs never count
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
@@ -53,7 +54,8 @@ class Finder(NamedTuple):
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of what the patterns find, in order."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    lower = text.lower()  # looking for plain words first spares most texts the slow pattern
+    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6] if any(n in lower for n in NAMES) else []
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(spans)
