@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reefer.functions import physics
 from reefer.operators import curves, energy, lookups, staging
-from reefer.operators.series import asof_join
+from reefer.operators.series import asof_join, distinct_by_hour
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
 
@@ -49,7 +49,7 @@ def seasonal_traffic_check(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_with_weather(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings with the plant's latest weather row at or before each reading."""
-    readings = load(spark, root, "telemetry")
+    readings = distinct_by_hour(raw_scan(spark, root, "telemetry"))
     sat = load(spark, root, "satellite")
     times = raw_scan(spark, root, "telemetry").select("plant_id", "datetime")
     return asof_join(readings, sat, ["plant_id"], "datetime", "datetime", [c for _, c in WEATHER_COLS], "w",

@@ -9,7 +9,7 @@ from reefer.functions import physics
 from reefer.functions.columns import clip, hour_start
 from reefer.operators import audits, curves, energy, ledger, lookups, signals, staging, thermal
 from reefer.operators.dims import fruit_dim
-from reefer.operators.series import asof_join
+from reefer.operators.series import asof_join, distinct_by_hour
 from reefer.operators.stock import hourly_stock
 from reefer.session import run_dir
 from reefer.sources.raw import load, raw_scan
@@ -21,10 +21,14 @@ WEATHER = ("t_amb", "rh_amb", "wind", "ghi", "pressure_pa", "t_soil")
 TEMPERATURES = ("T_room", "T_pulp", "T_evap_in_air", "T_evap_out_air")
 
 
-def _readings(spark, root):
-    """Telemetry without failed probes: temperatures outside the physical limits are NULL."""
+def _readings(spark, root, by_hour=False):
+    """Telemetry without failed probes: temperatures outside the physical limits are NULL.
+
+    ``by_hour`` deals the readings out for a join with the weather of each.
+    """
     ok = lambda c: F.when(F.col(c).between(audits.TEMP_MIN_C, audits.TEMP_MAX_C), F.col(c))
-    return load(spark, root, "telemetry").withColumns({c: ok(c) for c in TEMPERATURES})
+    readings = distinct_by_hour(raw_scan(spark, root, "telemetry")) if by_hour else load(spark, root, "telemetry")
+    return readings.withColumns({c: ok(c) for c in TEMPERATURES})
 
 
 def _respiration(spark, root):
@@ -126,7 +130,7 @@ def heat_load_breakdown_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coil_load_split_hourly(spark: SparkSession, root: str) -> DataFrame:
-    readings = _weather_at(spark, root, _readings(spark, root), "datetime")
+    readings = _weather_at(spark, root, _readings(spark, root, by_hour=True), "datetime")
     prod = load(spark, root, "products").select("fruit_type", "t_coil_ref_c")
     fac = load(spark, root, "facilities").select("plant_id", "rated_cooling_w")
     r = readings.join(fruit_dim(prod), "fruit_type", "left").join(fac, "plant_id", "left")
@@ -141,7 +145,7 @@ def coil_load_split_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def produce_heat_load(spark: SparkSession, root: str) -> DataFrame:
     """Heat and gas exchange of each room's share of the stock, per reading."""
-    readings = _weather_at(spark, root, _readings(spark, root), "datetime").withColumn(
+    readings = _weather_at(spark, root, _readings(spark, root, by_hour=True), "datetime").withColumn(
         "hour_start", hour_start("datetime"))
     cv = _respiration(spark, root)
     prod = load(spark, root, "products").select("fruit_type", "cp_fruit_j_kg_k", "k_p")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reefer.operators import signals, staging
+from reefer.operators.series import asof_join, distinct_by_hour
 from reefer.plans.backfill import prepare_weather
 from reefer.plans.energy import land_staged_telemetry
 from reefer.session import run_dir
@@ -70,3 +71,21 @@ def test_backfilled_weather_is_dealt_out_by_time_before_it_grows(spark, monkeypa
     parts = grid.groupBy(F.spark_partition_id().alias("task"), F.month("datetime").alias("month")).count().collect()
     tasks = len({r["task"] for r in parts})
     assert tasks >= 80 and len(parts) <= tasks + 4  # a task holds one month, or the turn of one
+
+
+def test_readings_join_their_weather_where_repeats_were_removed(spark, root):
+    readings = distinct_by_hour(raw.raw_scan(spark, root, "telemetry"))
+    assert readings.count() == 4 * 2160
+    assert largest_task(readings) <= 2 * raw.TASK_ROWS
+    weather = spark.createDataFrame([(f"p{p}", START + dt.timedelta(hours=h), float(h)) for p in range(2) for h in range(120)],
+                                    "plant_id string, datetime timestamp_ntz, T2M double")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with weather too large to be sent to every task
+    try:
+        joined = asof_join(readings, weather, ["plant_id"], "datetime", "datetime", ["T2M"], "w")
+        assert joined.where(F.col("w.datetime") == F.date_trunc("hour", "datetime").cast("timestamp_ntz")).count() == 4 * 2160
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # the readings, and the weather that joins them
