@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reefer.jobs import signals as signals_jobs
 from reefer.operators import signals, staging
 from reefer.operators.series import asof_join, distinct_by_hour
 from reefer.plans.backfill import prepare_weather
@@ -89,3 +90,26 @@ def test_readings_join_their_weather_where_repeats_were_removed(spark, root):
     finally:
         spark.conf.set(limit, before)
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # the readings, and the weather that joins them
+
+
+@pytest.fixture
+def tables(spark, root):
+    """The readings of ``root`` beside all other raw tables, which are empty."""
+    for name, schema in RAW.items():
+        if name != "telemetry":
+            spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+JOBS = [
+    signals_jobs.pulp_temperature_quantiles_daily,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_jobs_deal_their_readings_out_by_number(spark, tables, job):
+    plans = []
+    explain = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    explain(job(spark, tables))
+    dealt = [line for plan in plans for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert dealt and all(", 58)" in line or ", 58," in line for line in dealt)  # 17,280 rows in tasks of 300
