@@ -103,6 +103,7 @@ def tables(spark, root):
 
 JOBS = [
     signals_jobs.pulp_temperature_quantiles_daily,
+    signals_jobs.sensor_lag_smoothing,
 ]
 
 
