@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reefer.jobs import energy as energy_jobs
 from reefer.jobs import signals as signals_jobs
 from reefer.operators import signals, staging
 from reefer.operators.series import asof_join, distinct_by_hour
@@ -104,6 +105,7 @@ def tables(spark, root):
 JOBS = [
     signals_jobs.pulp_temperature_quantiles_daily,
     signals_jobs.sensor_lag_smoothing,
+    energy_jobs.energy_daily,
 ]
 
 
