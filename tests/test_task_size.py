@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reefer.jobs import energy as energy_jobs
+from reefer.jobs import enrich as enrich_jobs
 from reefer.jobs import ledger as ledger_jobs
 from reefer.jobs import signals as signals_jobs
 from reefer.operators import signals, staging
@@ -108,6 +109,7 @@ JOBS = [
     signals_jobs.sensor_lag_smoothing,
     energy_jobs.energy_daily,
     ledger_jobs.energy_per_tonne_daily,
+    enrich_jobs.energy_temperature_slope,
 ]
 
 
