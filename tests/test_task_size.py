@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reefer.jobs import curves as curve_jobs
 from reefer.jobs import energy as energy_jobs
 from reefer.jobs import enrich as enrich_jobs
 from reefer.jobs import ledger as ledger_jobs
@@ -110,6 +111,7 @@ JOBS = [
     energy_jobs.energy_daily,
     ledger_jobs.energy_per_tonne_daily,
     enrich_jobs.energy_temperature_slope,
+    curve_jobs.respiration_at_pulp,
 ]
 
 
