@@ -112,6 +112,7 @@ JOBS = [
     ledger_jobs.energy_per_tonne_daily,
     enrich_jobs.energy_temperature_slope,
     curve_jobs.respiration_at_pulp,
+    enrich_jobs.compressor_drift_monthly,
 ]
 
 
