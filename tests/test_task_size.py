@@ -113,6 +113,7 @@ JOBS = [
     enrich_jobs.energy_temperature_slope,
     curve_jobs.respiration_at_pulp,
     enrich_jobs.compressor_drift_monthly,
+    enrich_jobs.compressor_expected_efficiency,
 ]
 
 
