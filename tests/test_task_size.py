@@ -10,6 +10,7 @@ from reefer.jobs import energy as energy_jobs
 from reefer.jobs import enrich as enrich_jobs
 from reefer.jobs import ledger as ledger_jobs
 from reefer.jobs import signals as signals_jobs
+from reefer.jobs import thermal as thermal_jobs
 from reefer.operators import signals, staging
 from reefer.operators.series import asof_join, distinct_by_hour
 from reefer.plans.backfill import prepare_weather
@@ -114,6 +115,7 @@ JOBS = [
     curve_jobs.respiration_at_pulp,
     enrich_jobs.compressor_drift_monthly,
     enrich_jobs.compressor_expected_efficiency,
+    thermal_jobs.heat_load_breakdown_hourly,
 ]
 
 
