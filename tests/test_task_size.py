@@ -116,13 +116,15 @@ JOBS = [
     enrich_jobs.compressor_drift_monthly,
     enrich_jobs.compressor_expected_efficiency,
     thermal_jobs.heat_load_breakdown_hourly,
+    ledger_jobs.lot_cold_exposure,
 ]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_jobs_deal_their_readings_out_by_number(spark, tables, job):
+def test_jobs_deal_their_readings_out_by_number(spark, tables, monkeypatch, job):
     plans = []
     explain = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(ledger_jobs, "closed_lot_backfill", lambda spark, root: raw.load(spark, root, "batches"))
     explain(job(spark, tables))
     dealt = [line for plan in plans for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
     assert dealt and all(", 58)" in line or ", 58," in line for line in dealt)  # 17,280 rows in tasks of 300
