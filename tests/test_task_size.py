@@ -117,6 +117,7 @@ JOBS = [
     enrich_jobs.compressor_expected_efficiency,
     thermal_jobs.heat_load_breakdown_hourly,
     ledger_jobs.lot_cold_exposure,
+    energy_jobs.daily_energy_chart,
 ]
 
 
