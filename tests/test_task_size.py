@@ -18,6 +18,7 @@ from reefer.plans.energy import land_staged_telemetry
 from reefer.session import run_dir
 from reefer.sources import raw
 from reefer.sources.schemas import RAW, TELEMETRY
+from reefer.sources.sinks import write_table
 
 START = dt.datetime(2025, 1, 1)
 
@@ -118,6 +119,7 @@ JOBS = [
     thermal_jobs.heat_load_breakdown_hourly,
     ledger_jobs.lot_cold_exposure,
     energy_jobs.daily_energy_chart,
+    thermal_jobs.door_infiltration_daily,
 ]
 
 
@@ -125,6 +127,12 @@ JOBS = [
 def test_jobs_deal_their_readings_out_by_number(spark, tables, monkeypatch, job):
     plans = []
     explain = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+
+    def landed(df, path):
+        explain(df)
+        return write_table(df, path)
+
+    monkeypatch.setattr(thermal_jobs, "write_table", landed)  # room hours are landed before the door time joins them
     monkeypatch.setattr(ledger_jobs, "closed_lot_backfill", lambda spark, root: raw.load(spark, root, "batches"))
     explain(job(spark, tables))
     dealt = [line for plan in plans for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
