@@ -120,6 +120,7 @@ JOBS = [
     ledger_jobs.lot_cold_exposure,
     energy_jobs.daily_energy_chart,
     thermal_jobs.door_infiltration_daily,
+    thermal_jobs.door_infiltration_hourly,
 ]
 
 
